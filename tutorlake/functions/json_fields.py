@@ -13,6 +13,9 @@ read with ``try_variant_get``.  Rules shared by every log:
   text is cut from the line itself;
 * scores are decimals rounded half-up to one place, money to four places;
   values that do not fit the column type become NULL.
+
+Field expressions are built as SQL text, so a whole table's projection is
+sent to Spark in one call.
 """
 
 from __future__ import annotations
@@ -21,8 +24,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A value the variant renders as a non-integer number, e.g. 3.5 or 1.0E19.
-_RENDERED_FRACTION = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+_RENDERED_NUMBER = r"^-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 _RENDERED_INTEGER = r"^-?[0-9]+$"
+_WHOLE = r"^\\s*[-+]?[0-9]+\\s*$"
 
 
 def parse_line(line: Column) -> Column:
@@ -35,62 +39,79 @@ def is_json_object(line: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & F.coalesce(line.rlike(r"^\s*\{"), F.lit(False))
 
 
-def _path(key: str) -> str:
-    return f"$.{key}"
-
+def _get(parsed: str, key: str, type_name: str = "string") -> str:
+    return f"try_variant_get({parsed}, '$.{key}', '{type_name}')"
 
-def _raw(parsed: Column, key: str, type_name: str = "string") -> Column:
-    return F.try_variant_get(parsed, _path(key), type_name)
 
-
-def _first_present(parsed: Column, keys: tuple[str, ...]) -> Column:
+def _first_present(parsed: str, keys: tuple[str, ...]) -> str:
     """Text rendering of the first key that is present and not null."""
-    return F.coalesce(*[_raw(parsed, k) for k in keys])
+    parts = [_get(parsed, k) for k in keys]
+    return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
 
 
-def _number_text(line: Column, key: str) -> Column:
+def _number_text(line: str, key: str) -> str:
     """The literal text of an unquoted number stored under ``key``.
 
     A key can only be preceded by ``{`` or ``,`` (and blanks) outside a string,
     so a look-alike inside a quoted value never matches.
     """
-    pattern = r'[{,]\s*"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
+    pattern = r'[{,]\\s*"' + key + r'"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)'
+    return f"nullif(regexp_extract({line}, '{pattern}', 1), '')"
 
 
-def json_text(parsed: Column, line: Column, *keys: str) -> Column:
+def text_sql(parsed: str, line: str, keys: tuple[str, ...]) -> str:
     """Text field: the value as written, NULL when missing or null."""
-    rendered = F.coalesce(*[_raw(parsed, k) for k in keys]) if len(keys) > 1 else _raw(parsed, keys[0])
-    literal = F.coalesce(*[
-        F.when(_raw(parsed, k).isNotNull(), _number_text(line, k)) for k in keys
-    ]) if len(keys) > 1 else _number_text(line, keys[0])
-    needs_literal = rendered.rlike(_RENDERED_FRACTION) & ~rendered.rlike(_RENDERED_INTEGER)
-    return F.when(needs_literal, F.coalesce(literal, rendered)).otherwise(rendered)
+    rendered = _first_present(parsed, keys)
+    literals = [f"CASE WHEN {_get(parsed, k)} IS NOT NULL THEN {_number_text(line, k)} END" for k in keys]
+    literal = literals[0] if len(keys) == 1 else f"coalesce({', '.join(literals)})"
+    return (f"CASE WHEN {rendered} RLIKE '{_RENDERED_NUMBER}' AND NOT {rendered} RLIKE '{_RENDERED_INTEGER}' "
+            f"THEN coalesce({literal}, {rendered}) ELSE {rendered} END")
 
 
-def json_int(parsed: Column, *keys: str, type_name: str = "int", missing_as_zero: bool = True) -> Column:
+def int_sql(parsed: str, keys: tuple[str, ...], type_name: str = "int", missing_as_zero: bool = True) -> str:
     """Whole-number field; non-whole or out-of-range values give NULL."""
     text = _first_present(parsed, keys)
-    cast = F.when(text.rlike(r"^\s*[-+]?[0-9]+\s*$"), text.try_cast(type_name))
+    value = f"CASE WHEN {text} RLIKE '{_WHOLE}' THEN try_cast({text} AS {type_name}) END"
     if missing_as_zero:
-        return F.when(text.isNull(), F.lit(0).cast(type_name)).otherwise(cast)
-    return cast
+        return f"CASE WHEN {text} IS NULL THEN CAST(0 AS {type_name}) ELSE {value} END"
+    return value
 
 
-def json_score(parsed: Column, *keys: str, missing_as_zero: bool = False) -> Column:
+def score_sql(parsed: str, keys: tuple[str, ...], missing_as_zero: bool = False) -> str:
     """Score as DECIMAL(4,1), rounded half-up; 1000 or more in size gives NULL."""
     text = _first_present(parsed, keys)
-    value = text.try_cast("decimal(4,1)")
+    value = f"try_cast({text} AS DECIMAL(4,1))"
     if missing_as_zero:
-        return F.when(text.isNull(), F.lit(0).cast("decimal(4,1)")).otherwise(value)
+        return f"CASE WHEN {text} IS NULL THEN CAST(0 AS DECIMAL(4,1)) ELSE {value} END"
     return value
 
 
-def json_money(parsed: Column, *keys: str) -> Column:
+def money_sql(parsed: str, keys: tuple[str, ...]) -> str:
     """Money as DECIMAL(10,4), rounded half-up; 1,000,000 or more gives NULL."""
-    return _first_present(parsed, keys).try_cast("decimal(10,4)")
+    return f"try_cast({_first_present(parsed, keys)} AS DECIMAL(10,4))"
 
 
-def json_timestamp(parsed: Column, *keys: str) -> Column:
+def timestamp_sql(parsed: str, keys: tuple[str, ...]) -> str:
     """Timestamp from ``yyyy-MM-dd HH:mm:ss`` or ISO-8601 text (session zone UTC)."""
-    return _first_present(parsed, keys).try_cast("timestamp")
+    return f"try_cast({_first_present(parsed, keys)} AS TIMESTAMP)"
+
+
+# Column forms of the same rules, for use outside the ingest projection.
+def json_text(parsed: str, line: str, *keys: str) -> Column:
+    return F.expr(text_sql(parsed, line, keys))
+
+
+def json_int(parsed: str, *keys: str, type_name: str = "int", missing_as_zero: bool = True) -> Column:
+    return F.expr(int_sql(parsed, keys, type_name, missing_as_zero))
+
+
+def json_score(parsed: str, *keys: str, missing_as_zero: bool = False) -> Column:
+    return F.expr(score_sql(parsed, keys, missing_as_zero))
+
+
+def json_money(parsed: str, *keys: str) -> Column:
+    return F.expr(money_sql(parsed, keys))
+
+
+def json_timestamp(parsed: str, *keys: str) -> Column:
+    return F.expr(timestamp_sql(parsed, keys))

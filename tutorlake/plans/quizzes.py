@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tutorlake import DEFAULT_DAY
 from tutorlake.functions.codes import score_segment
 from tutorlake.functions.numeric import join_id_list, rounded_mean, share_ratio
-from tutorlake.operators.joins import dimension_side
+from tutorlake.operators.joins import dimension_sides
 from tutorlake.operators.ranking import top_k_rows
 from tutorlake.sources.ingest import clean_table
 
@@ -48,13 +48,13 @@ def build_dim_chapter(chapter: DataFrame, chapter_list: DataFrame, point: DataFr
     joined = (c.join(cl, (F.col("c.chapterlistid") == F.col("cl.chapterlistid")) & (F.col("c.dn") == F.col("cl.dn")))
               .join(p, (F.col("c.chapterid") == F.col("p.chapterid")) & (F.col("c.dn") == F.col("p.dn")))
               .join(pq, (F.col("p.pointid") == F.col("pq.pointid")) & (F.col("p.dn") == F.col("pq.dn"))))
-    return joined.select(
+    return joined.selectExpr(
         "c.chapterid", "c.chapterlistid", "c.chaptername", "c.sequence", "c.showstatus",
-        F.col("c.showstatus").alias("status"), F.col("c.creator").alias("chapter_creator"),
-        F.col("c.createtime").alias("chapter_createtime"), F.col("c.courseid").alias("chapter_courseid"),
+        "c.showstatus AS status", "c.creator AS chapter_creator",
+        "c.createtime AS chapter_createtime", "c.courseid AS chapter_courseid",
         "c.chapternum", "cl.chapterallnum", "c.outchapterid", "cl.chapterlistname", "p.pointid",
         "pq.questionid", "pq.questype", "p.pointname", "p.pointyear", "p.chapter", "p.excisenum",
-        "p.pointlistid", "p.pointdescribe", "p.pointlevel", "p.typelist", F.col("p.score").alias("point_score"),
+        "p.pointlistid", "p.pointdescribe", "p.pointlevel", "p.typelist", "p.score AS point_score",
         "p.thought", "p.remid", "p.pointnamelist", "p.typelistids", "p.pointlist", "c.dt", "c.dn",
     )
 
@@ -64,10 +64,10 @@ def build_dim_course(site_course: DataFrame, course: DataFrame, course_subject:
     s, c, e = site_course.alias("s"), course.alias("c"), course_subject.alias("e")
     joined = (s.join(c, (F.col("s.courseid") == F.col("c.courseid")) & (F.col("s.dn") == F.col("c.dn")))
               .join(e, (F.col("s.courseid") == F.col("e.courseid")) & (F.col("s.dn") == F.col("e.dn"))))
-    return joined.select(
+    return joined.selectExpr(
         "s.sitecourseid", "s.siteid", "s.courseid", "s.sitecoursename", "s.coursechapter", "s.sequence",
-        "s.status", F.col("s.creator").alias("sitecourse_creator"),
-        F.col("s.createtime").alias("sitecourse_createtime"), "s.helppaperstatus", "s.servertype",
+        "s.status", "s.creator AS sitecourse_creator",
+        "s.createtime AS sitecourse_createtime", "s.helppaperstatus", "s.servertype",
         "s.boardid", "s.showstatus", "c.majorid", "c.coursename", "c.isadvc", "c.chapterlistid",
         "c.pointlistid", "e.courseeduid", "e.edusubjectid", "s.dt", "s.dn",
     )
@@ -78,9 +78,9 @@ def build_dim_major(major: DataFrame, website: DataFrame, business: DataFrame) -
     m, w, b = major.alias("m"), website.alias("w"), business.alias("b")
     joined = (m.join(w, (F.col("m.siteid") == F.col("w.siteid")) & (F.col("m.dn") == F.col("w.dn")))
               .join(b, (F.col("m.businessid") == F.col("b.businessid")) & (F.col("m.dn") == F.col("b.dn"))))
-    return joined.select(
+    return joined.selectExpr(
         "m.majorid", "m.businessid", "m.siteid", "m.majorname", "m.shortname", "m.status", "m.sequence",
-        F.col("m.creator").alias("major_creator"), F.col("m.createtime").alias("major_createtime"),
+        "m.creator AS major_creator", "m.createtime AS major_createtime",
         "b.businessname", "w.sitename", "w.domain", "w.multicastserver", "w.templateserver",
         "w.multicastgateway", "w.multicastport", "m.dt", "m.dn",
     )
@@ -93,11 +93,11 @@ def build_dim_paper(paper_view: DataFrame, center_paper: DataFrame, center: Data
     joined = (v.join(cp, (F.col("v.paperviewid") == F.col("cp.paperviewid")) & (F.col("v.dn") == F.col("cp.dn")), "left")
               .join(ce, (F.col("cp.centerid") == F.col("ce.centerid")) & (F.col("v.dn") == F.col("ce.dn")), "left")
               .join(p, (F.col("v.paperid") == F.col("p.paperid")) & (F.col("v.dn") == F.col("p.dn")), "inner"))
-    return joined.select(
+    return joined.selectExpr(
         "v.paperviewid", "v.paperid", "v.paperviewname", "v.paperparam", "v.openstatus", "v.explainurl",
         "v.iscontest", "v.contesttime", "v.conteststarttime", "v.contestendtime", "v.contesttimelimit",
-        "v.dayiid", "v.status", F.col("v.creator").alias("paper_view_creator"),
-        F.col("v.createtime").alias("paper_view_createtime"), "v.paperviewcatid", "v.modifystatus",
+        "v.dayiid", "v.status", "v.creator AS paper_view_creator",
+        "v.createtime AS paper_view_createtime", "v.paperviewcatid", "v.modifystatus",
         "v.description", "v.paperuse", "v.paperdifficult", "v.testreport", "v.paperuseshow", "cp.centerid",
         "cp.sequence", "ce.centername", "ce.centeryear", "ce.centertype", "ce.provideuser",
         "ce.centerviewtype", "ce.stage", "p.papercatid", "p.courseid", "p.paperyear", "p.suitnum",
@@ -109,7 +109,7 @@ def build_dim_question(question: DataFrame, question_type: DataFrame) -> DataFra
     """Questions with their question type (inner join on questypeid and dn)."""
     q, t = question.alias("q"), question_type.alias("t")
     joined = q.join(t, (F.col("q.questypeid") == F.col("t.questypeid")) & (F.col("q.dn") == F.col("t.dn")))
-    return joined.select(
+    return joined.selectExpr(
         "q.questionid", "q.parentid", "q.questypeid", "q.quesviewtype", "q.content", "q.answer", "q.analysis",
         "q.limitminute", "q.score", "q.splitscore", "q.status", "q.optnum", "q.lecture", "q.creator",
         "q.createtime", "q.modifystatus", "q.attanswer", "q.questag", "q.vanalysisaddr", "q.difficulty",
@@ -199,17 +199,14 @@ def build_answer_detail(answers: DataFrame, course: DataFrame, chapter: DataFram
     chapter_cond = on("ch", "chapterid")
     if match_question:
         chapter_cond = chapter_cond & (F.col("a.questionid") == F.col("ch.questionid"))
-    joined = (a.join(dimension_side(course).alias("co"), on("co", "sitecourseid"))
-              .join(dimension_side(chapter).alias("ch"), chapter_cond)
-              .join(dimension_side(major).alias("ma"), on("ma", "majorid"))
-              .join(dimension_side(paper).alias("pa"), on("pa", "paperviewid"))
-              .join(dimension_side(question).alias("qu"), on("qu", "questionid")))
-    cols = []
-    for item in ANSWER_DETAIL_COLUMNS:
-        alias, col = item[0], item[1]
-        out = item[2] if len(item) > 2 else col
-        cols.append(F.col(f"{alias}.{col}").alias(out))
-    return joined.select(*cols)
+    course, chapter, major, paper, question = dimension_sides([course, chapter, major, paper, question])
+    joined = (a.join(course.alias("co"), on("co", "sitecourseid"))
+              .join(chapter.alias("ch"), chapter_cond)
+              .join(major.alias("ma"), on("ma", "majorid"))
+              .join(paper.alias("pa"), on("pa", "paperviewid"))
+              .join(question.alias("qu"), on("qu", "questionid")))
+    cols = [f"{item[0]}.{item[1]} AS {item[2] if len(item) > 2 else item[1]}" for item in ANSWER_DETAIL_COLUMNS]
+    return joined.selectExpr(*cols)
 
 
 def answer_detail(spark: SparkSession, root: str, day: str = DEFAULT_DAY, match_question: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tutorlake.functions.codes import decode_reg_source
 from tutorlake.functions.json_fields import (
-    is_json_object, json_int, json_money, json_score, json_text, json_timestamp, parse_line,
+    int_sql, is_json_object, money_sql, parse_line, score_sql, text_sql, timestamp_sql,
 )
 from tutorlake.functions.masking import mask_fullname, mask_password, mask_phone
 from tutorlake.sources.logspecs import KIND_TYPES, LINE_TABLES, SPECS, Field, LogSpec
@@ -24,20 +24,21 @@ from tutorlake.sources.raw import read_lines
 _PARSED = "__parsed"
 
 
-def _field_expr(f: Field, parsed: Column, line: Column) -> Column:
+def field_sql(f: Field, parsed: str = _PARSED, line: str = "line") -> str:
+    """SQL expression of one cleaned column, aliased to its name."""
     if f.kind in ("int", "long", "sint"):
-        expr = json_int(parsed, *f.keys, type_name=KIND_TYPES[f.kind], missing_as_zero=f.kind != "sint")
+        expr = int_sql(parsed, f.keys, KIND_TYPES[f.kind], missing_as_zero=f.kind != "sint")
     elif f.kind == "text":
-        expr = json_text(parsed, line, *f.keys)
+        expr = text_sql(parsed, line, f.keys)
     elif f.kind in ("score", "score0"):
-        expr = json_score(parsed, *f.keys, missing_as_zero=f.kind == "score0")
+        expr = score_sql(parsed, f.keys, missing_as_zero=f.kind == "score0")
     elif f.kind == "money":
-        expr = json_money(parsed, *f.keys)
+        expr = money_sql(parsed, f.keys)
     elif f.kind == "ts":
-        expr = json_timestamp(parsed, *f.keys)
+        expr = timestamp_sql(parsed, f.keys)
     else:
         raise ValueError(f"unknown field kind {f.kind!r}")
-    return expr.cast(KIND_TYPES[f.kind]).alias(f.name)
+    return f"CAST({expr} AS {KIND_TYPES[f.kind]}) AS `{f.name}`"
 
 
 def clean_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
@@ -46,8 +47,7 @@ def clean_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
     parsed = F.col(_PARSED)
     objects = (lines.select(line, parse_line(line).alias(_PARSED))
                .where(is_json_object(line, parsed)))
-    cols = [_field_expr(f, parsed, line) for f in spec.fields]
-    out = objects.select(*cols)
+    out = objects.selectExpr(*[field_sql(f) for f in spec.fields])
     if spec.mask:
         out = out.withColumns({
             "fullname": mask_fullname(F.col("fullname")),
@@ -69,17 +69,24 @@ def reject_lines(lines: DataFrame, source: Column | str) -> DataFrame:
 
 @dataclass
 class Ingested:
-    """Cleaned rows and rejected lines of one log."""
+    """Cleaned rows and rejected lines of one log (both read the same lines)."""
 
-    clean: DataFrame
-    rejects: DataFrame
+    lines: DataFrame
+    spec: LogSpec
+
+    @property
+    def clean(self) -> DataFrame:
+        return clean_lines(self.lines, self.spec)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return reject_lines(self.lines, self.spec.log_file or self.spec.source_table)
 
 
 def ingest_log(spark: SparkSession, root: str, name: str) -> Ingested:
     """Clean the log ``name`` (a key of ``SPECS``) landed under ``root``."""
     spec = SPECS[name]
-    lines = read_lines(spark, root, spec.source_table, spec.log_file)
-    return Ingested(clean_lines(lines, spec), reject_lines(lines, spec.log_file or spec.source_table))
+    return Ingested(read_lines(spark, root, spec.source_table, spec.log_file), spec)
 
 
 def clean_table(spark: SparkSession, root: str, name: str, day: str | None = None) -> DataFrame:
