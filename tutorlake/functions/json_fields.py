@@ -23,9 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A value the variant renders as a non-integer number, e.g. 3.5 or 1.0E19.
-_RENDERED_NUMBER = r"^-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?$"
-_RENDERED_INTEGER = r"^-?[0-9]+$"
+# A value the variant renders as a number (3871.00 renders as 3871, 1e3 as 1000.0).
+_RENDERED_NUMBER = r"^-?[0-9]"
 _WHOLE = r"^\\s*[-+]?[0-9]+\\s*$"
 
 
@@ -64,7 +63,7 @@ def text_sql(parsed: str, line: str, keys: tuple[str, ...]) -> str:
     rendered = _first_present(parsed, keys)
     literals = [f"CASE WHEN {_get(parsed, k)} IS NOT NULL THEN {_number_text(line, k)} END" for k in keys]
     literal = literals[0] if len(keys) == 1 else f"coalesce({', '.join(literals)})"
-    return (f"CASE WHEN {rendered} RLIKE '{_RENDERED_NUMBER}' AND NOT {rendered} RLIKE '{_RENDERED_INTEGER}' "
+    return (f"CASE WHEN {rendered} RLIKE '{_RENDERED_NUMBER}' "
             f"THEN coalesce({literal}, {rendered}) ELSE {rendered} END")
 
 
