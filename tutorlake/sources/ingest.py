@@ -19,7 +19,7 @@ from tutorlake.functions.json_fields import (
 )
 from tutorlake.functions.masking import mask_fullname, mask_password, mask_phone
 from tutorlake.sources.logspecs import KIND_TYPES, LINE_TABLES, SPECS, Field, LogSpec
-from tutorlake.sources.raw import read_lines
+from tutorlake.sources.raw import DIMENSION_LINE_SCHEMA, LINE_SCHEMA, read_lines, table_path
 
 _PARSED = "__parsed"
 
@@ -104,7 +104,8 @@ def all_rejects(spark: SparkSession, root: str) -> DataFrame:
     """
     parts = []
     for table in LINE_TABLES:
-        df = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
+        schema = DIMENSION_LINE_SCHEMA if table == "dimension_log" else LINE_SCHEMA
+        df = spark.read.schema(schema).parquet(table_path(root, table))
         source = F.col("log") if table == "dimension_log" else F.lit(table)
         parts.append(reject_lines(df.select("line_id", "line", source.alias("_src")), F.col("_src")))
     out = parts[0]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LINE_SCHEMA = "line_id bigint, line string"
+DIMENSION_LINE_SCHEMA = "line_id bigint, log string, line string"
 TOPIC_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, value string"
 LEDGER_SCHEMA = "groupid string, topic string, partition int, untilOffset bigint"
 
@@ -21,7 +23,8 @@ def table_path(root: str, name: str) -> str:
 
 def read_lines(spark: SparkSession, root: str, table: str, log_file: str | None = None) -> DataFrame:
     """``line_id``, ``line`` of a landed log; ``log_file`` selects one dimension file."""
-    df = spark.read.parquet(table_path(root, table))
+    schema = DIMENSION_LINE_SCHEMA if table == "dimension_log" else LINE_SCHEMA
+    df = spark.read.schema(schema).parquet(table_path(root, table))
     if log_file is not None:
         df = df.where(F.col("log") == log_file)
     return df.select("line_id", "line")
