@@ -41,12 +41,24 @@ def field_sql(f: Field, parsed: str = _PARSED, line: str = "line") -> str:
     return f"CAST({expr} AS {KIND_TYPES[f.kind]}) AS `{f.name}`"
 
 
+_SPLIT = "__split"
+
+
+def _parsed_objects(lines: DataFrame) -> DataFrame:
+    """Lines that are JSON objects, with their parsed VARIANT.
+
+    The projection carries the (nondeterministic) task id and the filter uses
+    it, so the optimizer keeps the parse where it is written: after the lines
+    were spread over the cluster, not inside the scan that feeds the spread.
+    """
+    line = F.col("line")
+    return (lines.select("line_id", line, parse_line(line).alias(_PARSED), F.spark_partition_id().alias(_SPLIT))
+            .where((F.col(_SPLIT) >= 0) & is_json_object(line, F.col(_PARSED))))
+
+
 def clean_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
     """Cleaned rows of a log: one per line that is a JSON object, in spec column order."""
-    line = F.col("line")
-    parsed = F.col(_PARSED)
-    objects = (lines.select(line, parse_line(line).alias(_PARSED))
-               .where(is_json_object(line, parsed)))
+    objects = _parsed_objects(lines)
     out = objects.selectExpr(*[field_sql(f) for f in spec.fields])
     if spec.mask:
         out = out.withColumns({
@@ -63,7 +75,8 @@ def reject_lines(lines: DataFrame, source: Column | str) -> DataFrame:
     """``source``, ``line_id``, ``line`` of every line that is not a JSON object."""
     source_col = F.lit(source) if isinstance(source, str) else source
     line = F.col("line")
-    return (lines.where(~F.coalesce(is_json_object(line, parse_line(line)), F.lit(False)))
+    checked = lines.select("*", F.spark_partition_id().alias(_SPLIT))
+    return (checked.where((F.col(_SPLIT) >= 0) & ~F.coalesce(is_json_object(line, parse_line(line)), F.lit(False)))
             .select(source_col.cast("string").alias("source"), "line_id", "line"))
 
 
