@@ -105,3 +105,10 @@ def test_day_and_id_list(spark):
     df = spark.createDataFrame([("20190722", [10, 2, 2])], "d string, ids array<bigint>")
     r = df.select(format_business_day(F.col("d")).alias("d"), join_id_list(F.col("ids")).alias("i")).first()
     assert (r.d, r.i) == ("2019-07-22", "2,2,10")
+
+
+def test_parse_runs_after_lines_are_spread(spark, medium, capsys):
+    from tutorlake.sources.ingest import clean_table
+    clean_table(spark, medium, "answer").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("parseJson") < plan.index("RoundRobinPartitioning")  # above the exchange in the tree
