@@ -47,6 +47,7 @@ def test_member_day(spark, small, scratch):
     profile = {(d, n): c for (t, d, n), c in first.items() if t == "member_profile"}
     assert profile == _per_partition(M.member_profile(spark, small, DAY))
     history = {n: c for (t, d, n), c in first.items() if t == "member_history_scd2"}
+    assert history == {k[0]: v for k, v in _per_partition(M.member_history_scd2(spark, small, DAY), with_day=False).items()}
     second = _counts(P.run_member_day(spark, small, DAY, wh))
     assert first == second
     assert history == {n: c for (t, d, n), c in second.items() if t == "member_history_scd2"}

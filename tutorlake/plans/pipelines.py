@@ -6,7 +6,8 @@ was written.  Overwrites are dynamic, so re-running a day replaces exactly
 that day's partitions and leaves the others alone; quiz and sales logs write
 the day's partitions, member-side logs every partition present in the log.
 Rejected lines go to a ``rejects`` table partitioned by source.  Member
-history is written as a new snapshot per run, never over the table it reads.
+history is written as a new snapshot per run, never over the table it reads;
+a warehouse without history starts from a backfill of the earlier days.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorlake import DEFAULT_DAY
-from tutorlake.operators.history import HISTORY_SCHEMA, merge_day
+from tutorlake.operators.history import HISTORY_SCHEMA, backfill, merge_day
 from tutorlake.plans import members as M
 from tutorlake.plans import quizzes as Q
 from tutorlake.plans import sales as S
@@ -121,8 +122,10 @@ def run_member_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
     profile = run.write(M.member_profile_table(inputs), "dws_member", "member_profile")
 
     store = HistoryStore(spark, run.wh.path("dws_member_zipper"))
+    stored = store.current() if store.latest() is not None else \
+        backfill(M.daily_payment_versions(t["member_payment"].where(F.col("dt") < day), t["vip_level"]))
     day_rows = M.daily_payment_versions(t["member_payment"].where(F.col("dt") == day), t["vip_level"])
-    _, history = store.write_next(merge_day(store.current(), day_rows, f"{day[:4]}-{day[4:6]}-{day[6:]}"))
+    _, history = store.write_next(merge_day(stored, day_rows, f"{day[:4]}-{day[4:6]}-{day[6:]}"))
     run.counts.append(partition_row_counts(history, "member_history_scd2", ("dn",)))
 
     for query, column in MEMBER_REPORTS.items():
