@@ -19,7 +19,7 @@ from tutorlake.functions.json_fields import (
 )
 from tutorlake.functions.masking import mask_fullname, mask_password, mask_phone
 from tutorlake.sources.logspecs import KIND_TYPES, LINE_TABLES, SPECS, Field, LogSpec
-from tutorlake.sources.raw import DIMENSION_LINE_SCHEMA, LINE_SCHEMA, read_lines, table_path
+from tutorlake.sources.raw import DIMENSION_LINE_SCHEMA, LINE_SCHEMA, read_lines, spread, table_path
 
 _PARSED = "__parsed"
 
@@ -120,7 +120,10 @@ def all_rejects(spark: SparkSession, root: str) -> DataFrame:
         schema = DIMENSION_LINE_SCHEMA if table == "dimension_log" else LINE_SCHEMA
         df = spark.read.schema(schema).parquet(table_path(root, table))
         source = F.col("log") if table == "dimension_log" else F.lit(table)
-        parts.append(reject_lines(df.select("line_id", "line", source.alias("_src")), F.col("_src")))
+        lines = df.select("line_id", "line", source.alias("_src"))
+        if table != "dimension_log":
+            lines = spread(lines)
+        parts.append(reject_lines(lines, F.col("_src")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
