@@ -115,7 +115,7 @@ MEMBER_REPORTS = {
 def run_member_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
                    warehouse: str | None = None) -> DataFrame:
     """Member warehouse for ``day``: six logs, profile, history snapshot, seven reports."""
-    run = DayRun(spark, Warehouse(spark, warehouse), day)
+    run = DayRun(spark, Warehouse(spark, warehouse, root), day)
     t = {name: run.load_log(name, root, day_only=False) for name in MEMBER_LOGS}
     inputs = M.MemberInputs(t["member"].where(F.col("dt") == day), t["registration"], t["member_payment"],
                             t["ad"], t["website"], t["vip_level"])
@@ -148,7 +148,7 @@ QUIZ_REPORTS = {
 def run_quiz_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
                  warehouse: str | None = None) -> DataFrame:
     """Quiz warehouse for ``day``: 17 logs, five dimensions, the answer table, seven reports."""
-    run = DayRun(spark, Warehouse(spark, warehouse), day)
+    run = DayRun(spark, Warehouse(spark, warehouse, root), day)
     t = {name: run.load_log(name, root, day_only=True) for name in QUIZ_LOGS}
     dims = {
         "dim_chapter": Q.build_dim_chapter(t["chapter"], t["chapter_list"], t["point"], t["point_question"]),
@@ -171,7 +171,7 @@ def run_sales_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, strate
     """Course sales for ``day``: three logs, then the sales detail by ``strategy``."""
     if strategy not in S.STRATEGIES:
         raise ValueError(f"strategy must be one of {S.STRATEGIES}")
-    wh = Warehouse(spark, warehouse)
+    wh = Warehouse(spark, warehouse, root)
     run = DayRun(spark, wh, day)
     t = {name: run.load_log(name, root, day_only=True) for name in SALES_LOGS}
     query = "sales_detail" if strategy == "plain" else f"sales_detail_{strategy}"

@@ -7,17 +7,29 @@ Jobs take it as an argument; the default is a folder under the session's
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
-def default_warehouse(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tutorlake"
+def default_warehouse(spark: SparkSession, source_root: str | None = None) -> str:
+    """``<spark.sql.warehouse.dir>/tutorlake``, one sub-folder per landing folder.
+
+    Keeping the tables of different landing folders apart stops a history
+    snapshot built from one data set from feeding a run over another.
+    """
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tutorlake"
+    if not source_root:
+        return base
+    name = source_root.rstrip("/").rsplit("/", 1)[-1] or "root"
+    digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:8]
+    return f"{base}/{name}-{digest}"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, source_root: str | None = None):
         self.spark = spark
-        self.root = (root or default_warehouse(spark)).rstrip("/")
+        self.root = (root or default_warehouse(spark, source_root)).rstrip("/")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
