@@ -1,7 +1,7 @@
 """Field lists of the raw logs, one spec per landed log file.
 
-Column names, order and types are the cleaned tables' contract with the jobs
-downstream.  ``keys`` lists the JSON keys read for a column in order of
+Column names, order and types are what the jobs downstream rely on.
+``keys`` lists the JSON keys read for a column in order of
 preference: the source system misspells a few keys (``sequnece``,
 ``questtype``, ``createitme``, ``last_time``), and the correct spelling is read
 as a fallback.
