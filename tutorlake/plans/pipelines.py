@@ -25,7 +25,7 @@ from tutorlake.plans import sales as S
 from tutorlake.plans.warehouse import Warehouse
 from tutorlake.sources.ingest import ingest_log
 from tutorlake.sources.logspecs import MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS, SPECS
-from tutorlake.sources.tables import partition_row_counts, write_partitioned
+from tutorlake.sources.tables import partition_row_counts, replace_slice
 
 INGEST_QUERY = {name: f"ingest_{name}" for name in SPECS}
 
@@ -44,12 +44,13 @@ class DayRun:
         self.counts: list[DataFrame] = []
 
     def write(self, df: DataFrame, table: str, query_name: str, partition_cols=("dt", "dn"),
-              day_only: bool = True) -> DataFrame:
-        """Overwrite the partitions of ``df`` in ``table``; return the written rows read back."""
+              day_only: bool = True, order_by: list | None = None) -> DataFrame:
+        """Replace the day in ``table`` (or the whole table) with ``df``; return the written rows read back."""
         path = self.wh.path(table)
-        write_partitioned(df, path, partition_cols)
+        by_day = day_only and "dt" in partition_cols
+        replace_slice(df, path, partition_cols, {"dt": self.day} if by_day else None, order_by)
         written = self.spark.read.schema(df.schema).parquet(path)
-        if day_only and "dt" in partition_cols:
+        if by_day:
             written = written.where(F.col("dt") == self.day)
         written = written.select(*df.columns)
         self.counts.append(partition_row_counts(written, query_name, partition_cols))
@@ -63,7 +64,7 @@ class DayRun:
         has_day = "dt" in spec.partition_cols
         if day_only and has_day:
             clean = clean.where(F.col("dt") == self.day)
-        write_partitioned(ingested.rejects, self.wh.path("rejects"), ("source",))
+        replace_slice(ingested.rejects, self.wh.path("rejects"), ("source",), {"source": spec.log_file or spec.source_table})
         return self.write(clean, f"dwd_{name}", INGEST_QUERY[name], spec.partition_cols,
                           day_only=day_only and has_day)
 
@@ -130,7 +131,8 @@ def run_member_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
 
     for query, column in MEMBER_REPORTS.items():
         run.write(M.count_by(profile, column), f"ads_{query}", query)
-    run.write(M.top_payers(profile), "ads_member_top_payers", "member_top_payers")
+    run.write(M.top_payers(profile), "ads_member_top_payers", "member_top_payers",
+              order_by=REPORT_ORDER["member_top_payers"])
     return run.summary()
 
 
@@ -144,6 +146,13 @@ QUIZ_REPORTS = {
     "paper_bottom_dense_rank": lambda d: Q.paper_rank_report(d, "dense_rank", best=False),
 }
 
+#: Order of the rows in the files of ordered reports.
+REPORT_ORDER = {
+    "paper_averages": [F.col("avgscore").desc(), F.col("avgspendtime").desc()],
+    "question_error_rate": [F.col("errcount").desc()],
+    "member_top_payers": ["memberlevel", "rownum"],
+}
+
 
 def run_quiz_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
                  warehouse: str | None = None) -> DataFrame:
@@ -162,7 +171,7 @@ def run_quiz_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
                                              written["dim_major"], written["dim_paper"], written["dim_question"]),
                        "dws_user_paper_detail", "answer_detail")
     for name, report in QUIZ_REPORTS.items():
-        run.write(report(detail), f"ads_{name}", name)
+        run.write(report(detail), f"ads_{name}", name, order_by=REPORT_ORDER.get(name))
     return run.summary()
 
 
