@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 # A value the variant renders as a number (3871.00 renders as 3871, 1e3 as 1000.0).
 _RENDERED_NUMBER = r"^-?[0-9]"
 _WHOLE = r"^\\s*[-+]?[0-9]+\\s*$"
+# A full date, with or without a time of day and a zone.
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 
 
 def parse_line(line: Column) -> Column:
@@ -48,20 +50,24 @@ def _first_present(parsed: str, keys: tuple[str, ...]) -> str:
     return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
 
 
-def _number_text(line: str, key: str) -> str:
-    """The literal text of an unquoted number stored under ``key``.
+def _number_text(parsed: str, line: str, key: str) -> str:
+    """The literal text of an unquoted number stored under the top-level ``key``.
 
     A key can only be preceded by ``{`` or ``,`` (and blanks) outside a string,
-    so a look-alike inside a quoted value never matches.
+    so a look-alike inside a quoted value never matches.  Nested objects may use
+    the same key, so the literal must have the value that the line's own key has.
     """
     pattern = r'[{,]\\s*"' + key + r'"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)'
-    return f"nullif(regexp_extract({line}, '{pattern}', 1), '')"
+    own = f"try_variant_get({parsed}, '$.{key}', 'variant')"
+    same = f"try_cast(x AS DOUBLE) = {_get(parsed, key, 'double')}"
+    return (f"CASE WHEN schema_of_variant({own}) <> 'STRING' "
+            f"THEN get(filter(regexp_extract_all({line}, '{pattern}', 1), x -> {same}), 0) END")
 
 
 def text_sql(parsed: str, line: str, keys: tuple[str, ...]) -> str:
     """Text field: the value as written, NULL when missing or null."""
     rendered = _first_present(parsed, keys)
-    literals = [f"CASE WHEN {_get(parsed, k)} IS NOT NULL THEN {_number_text(line, k)} END" for k in keys]
+    literals = [f"CASE WHEN {_get(parsed, k)} IS NOT NULL THEN {_number_text(parsed, line, k)} END" for k in keys]
     literal = literals[0] if len(keys) == 1 else f"coalesce({', '.join(literals)})"
     return (f"CASE WHEN {rendered} RLIKE '{_RENDERED_NUMBER}' "
             f"THEN coalesce({literal}, {rendered}) ELSE {rendered} END")
@@ -91,8 +97,9 @@ def money_sql(parsed: str, keys: tuple[str, ...]) -> str:
 
 
 def timestamp_sql(parsed: str, keys: tuple[str, ...]) -> str:
-    """Timestamp from ``yyyy-MM-dd HH:mm:ss`` or ISO-8601 text (session zone UTC)."""
-    return f"try_cast({_first_present(parsed, keys)} AS TIMESTAMP)"
+    """Timestamp from ``yyyy-MM-dd HH:mm:ss`` or ISO-8601 text (session zone UTC); other text gives NULL."""
+    text = _first_present(parsed, keys)
+    return f"CASE WHEN {text} RLIKE '{_TIMESTAMP}' THEN try_cast({text} AS TIMESTAMP) END"
 
 
 # Column forms of the same rules, for use outside the ingest projection.

@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tutorlake.operators.joins import bounded_broadcast
-
 _N = "__rows"
 
 
@@ -43,24 +41,18 @@ def value_ranks(df: DataFrame, group_cols: list[str], value_col: str, k: int, me
         rank = F.coalesce(before, F.lit(0)) + 1
     else:
         raise ValueError(f"unknown ranking method {method!r}")
-    return (levels.select(*group_cols, value_col, rank.cast("int").alias(rank_col))
-            .where(F.col(rank_col) <= k))
-
-
-RANKS_BROADCAST_MAX_ROWS = 2_000_000
+    return (levels.select(*group_cols, value_col, rank.cast("bigint").alias(rank_col))
+            .where(F.col(rank_col) <= k).withColumn(rank_col, F.col(rank_col).cast("int")))
 
 
 def top_k_rows(df: DataFrame, group_cols: list[str], value_col: str, k: int, method: str = "rank",
-               ascending: bool = False, nulls_first: bool = False, rank_col: str = "rk",
-               broadcast_max_rows: int = RANKS_BROADCAST_MAX_ROWS) -> DataFrame:
+               ascending: bool = False, nulls_first: bool = False, rank_col: str = "rk") -> DataFrame:
     """Rows of ``df`` whose value ranks at most ``k`` in its group, with the rank.
 
-    The kept values (at most ``k`` per group) are broadcast to the rows when
-    their count is within ``broadcast_max_rows``, so the rows are filtered where
-    they are, without a shuffle; otherwise the join shuffles on (group, value).
+    The kept values (at most ``k`` per group) are joined back to the rows on (group,
+    value): where they are few, Spark sends them to the rows instead of shuffling those.
     """
     ranks = value_ranks(df, group_cols, value_col, k, method, ascending, nulls_first, rank_col)
-    ranks = bounded_broadcast(ranks, broadcast_max_rows) or ranks
     r = ranks.alias("r")
     d = df.alias("d")
     cond = [F.col(f"d.{c}") == F.col(f"r.{c}") for c in group_cols]

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tutorlake import DEFAULT_DAY
 from tutorlake.functions.numeric import format_business_day
 from tutorlake.operators.history import OPEN_END, append_versions, backfill, merge_day
-from tutorlake.operators.joins import dimension_side
 from tutorlake.operators.ordering import first_row, last_row, picked
 from tutorlake.operators.ranking import row_number_top_k
 from tutorlake.sources.ingest import clean_table
@@ -70,16 +69,16 @@ class MemberInputs:
 
     # each side with its small dimension, columns renamed to the profile's names
     def member_side(self) -> DataFrame:
-        ads = dimension_side(self.ads.select(F.col("adid").alias("_adid"), "adname", F.col("dn").alias("_adn")))
+        ads = self.ads.select(F.col("adid").alias("_adid"), "adname", F.col("dn").alias("_adn"))
         m = self.members
         return (m.join(ads, (m.ad_id == ads._adid) & (m.dn == ads._adn), "left")
                 .select(*[c for c in MEMBER_SIDE]))
 
     def registration_side(self, site_id_from_registration: bool = False) -> DataFrame:
-        w = dimension_side(self.websites.select(
+        w = self.websites.select(
             F.col("siteid").alias("_siteid"), "sitename", "siteurl", F.col("delete").alias("site_delete"),
             F.col("createtime").alias("site_createtime"), F.col("creator").alias("site_creator"),
-            F.col("dn").alias("_wdn")))
+            F.col("dn").alias("_wdn"))
         r = self.registrations
         joined = r.join(w, (r.websiteid == w._siteid) & (r.dn == w._wdn), "left")
         siteid = F.col("websiteid") if site_id_from_registration else F.col("_siteid")
@@ -89,12 +88,12 @@ class MemberInputs:
                              "site_creator")
 
     def payment_side(self, vip_id_from_payment: bool = False) -> DataFrame:
-        lv = dimension_side(self.levels.select(
+        lv = self.levels.select(
             F.col("vip_id").alias("_vip_id"), "vip_level", F.col("start_time").alias("vip_start_time"),
             F.col("end_time").alias("vip_end_time"), F.col("last_modify_time").alias("vip_last_modify_time"),
             F.col("max_free").alias("vip_max_free"), F.col("min_free").alias("vip_min_free"),
             F.col("next_level").alias("vip_next_level"), F.col("operator").alias("vip_operator"),
-            F.col("dn").alias("_ldn")))
+            F.col("dn").alias("_ldn"))
         p = self.payments
         joined = p.join(lv, (p.vip_id == lv._vip_id) & (p.dn == lv._ldn), "left")
         vip_id = F.col("vip_id") if vip_id_from_payment else F.col("_vip_id")
@@ -199,15 +198,16 @@ def daily_payment_versions(payments: DataFrame, levels: DataFrame, by_day: bool
     """Per member and payment day: matched total, top VIP level, ``[day, 9999-12-31)``.
 
     Payments INNER JOIN levels on (vip_id, dn); unmatched payments are left out
-    and unparseable amounts ignored.
+    and unparseable amounts ignored, as are payments without a valid day.
     """
-    lv = dimension_side(levels.select(F.col("vip_id").alias("_vip_id"), "vip_level", F.col("dn").alias("_ldn")))
+    lv = levels.select(F.col("vip_id").alias("_vip_id"), "vip_level", F.col("dn").alias("_ldn"))
     p = payments
     joined = p.join(lv, (p.vip_id == lv._vip_id) & (p.dn == lv._ldn), "inner")
     agg = joined.groupBy("uid", "dn", "dt").agg(
         F.sum(F.col("paymoney").try_cast("decimal(20,4)")).alias("paymoney"),
         F.max("vip_level").alias("vip_level"))
-    return agg.select("uid", F.col("paymoney").cast("decimal(20,4)").alias("paymoney"), "vip_level",
+    return agg.where(format_business_day(F.col("dt")).isNotNull()).select(
+                      "uid", F.col("paymoney").cast("decimal(20,4)").alias("paymoney"), "vip_level",
                       format_business_day(F.col("dt")).alias("start_time"),
                       F.lit(OPEN_END).alias("end_time"), "dn")
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tutorlake import DEFAULT_DAY
 from tutorlake.functions.codes import score_segment
 from tutorlake.functions.numeric import join_id_list, rounded_mean, share_ratio
-from tutorlake.operators.joins import dimension_sides
 from tutorlake.operators.ranking import top_k_rows
 from tutorlake.sources.ingest import clean_table
 
@@ -199,7 +198,6 @@ def build_answer_detail(answers: DataFrame, course: DataFrame, chapter: DataFram
     chapter_cond = on("ch", "chapterid")
     if match_question:
         chapter_cond = chapter_cond & (F.col("a.questionid") == F.col("ch.questionid"))
-    course, chapter, major, paper, question = dimension_sides([course, chapter, major, paper, question])
     joined = (a.join(course.alias("co"), on("co", "sitecourseid"))
               .join(chapter.alias("ch"), chapter_cond)
               .join(major.alias("ma"), on("ma", "majorid"))
@@ -310,12 +308,11 @@ def distinct_users_estimate(answers: DataFrame, lg_k: int = 12) -> DataFrame:
 
     With ``lg_k=12`` the sketch counts exactly up to a few hundred values and
     stays within about 2% beyond; sketches merge map-side, so no group is
-    ever collected.
+    ever collected.  A group whose user ids are all missing has 0 users.
     """
-    return (answers.where(F.col("userid").isNotNull())
-            .groupBy("paperviewid", "dt", "dn")
+    return (answers.groupBy("paperviewid", "dt", "dn")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userid", lg_k)).alias("users"))
-            .select("paperviewid", "dt", "dn", F.col("users").cast("bigint").alias("users")))
+            .select("paperviewid", "dt", "dn", F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users")))
 
 
 def score_quantiles_estimate(answers: DataFrame, accuracy: int = 10000) -> DataFrame:
