@@ -34,7 +34,9 @@ PERCENT = 80
 #: Documents of a cluster that one task compares with each other.
 BLOCK = 2000
 #: The order of shingles looks at this many leading bits of their hash.
-ORDER_BITS = 22
+ORDER_BITS = 24
+#: Shingles that occur less often count as equally rare.
+FREQUENT = 4
 _TOKEN_BITS = 52
 _LOW = np.uint64((1 << 46) - 1)
 
@@ -74,7 +76,8 @@ def _rarity(docs: DataFrame, text: str, size: int, parts: int) -> np.ndarray:
     def count(table: pa.Table) -> pa.Table:
         own = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("own")]))
         first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else np.zeros(0, np.int64)
-        often = np.log2(np.diff(np.concatenate([first, [len(own)]]))).astype(np.uint8)
+        times = np.diff(np.concatenate([first, [len(own)]]))
+        first, often = first[times >= FREQUENT], np.log2(times[times >= FREQUENT]).astype(np.uint8)
         out = np.zeros(1 << (ORDER_BITS - bits), np.uint8)
         np.maximum.at(out, (own[first] >> np.uint32(32 - ORDER_BITS)) & np.uint32(len(out) - 1), often)
         return pa.table({"part": table.column("part")[:1], "often": pa.array([out.tobytes()], pa.binary())})
@@ -190,7 +193,10 @@ def _overlaps(sets: list[np.ndarray], percent: int, left: np.ndarray) -> tuple[n
 
 
 def _verify(table: pa.Table, percent: int) -> pa.Table:
-    """Links of the documents that are alike, as a star for each group that hangs together."""
+    """Links of the documents that are alike, as a star for each group that hangs together.
+
+    A document whose row repeats comes more than once, which makes no difference to links.
+    """
     cluster, prints = np.asarray(table.column("cluster")), np.asarray(table.column("print"))
     left, sets = np.asarray(table.column("left").combine_chunks()), table.column("set")
     order = np.argsort(cluster, kind="stable")
@@ -243,7 +249,7 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
 
     sets = source.where(is_chosen(F.xxhash64("key"))).mapInArrow(gather, "doc long, own_print long, set binary")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    compared = (chosen.join(sets, "doc").where("print = own_print").dropDuplicates(["print"])
+    compared = (chosen.join(sets, "doc").where("print = own_print")
                 .withColumn("block", F.pmod(F.xxhash64("print"), blocks).cast("int"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                 .select(F.col("root").alias("cluster"), "print", "set", (F.col("block") < F.col("other")).alias("left"),
