@@ -31,8 +31,8 @@ from tutorlake.llm.storage import stored
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def _id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+def _id_bytes(ids: np.ndarray) -> bytes:
+    return ids.tobytes()
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, *, key: str = "doc_id",
@@ -43,7 +43,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, *, key: str
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(tokenizer, _id_bytes)
-        end, step = _id_bytes([separator]), 4 * capacity
+        end, step = _id_bytes(np.array([separator], "<u4")), 4 * capacity
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
             for part in text_batches(texts):

@@ -13,50 +13,82 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
+
 #: A batch for the tokenizer holds about so many characters, whatever its number of segments.
 BATCH_CHARACTERS = 1 << 18
 #: Segments remembered by a Python worker; beyond it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
+#: New words of letters that are encoded as one line.
+LINE_WORDS = 100
 
 _BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
 
 
-def segments(text: str) -> list[str]:
-    """Cut a text before each space or line feed that follows a character other than white space."""
-    if "\0" not in text and " ".join(text.split()) == text.replace("\n", " "):  # single white space only
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+def segments(text: str, spaces_count: bool = True) -> list[str]:
+    """Cut a text before each space or line feed that follows a character other than white space.
+
+    Where ``spaces_count`` is false, white space gives no tokens and may be left out.
+    """
+    words = text.split()
+    if " ".join(words) == text.replace("\n", " "):  # single white space only
+        if not spaces_count:
+            return words
+        if "\0" not in text:
+            return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
     return _BOUNDARY.split(text)
 
 
 class SegmentEncoder:
-    """Encodes texts by segments; ``value`` makes what is kept of a segment's token ids."""
+    """Encodes texts by segments; ``value`` makes what is kept of a segment's token ids (a uint32 array)."""
 
-    def __init__(self, path: str, value: Callable[[list[int]], object]):
+    def __init__(self, path: str, value: Callable[[np.ndarray], object]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer, self.value, self.known = Tokenizer.from_file(path), value, {}
+        self.spaces_count = bool(self._ids(["a b"])[0].size != 2 or self._ids([" \n"])[0].size)
+        # Tokens that end a word tell the words of a line apart.
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _line(self, words: list[str]) -> list[np.ndarray]:
+        """Token ids of words made of letters, encoded as one line where white space doesn't count."""
+        ids = self._ids([" ".join(words)])[0]
+        stops = np.flatnonzero(self.ends[ids]) + 1
+        if len(stops) != len(words):  # the tokenizer takes a character for something other than a letter
+            return self._ids(words)
+        return [ids[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)]
 
     def encode(self, texts: list[str]) -> list[list]:
         """For each text, the values of its segments in order."""
-        parts = [segments(text) for text in texts]
+        parts = [segments(text, self.spaces_count) for text in texts]
         new = list(set().union(*parts).difference(self.known))
         if len(new) + len(self.known) > REMEMBERED:
             self.known = {}
             new = list(set().union(*parts))
+        if not self.spaces_count:
+            plain = [segment for segment in new if segment.isalpha()]
+            new = [segment for segment in new if not segment.isalpha()]
+            for first in range(0, len(plain), LINE_WORDS):
+                words = plain[first:first + LINE_WORDS]
+                self.known.update(zip(words, map(self.value, self._line(words)), strict=True))
         first, size = 0, 0
         for last, segment in enumerate(new, 1):
             size += len(segment)
             if size >= BATCH_CHARACTERS or last == len(new):
                 batch = new[first:last]
-                for segment, encoding in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False), strict=True):
-                    self.known[segment] = self.value(encoding.ids)
+                self.known.update(zip(batch, map(self.value, self._ids(batch)), strict=True))
                 first, size = last, 0
         return [list(map(self.known.__getitem__, part)) for part in parts]
 
 
 @lru_cache(4)
-def encoder(path: str, value: Callable[[list[int]], object]) -> SegmentEncoder:
+def encoder(path: str, value: Callable[[np.ndarray], object]) -> SegmentEncoder:
     """The encoder that tasks of one Python worker share."""
     return SegmentEncoder(path, value)
 
