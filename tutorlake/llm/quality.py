@@ -64,14 +64,13 @@ class FactorisationMachine:
     factors: np.ndarray
 
     def margins(self, x: np.ndarray) -> np.ndarray:
-        x = self.scaled(x)
+        """Log-odds of features as ``features`` gives them, which are scaled in place."""
+        self.scale(x)
         together = (x @ self.factors) ** 2 - (x ** 2) @ (self.factors ** 2)
         return self.bias + x @ self.linear + 0.5 * together.sum(1)
 
-    def scaled(self, x: np.ndarray) -> np.ndarray:
-        x = x.copy()
+    def scale(self, x: np.ndarray) -> None:
         x[:, :STATISTICS] = np.clip((x[:, :STATISTICS] - self.middle) / self.spread, -5, 5)
-        return x
 
     def scores(self, chunk: Chunk) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.margins(features(chunk)).astype(np.float64), -30, 30)))
@@ -90,7 +89,7 @@ def fit(texts: pa.Array, good: np.ndarray) -> FactorisationMachine:
     if not len(x):
         return FactorisationMachine(np.zeros(STATISTICS), np.ones(STATISTICS), 0.0, weights[1], weights[2] * 0)
     model = FactorisationMachine(x[:, :STATISTICS].mean(0), x[:, :STATISTICS].std(0) + 1e-3, 0.0, weights[1], weights[2])
-    x = model.scaled(x)
+    model.scale(x)
     first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
     epochs = max(EPOCHS, 20_000 // len(x))
     for epoch in range(epochs):

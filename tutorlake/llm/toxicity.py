@@ -67,29 +67,32 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _counts(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Beginnings (a column for each size) of the distinct words, and their count in either class."""
-    keys, counts, heads = [], [], []
+def _counts(texts: pa.Array, toxic: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Beginnings (an array for each size) of the distinct words, and their count in either class."""
+    none = np.zeros(0, np.uint64)
+    keys, counts, heads, known = [none], [np.zeros((0, 2))], [[none] for _ in PREFIXES], none
     for chunk in chunks(texts):
         found = words(chunk, lower=True, kind=LETTERS)
         label = np.repeat(toxic[chunk.first:chunk.first + len(chunk.offsets) - 1], np.diff(found.rows))
         distinct, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         keys.append(distinct)
         counts.append(np.stack([np.bincount(which, ~label, len(distinct)), np.bincount(which, label, len(distinct))], 1))
-        heads.append(np.stack([found.prefixes(size, first) for size in PREFIXES], 1))
-    if not keys:
-        return np.zeros((0, len(PREFIXES)), np.uint64), np.zeros((0, 2))
-    _, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        new = first[~np.isin(distinct, known, assume_unique=True)]
+        known = np.concatenate([known, found.hashes[new]])
+        for size, own in zip(PREFIXES, heads, strict=True):
+            own.append(found.prefixes(size, new))
+    order = np.argsort(known)
+    at = order[np.searchsorted(known[order], np.concatenate(keys))] if len(known) else np.zeros(0, np.int64)
     every = np.concatenate(counts)
-    return np.concatenate(heads)[first], np.stack([np.bincount(which, every[:, c], len(first)) for c in (0, 1)], 1)
+    return [np.concatenate(own) for own in heads], np.stack([np.bincount(at, every[:, c], len(known)) for c in (0, 1)], 1)
 
 
-def _tables(heads: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _tables(heads: list[np.ndarray], counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Differences of log-probability for every beginning that occurs twice or more."""
     tables = []
-    parent, above, difference = np.zeros(len(heads), np.int64), counts.sum(0, keepdims=True), np.zeros(1)
-    for level in range(len(PREFIXES)):
-        keys, first, which = np.unique(heads[:, level], return_index=True, return_inverse=True)
+    parent, above, difference = np.zeros(len(counts), np.int64), counts.sum(0, keepdims=True), np.zeros(1)
+    for head in heads:
+        keys, first, which = np.unique(head, return_index=True, return_inverse=True)
         up = parent[first]
         own = np.stack([np.bincount(which, counts[:, c], len(keys)) for c in (0, 1)], 1)
         shared = own.sum(1) / np.maximum(above.sum(1)[up], 1)
