@@ -4,6 +4,8 @@ from decimal import Decimal
 
 import pytest
 
+import pytest
+
 from tests.helpers import same_rows
 from tutorlake.plans import sales as S
 from tutorlake.plans.warehouse import Warehouse
@@ -23,7 +25,8 @@ def test_strategies_agree(spark, medium, inputs, scratch):
     assert plain.count() >= inputs[0].count()  # every cart line at least once; double payments repeat it
     assert same_rows(plain, S.sales_detail_salted(*inputs))
     assert same_rows(plain, S.sales_detail_broadcast(*inputs))
-    assert same_rows(plain, S.sales_detail_broadcast(*inputs, max_rows=0))  # falls back to salting
+    with pytest.raises(ValueError, match="too large"):
+        S.sales_detail_broadcast(*inputs, most_bytes=0)
     wh = Warehouse(spark, f"{scratch}/sales_wh")
     cart_b = S.save_bucketed(spark, clean_table(spark, medium, "cart"), S.CART_BUCKETED, wh, 8)
     pay_b = S.save_bucketed(spark, clean_table(spark, medium, "course_payment"), S.PAYMENT_BUCKETED, wh, 8)

@@ -44,7 +44,7 @@ class DayRun:
         self.counts: list[DataFrame] = []
 
     def write(self, df: DataFrame, table: str, query_name: str, partition_cols=("dt", "dn"),
-              day_only: bool = True, order_by: list | None = None) -> DataFrame:
+              day_only: bool = True, order_by: dict[str, bool] | None = None) -> DataFrame:
         """Replace the day in ``table`` (or the whole table) with ``df``; return the written rows read back."""
         path = self.wh.path(table)
         by_day = day_only and "dt" in partition_cols
@@ -146,11 +146,11 @@ QUIZ_REPORTS = {
     "paper_bottom_dense_rank": lambda d: Q.paper_rank_report(d, "dense_rank", best=False),
 }
 
-#: Order of the rows in the files of ordered reports.
+#: Order of the rows in the files of ordered reports: columns, and whether they ascend.
 REPORT_ORDER = {
-    "paper_averages": [F.col("avgscore").desc(), F.col("avgspendtime").desc()],
-    "question_error_rate": [F.col("errcount").desc()],
-    "member_top_payers": ["memberlevel", "rownum"],
+    "paper_averages": {"avgscore": False, "avgspendtime": False},
+    "question_error_rate": {"errcount": False},
+    "member_top_payers": {"memberlevel": True, "rownum": True},
 }
 
 

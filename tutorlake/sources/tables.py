@@ -33,12 +33,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols=("dt", "dn"), mod
 
 
 def replace_slice(df: DataFrame, path: str, partition_cols=("dt", "dn"), fixed: dict[str, str] | None = None,
-                  order_by: list[str] | None = None) -> None:
+                  order_by: dict[str, bool] | None = None) -> None:
     """Replace the part of the table where the leading partition columns have the ``fixed`` values.
 
     Everything stored there goes, also partitions that ``df`` no longer has rows for;
     without ``fixed`` the whole table is replaced.  ``df`` holds rows of that part only.
-    With ``order_by`` the rows of each file keep that order.
+    With ``order_by`` (columns, and whether they ascend) the rows of each file have that order.
     """
     fixed = fixed or {}
     folder = "/".join([path, *(f"{name}={value}" for name, value in fixed.items())])
@@ -46,7 +46,7 @@ def replace_slice(df: DataFrame, path: str, partition_cols=("dt", "dn"), fixed:
     rows = df.drop(*fixed)
     rows = rows.hint("rebalance", *rest) if rest else rows.hint("rebalance")
     if order_by:
-        rows = rows.sortWithinPartitions(*rest, *order_by)
+        rows = rows.sortWithinPartitions(*rest, *order_by, ascending=[*[True] * len(rest), *order_by.values()])
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer.partitionBy(*rest) if rest else writer).parquet(folder)
 
