@@ -4,8 +4,6 @@ from decimal import Decimal
 
 import pytest
 
-import pytest
-
 from tests.helpers import same_rows
 from tutorlake.plans import sales as S
 from tutorlake.plans.warehouse import Warehouse
