@@ -57,6 +57,30 @@ def shingle_sets(chunk: Chunk, size: int) -> np.ndarray:
     return np.unique(np.concatenate(parts))
 
 
+def _planes(x: np.ndarray) -> bytes:
+    """Integers as their lowest bytes, then their next ones, and so on.
+
+    The high bytes are mostly zeros, which Spark's compression removes from shuffles.
+    """
+    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+
+
+def _whole(planes: pa.BinaryScalar, kind: type) -> np.ndarray:
+    """The integers that ``_planes`` took apart."""
+    each = np.frombuffer(planes.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(each.T).view(kind).reshape(-1)
+
+
+def _steps(x: np.ndarray) -> bytes:
+    """Sorted integers as planes of their differences, which are smaller."""
+    return _planes(np.diff(x, prepend=x.dtype.type(0)))
+
+
+def _summed(steps: pa.BinaryScalar, kind: type) -> np.ndarray:
+    """The sorted integers that ``_steps`` took apart."""
+    return np.cumsum(_whole(steps, kind), dtype=kind)
+
+
 def _prefix_size(n: np.ndarray, percent: int) -> np.ndarray:
     return n - (n * percent + 99) // 100 + 1
 
@@ -71,10 +95,10 @@ def _rarity(docs: DataFrame, text: str, size: int, parts: int) -> np.ndarray:
                 own = np.sort(((shingle_sets(chunk, size) >> np.uint64(20)) & np.uint64(0xFFFFFFFF)).astype(np.uint32))
                 cuts = np.searchsorted(own, np.arange(1, parts, dtype=np.uint64) << np.uint64(32 - bits))
                 yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()),
-                                                  "own": pa.array([x.tobytes() for x in np.split(own, cuts)], pa.binary())})
+                                                  "own": pa.array([_steps(x) for x in np.split(own, cuts)], pa.binary())})
 
     def count(table: pa.Table) -> pa.Table:
-        own = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("own")]))
+        own = np.sort(np.concatenate([_summed(x, np.uint32) for x in table.column("own")]))
         first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else np.zeros(0, np.int64)
         times = np.diff(np.concatenate([first, [len(own)]]))
         first, often = first[times >= FREQUENT], np.log2(times[times >= FREQUENT]).astype(np.uint8)
@@ -90,7 +114,11 @@ def _rarity(docs: DataFrame, text: str, size: int, parts: int) -> np.ndarray:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], often: np.ndarray, size: int, percent: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Sizes and fingerprints of sets, and their prefixes dealt out by shingle."""
+    """Sizes and fingerprints of sets, and their prefixes dealt out by shingle.
+
+    There are at most ``2 ** ORDER_BITS`` parts, so the part and the bits above those tell
+    shingles apart.
+    """
     for batch in batches:
         for chunk in chunks(batch.column(1)):
             rows = len(chunk.offsets) - 1
@@ -107,17 +135,18 @@ def _prefixes(batches: Iterator[pa.RecordBatch], often: np.ndarray, size: int, p
             first[np.unique(prints, return_index=True)[1]] = True
             keep = (place < _prefix_size(n, percent)[row]) & first[row]
             row, place, ordered = row[keep], place[keep], ordered[keep] & np.uint64((1 << _TOKEN_BITS) - 1)
-            part = (mix(ordered) % np.uint64(parts)).astype(np.int64)
+            scattered = mix(ordered)
+            part = (scattered % np.uint64(parts)).astype(np.int64)
             by_part = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[by_part], np.arange(1, parts))
-            split = lambda x: pa.array([y.tobytes() for y in np.split(x[by_part], cuts)], pa.binary())
+            split = lambda x: pa.array([_planes(y) for y in np.split(x[by_part], cuts)], pa.binary())
             doc_cuts = np.arange(1, parts) * rows // parts
             deal = lambda x: pa.array([y.tobytes() for y in np.split(x, doc_cuts)], pa.binary())
             keys = batch.column(0)[chunk.first:chunk.first + rows]
             known = np.asarray(keys.is_valid())
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array(range(parts), pa.int32()), "doc": deal(np.asarray(keys.fill_null(0))), "known": deal(known),
-                "doc_n": deal(n.astype(np.int32)), "doc_print": deal(prints), "token": split(ordered),
+                "doc_n": deal(n.astype(np.int32)), "doc_print": deal(prints), "token": split(scattered >> np.uint64(ORDER_BITS)),
                 "print": split(prints[row]), "n": split(n[row].astype(np.int32)), "place": split(place.astype(np.int32))})
 
 
@@ -127,7 +156,8 @@ _DEALT = ("part int, doc binary, known binary, doc_n binary, doc_print binary, t
 def _meet(table: pa.Table, percent: int) -> pa.Table:
     """Pass documents on, and link those that may be alike given one shared shingle of their prefixes."""
     read = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-    token, prints, n, place = read("token", np.uint64), read("print", np.int64), read("n", np.int32), read("place", np.int32)
+    token, prints, n, place = (np.concatenate([_whole(x, kind) for x in table.column(name)]) for name, kind in
+                               [("token", np.uint64), ("print", np.int64), ("n", np.int32), ("place", np.int32)])
     order = np.lexsort((prints, n, token))
     token, prints, n, place = token[order], prints[order], n[order], place[order]
     new = np.ones(len(token), bool)
@@ -202,7 +232,7 @@ def _verify(table: pa.Table, percent: int) -> pa.Table:
     order = np.argsort(cluster, kind="stable")
     a, b = [], []
     for at in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
-        i, j = _overlaps([np.frombuffer(sets[int(k)].as_buffer(), np.uint64) for k in at], percent, left[at])
+        i, j = _overlaps([_summed(sets[int(k)], np.uint64) for k in at], percent, left[at])
         root = roots(len(at), i, j)
         linked = np.flatnonzero(root != np.arange(len(at)))
         a.append(prints[at[linked]]), b.append(prints[at[root[linked]]])
@@ -245,7 +275,7 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
                 prints = [mix(mix(x).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(x)))[0] for x in own]
                 yield pa.RecordBatch.from_pydict({
                     "doc": batch.column(0)[chunk.first:chunk.first + rows], "own_print": pa.array(np.array(prints, np.uint64).view(np.int64)),
-                    "set": pa.array([x.tobytes() for x in own], pa.binary())})
+                    "set": pa.array([_steps(x) for x in own], pa.binary())})
 
     sets = source.where(is_chosen(F.xxhash64("key"))).mapInArrow(gather, "doc long, own_print long, set binary")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
