@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tutorlake.llm.samples import labelled_texts
+from tutorlake.llm.samples import fit_on_sample
 from tutorlake.llm.scoring import with_text_columns
 from tutorlake.llm.textarrays import Chunk, chunks
 
@@ -80,7 +80,7 @@ def fit(texts: pa.Array, languages: np.ndarray) -> LanguageModel:
 def fit_languages(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text",
                   label: str = "lang", rows: int = TRAINING_TEXTS, **bounds: int) -> LanguageModel:
     """Fit on a bounded sample of the documents whose language ``labels`` gives."""
-    return fit(*labelled_texts(docs, labels, label, key=key, text=text, rows=rows, **bounds))
+    return fit_on_sample(fit, docs, labels, label, key=key, text=text, rows=rows, **bounds)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text", language: str = "lang_pred",

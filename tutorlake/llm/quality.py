@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tutorlake.llm.samples import labelled_texts
+from tutorlake.llm.samples import fit_on_sample
 from tutorlake.llm.scoring import with_text_columns
 from tutorlake.llm.textarrays import Chunk, chunks, words
 
@@ -113,7 +113,7 @@ def fit(texts: pa.Array, good: np.ndarray) -> FactorisationMachine:
 def fit_quality(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text",
                 label: str = "quality", **bounds: int) -> FactorisationMachine:
     """Fit on a bounded sample of the labelled documents (see ``samples``)."""
-    return fit(*labelled_texts(docs, labels, label, key=key, text=text, **bounds))
+    return fit_on_sample(fit, docs, labels, label, key=key, text=text, **bounds)
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, *, text: str = "text", score: str = "score",

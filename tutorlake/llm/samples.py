@@ -1,7 +1,11 @@
-"""Bounded samples of labelled texts for fitting classifiers."""
+"""Fit classifiers on bounded samples of labelled texts."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -11,14 +15,17 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 8000
 SAMPLE_BYTES = 48 << 20
 
+Model = TypeVar("Model")
+
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, *, key: str = "doc_id", text: str = "text",
-                   rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts and labels of a random sample of labelled documents, always the same one.
+def fit_on_sample(fit: Callable[[pa.Array, np.ndarray], Model], docs: DataFrame, labels: DataFrame, label: str, *,
+                  key: str = "doc_id", text: str = "text", rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> Model:
+    """The model that ``fit`` makes of whole texts and labels of a random sample, always the same one.
 
-    Rows of ``labels`` are taken in the order of a hash of their key, so the sample
-    spreads over all of them; rows without a key or label are left out.  Fewer texts
-    than ``rows`` come back when some have no document or ``size`` bytes are reached.
+    A task fits it, so the driver holds the model only.  Rows of ``labels`` are taken in
+    the order of a hash of their key, so the sample spreads over all of them; rows without
+    a key or label are left out.  The sample has fewer texts than ``rows`` when some have
+    no document or ``size`` bytes are reached.
     """
     order = F.xxhash64(F.col(key).cast("string"))
     chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
@@ -28,5 +35,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, *, key: str =
              .join(F.broadcast(chosen), "_key").orderBy("_order", "_label", "_text").limit(rows))
     so_far = F.sum(F.octet_length("_text") + 1).over(
         Window.orderBy("_order", "_label", "_text").rowsBetween(Window.unboundedPreceding, 0))
-    table = texts.withColumn("_size", so_far).where(F.col("_size") <= size).select("_text", "_label").toArrow()
-    return table.column("_text").combine_chunks(), np.array(table.column("_label").to_pylist())
+    sample = texts.withColumn("_size", so_far).where(F.col("_size") <= size).select("_text", "_label")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if parts:
+            table = pa.Table.from_batches(parts)
+            model = fit(table.column("_text").combine_chunks(), np.array(table.column("_label").to_pylist()))
+            yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    # The running total over all of the sample has put it into one partition.
+    fitted = sample.mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(pa.array([], pa.string()), np.array([]))

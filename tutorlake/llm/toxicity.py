@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tutorlake.llm.samples import labelled_texts
+from tutorlake.llm.samples import fit_on_sample
 from tutorlake.llm.scoring import with_text_columns
 from tutorlake.llm.textarrays import LETTERS, Chunk, Words, chunks, words
 
@@ -139,7 +139,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text",
                  label: str = "toxic", **bounds: int) -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents (see ``samples``)."""
-    return fit(*labelled_texts(docs, labels, label, key=key, text=text, **bounds))
+    return fit_on_sample(fit, docs, labels, label, key=key, text=text, **bounds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text", score: str = "score",
