@@ -285,3 +285,26 @@ def members_by_vip_level(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
 
 def member_top_payers(spark: SparkSession, root: str, day: str = DEFAULT_DAY, k: int = 3) -> DataFrame:
     return top_payers(member_profile(spark, root, day), k)
+
+
+def retention_report(registrations: DataFrame, answers: DataFrame) -> DataFrame:
+    """Of the members who registered on a day, how many answer questions so many days later.
+
+    A member is a user id on a site and registers on the earliest day of their
+    registrations there.  Rows without a user id, a site or a valid day are left out.
+    """
+    def days(rows: DataFrame, user: str) -> DataFrame:
+        return (rows.select(F.col(user).cast("long").alias("uid"), "dn", "dt")
+                .where(F.col("dt").rlike(r"^[0-9]{8}$") & format_business_day(F.col("dt")).isNotNull())
+                .where("uid != 0 and dn is not null"))
+
+    members = days(registrations, "uid").groupBy("uid", "dn").agg(F.min("dt").alias("reg_dt"))
+    after = F.datediff(format_business_day(F.col("dt")), format_business_day(F.col("reg_dt")))
+    active = (days(answers, "userid").distinct().join(members, ["uid", "dn"]).withColumn("days_after", after)
+              .where("days_after >= 0").groupBy("reg_dt", "days_after", "dn").agg(F.count("*").alias("active")))
+    registered = members.groupBy("reg_dt", "dn").agg(F.count("*").alias("registered"))
+    return active.join(registered, ["reg_dt", "dn"]).select("reg_dt", "days_after", "registered", "active", "dn")
+
+
+def member_retention(spark: SparkSession, root: str) -> DataFrame:
+    return retention_report(clean_table(spark, root, "registration"), clean_table(spark, root, "answer"))

@@ -8,13 +8,14 @@ chapter alone, so one answer yields one row per question of its chapter; the
 reports count those rows as they are (``match_question=True`` joins on the
 question too).
 
-Dimensions are bounded by the catalogue, not by traffic: each is counted and
-broadcast to the answer join when within a row bound, so the answer table is
-never shuffled for them; beyond the bound the join falls back to a shuffle.
+Dimensions are bounded by the catalogue, not by traffic.  Spark measures them when
+the answer join runs and sends small ones to the answers, which then stay in place.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +32,6 @@ def _day(spark: SparkSession, root: str, name: str, day: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- dimensions
 
-DIM_CHAPTER_COLUMNS = [
-    "chapterid", "chapterlistid", "chaptername", "sequence", "showstatus", "status", "chapter_creator",
-    "chapter_createtime", "chapter_courseid", "chapternum", "chapterallnum", "outchapterid",
-    "chapterlistname", "pointid", "questionid", "questype", "pointname", "pointyear", "chapter",
-    "excisenum", "pointlistid", "pointdescribe", "pointlevel", "typelist", "point_score", "thought",
-    "remid", "pointnamelist", "typelistids", "pointlist", "dt", "dn",
-]
-
-
 def build_dim_chapter(chapter: DataFrame, chapter_list: DataFrame, point: DataFrame,
                       point_question: DataFrame) -> DataFrame:
     """Chapters with their list, points and point questions (inner joins on id and dn)."""
@@ -214,6 +206,35 @@ def answer_detail(spark: SparkSession, root: str, day: str = DEFAULT_DAY, match_
                                dim_paper(spark, root, day), dim_question(spark, root, day), match_question)
 
 
+#: The id by which answers find their row of each dimension.
+DIMENSION_IDS = {"dim_course": "sitecourseid", "dim_chapter": "chapterid", "dim_major": "majorid",
+                 "dim_paper": "paperviewid", "dim_question": "questionid"}
+
+
+def missing_dimensions(answers: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Ids of a day's answers that a dimension lacks, with the number of answers they lose.
+
+    ``dimensions`` has the tables by the names of ``DIMENSION_IDS``.  Answers are counted
+    by id in one pass before they meet any dimension.  A missing id or site matches nothing.
+    """
+    ids = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(column).cast("int").alias("missing_id"))
+                    for name, column in DIMENSION_IDS.items()])
+    used = answers.select(F.inline(ids), "dt", "dn").groupBy("dimension", "missing_id", "dt", "dn").agg(F.count("*").alias("answers"))
+    known = reduce(DataFrame.unionByName, [
+        dimensions[name].select(F.lit(name).alias("dimension"), F.col(column).cast("int").alias("missing_id"), "dn").distinct()
+        for name, column in DIMENSION_IDS.items()])
+    return (used.join(known, ["dimension", "missing_id", "dn"], "left_anti")
+            .select("dimension", "missing_id", "answers", "dt", "dn"))
+
+
+def answer_missing_dimensions(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The dimension ids whose absence makes the wide answer table lose answers of the day."""
+    return missing_dimensions(_day(spark, root, "answer", day), {
+        "dim_course": dim_course(spark, root, day), "dim_chapter": dim_chapter(spark, root, day),
+        "dim_major": dim_major(spark, root, day), "dim_paper": dim_paper(spark, root, day),
+        "dim_question": dim_question(spark, root, day)})
+
+
 # --------------------------------------------------------------------------- reports
 
 PAPER = ["paperviewid", "paperviewname", "dt", "dn"]
