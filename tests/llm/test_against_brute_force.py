@@ -49,6 +49,13 @@ def test_similar_documents(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+def test_keys_that_repeat_with_other_texts(spark):
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (2, "seven"), (2, "seven"), (2, None), (None, "seven"),
+            (None, "eight"), (None, "eight"), (3, "")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[2], rows[4], rows[6], rows[8]]))
+
+
 def test_contamination(spark, docs, texts):
     long = next(t for t in reversed(texts) if len(words(t)) > 60)
     items = [(1, " ".join(words(long)[:30]).upper()), (2, "Five, SIX"), (3, "---"), (4, None), (5, " ".join(words(long)[40:53])), (1, "b")]

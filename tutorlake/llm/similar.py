@@ -299,13 +299,21 @@ def one_of_each(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shi
                 percent: int = PERCENT) -> DataFrame:
     """Keep of each group of linked documents the one with the smallest key, with all its columns.
 
-    Rows that repeat both key and text stay once; documents without a key all stay.
+    Rows that repeat both key and text stay once.  Keys may repeat with other texts, which are
+    documents of their own.  A document without a key stays if none of its group has one.
     """
-    groups = stored(similar_documents(docs, key=key, text=text, shingle=shingle, percent=percent), "groups")
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct()
-    repeated = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key)
-    kept = docs.join(others, key, "left_anti")
+    row = F.xxhash64(F.col(key), F.col(text))
+    marked = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), row.alias("row"))
+    groups = stored(similar_documents(marked, key="row", text="text", shingle=shingle, percent=percent), "groups")
+    rows = stored(marked.groupBy("row").agg(F.first("key").alias("key"), F.count("*").alias("rows")), "rows")
+    linked = groups.where("doc_id != component_id").select("component_id", F.col("doc_id").alias("row"))
+    linked = linked.unionByName(linked.select("component_id", F.col("component_id").alias("row"))).distinct()
+    named = linked.join(rows.select("row", "key"), "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first"))
+    others = named.join(first, "component_id").where("row != first.row").select(F.col("row").alias("_row"))
+    repeated = rows.where("rows > 1").select(F.col("row").alias("_row"))
+    kept = docs.withColumn("_row", row).join(others, "_row", "left_anti")
     if not repeated.isEmpty():
-        once = kept.join(repeated, key, "left_semi").dropDuplicates([key, text])
-        kept = kept.join(repeated, key, "left_anti").unionByName(once)
+        once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
     return kept.select(*[f"`{c}`" for c in docs.columns])
