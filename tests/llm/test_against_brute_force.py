@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import string
 import zlib
@@ -13,7 +14,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tutorlake.llm.class_lm import score_texts
+from tutorlake.llm.class_lm import gains, score_texts
 from tutorlake.llm.decontaminate import contamination, without_contaminated
 from tutorlake.llm.host_rules import judge_by_host
 from tutorlake.llm.packing import pack_documents, plan
@@ -134,6 +135,34 @@ def test_language_model_base_and_gain(docs, texts):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
+def test_gains_of_moving_one_unit():
+    draw = np.random.default_rng(2)
+    bigrams, own = draw.poisson(3.0, (12, 12)).astype(float), draw.integers(0, 4, 12)
+
+    def likelihood(classes: np.ndarray) -> float:
+        one = np.eye(4)[classes]
+        pairs = one.T @ bigrams @ one
+        return sum((x * np.log(np.maximum(x, 1))).sum() * sign for x, sign in ((pairs, 1), (pairs.sum(0), -1), (pairs.sum(1), -1)))
+
+    one = np.eye(4)[own]
+    found = gains(one.T @ bigrams @ one, own, bigrams @ one, bigrams.T @ one, np.diag(bigrams))
+    for u in range(12):
+        moved = [likelihood(np.where(np.arange(12) == u, c, own)) for c in range(4)]
+        assert np.allclose(found[u] - found[u, 0], np.array(moved) - moved[0])
+
+
+def test_words_beyond_the_most_frequent_have_classes(spark):
+    # Made-up words of two kinds that always alternate; their endings don't tell the kinds apart.
+    draw = random.Random(5)
+    kinds = [[f"{kind}{i}zz" for i in range(3000)] for kind in "xy"]
+    texts = [" ".join(draw.choice(kinds[i % 2]) for i in range(100)) for _ in range(1000)]
+    split = texts[0].split()
+    texts += [texts[0], " ".join(split[::2] + split[1::2])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 1000).where("doc_id >= 1000").collect()}
+    assert score[1000] - score[1001] > 100
+
+
 def test_rules_by_host(docs, texts):
     hosted = docs.withColumn("source", F.when(F.col("doc_id") % 2 == 0, "good"))
     rows = {r.doc_id: r for r in judge_by_host(hosted, F.col("n_words") < 3).collect()}

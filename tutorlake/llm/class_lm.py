@@ -2,14 +2,18 @@
 
 A word's probability is that of its class after the class before it, times the word's
 share of its class.  Classes come from exchange clustering: each unit moves to the class
-that raises the likelihood of all class bigrams most, until none moves.  The most frequent
-words are units of their own; rarer words are grouped by their last two bytes, so that
-every word, seen or not, has a class.
+that raises the likelihood of all class bigrams most.  Every word that the training texts
+have a few times is a unit of its own; rarer words are grouped by their last two bytes, so
+that every word, seen or not, has a class.
+
+The most frequent words and the endings are clustered first, one after another.  From there
+all units move in sweeps over the texts: tasks add up which classes stand before and after
+each unit, and choose its class given the bigrams of all classes.
 
 Word counts cover the whole corpus and are too many for one machine.  Each block of texts
 sends its distinct words, and where they occur, to the tasks that own them; those know the
-corpus counts and answer with one sum of logarithms for each document.  What every task
-needs (classes, frequent words, totals) has a fixed size.
+corpus counts and answer with one sum of logarithms for each document.  The driver and every
+task hold the hash and class of each clustered word, nine bytes for each.
 """
 
 from __future__ import annotations
@@ -26,9 +30,18 @@ from pyspark.sql import functions as F
 from tutorlake.llm.storage import stored
 from tutorlake.llm.textarrays import Chunk, chunks, mix, words
 
+#: Words with so many training tokens are clustered, and the most frequent words in any case.
+CLUSTERED_FROM = 5
 FREQUENT_WORDS = 1000
 ENDINGS = 512
 CLASSES = 32
+#: Sweeps at most; they end when the log-likelihood rises by less than ``LEAST_RISE`` for each token.
+SWEEPS = 5
+LEAST_RISE = 0.002
+#: Units that move at once can spoil each other's gain, so after the first sweep every third unit moves.
+TURNS = 3
+#: Counts kept for a unit: classes before it, classes after it, and itself after itself.
+CONTEXTS = 2 * CLASSES + 1
 #: Tokens in a block of texts.
 BLOCK_TOKENS = 1 << 20
 END = np.uint64(0xE5D)
@@ -92,8 +105,15 @@ _ANSWER = ("block long, logs binary, known binary, doc binary, key binary, train
            "frequent binary, often binary, frequent_ending binary, kinds binary, total long")
 
 
+def _clustered(word: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """Where the words to cluster are, the most frequent first."""
+    most = max(FREQUENT_WORDS, np.count_nonzero(often >= CLUSTERED_FROM))
+    top = np.lexsort((word, -often))[:most]
+    return top[often[top] > 0]
+
+
 def _answer(table: pa.Table) -> pa.Table:
-    """Corpus counts of the words of one part, as sums for each block's documents; the most frequent words."""
+    """Corpus counts of the words of one part, as sums for each block's documents; the words to cluster."""
     each = {name: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)] for name, kind in
             (("word", np.uint64), ("learnt", np.uint32), ("count", np.uint32), ("ending", np.uint16), ("owner", np.uint16))}
     distinct, first, which = np.unique(np.concatenate(each["word"]), return_index=True, return_inverse=True)
@@ -106,8 +126,7 @@ def _answer(table: pa.Table) -> pa.Table:
         logs.append(np.bincount(owner, np.repeat(value[own], count), docs).tobytes())
         seen.append(np.bincount(owner, np.repeat(known[own], count), docs).astype(np.int32).tobytes())
         at += len(word)
-    top = np.lexsort((distinct, -learnt))[:FREQUENT_WORDS]
-    top = top[learnt[top] > 0]
+    top = _clustered(distinct, learnt)
     nothing = [b""] * len(logs)
     out = {"block": [*table.column("block").to_pylist(), None], "logs": [*logs, b""], "known": [*seen, b""]}
     out |= {name: [*table.column(name).to_pylist(), b""] for name in ("doc", "key", "train", "size")}
@@ -127,11 +146,34 @@ def _add_up(table: pa.Table) -> pa.Table:
                      "logs": read("logs", np.float64).reshape(rows, -1).sum(0)})
 
 
+def _f(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def gains(pairs: np.ndarray, old: np.ndarray, right: np.ndarray, left: np.ndarray, itself: np.ndarray) -> np.ndarray:
+    """Log-likelihood that each unit adds in each class, all other units staying.
+
+    ``pairs`` counts class bigrams with every unit in its ``old`` class.  ``right`` and
+    ``left`` count the classes after and before each unit, ``itself`` the unit after itself.
+    """
+    at, alone = np.arange(len(old)), itself[:, None]
+    right, left = right.astype(float), left.astype(float)
+    right[at, old] -= itself
+    left[at, old] -= itself
+    rest = np.repeat(pairs[None], len(old), 0)
+    rest[at, old] -= right
+    rest[at, :, old] -= left
+    rest[at, old, old] -= itself
+    # Tokens beside the unit stay in their classes wherever it goes.
+    row, column = rest.sum(2) + left, rest.sum(1) + right
+    diagonal, now = np.diagonal(rest, axis1=1, axis2=2), _f(rest)
+    return ((_f(rest + right[:, None]) - now).sum(2) + (_f(rest + left[:, :, None]) - now).sum(1)
+            + _f(diagonal + right + left + alone) - _f(diagonal + right) - _f(diagonal + left) + _f(diagonal)
+            - _f(row + right.sum(1, keepdims=True) + alone) + _f(row) - _f(column + left.sum(1, keepdims=True) + alone) + _f(column))
+
+
 def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
     """Assign units to classes such that class bigrams are likeliest, given counts of unit bigrams."""
-    def f(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     units = len(bigrams)
     weight = bigrams.sum(0) + bigrams.sum(1)
     own = np.zeros(units, np.int64)
@@ -145,28 +187,17 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
             if not weight[u]:
                 continue
             old, self_ = own[u], bigrams[u, u]
-            right, left = after[u].copy(), before[u].copy()
-            right[old] -= self_
-            left[old] -= self_
-            pairs[old] -= right
-            pairs[:, old] -= left
-            pairs[old, old] -= self_
-            row, column = pairs.sum(1), pairs.sum(0)
-            diagonal = np.diag(pairs)
-            gain = ((f(pairs + right) - f(pairs)).sum(1) + (f(pairs.T + left) - f(pairs.T)).sum(1)
-                    + f(diagonal + right + left + self_) - f(diagonal + right) - f(diagonal + left) + f(diagonal)
-                    - f(row + right.sum() + self_) + f(row) - f(column + left.sum() + self_) + f(column))
-            new = int(gain.argmax()) if gain.max() > gain[old] + 1e-6 else old
-            pairs[new] += right
-            pairs[:, new] += left
-            pairs[new, new] += self_
-            if new != old:
-                moved += 1
-                own[u] = new
-                after[:, old] -= bigrams[:, u]
-                after[:, new] += bigrams[:, u]
-                before[:, old] -= bigrams[u]
-                before[:, new] += bigrams[u]
+            gain = gains(pairs, own[u:u + 1], after[u:u + 1], before[u:u + 1], self_[None])[0]
+            new = int(gain.argmax())
+            if gain[new] <= gain[old] + 1e-6:
+                continue
+            moved += 1
+            own[u] = new
+            for c, sign in ((old, -1), (new, 1)):
+                # A bigram of the unit with itself is in both counts and follows the unit.
+                after[:, c] += sign * bigrams[:, u]
+                before[:, c] += sign * bigrams[u]
+            pairs = np.eye(classes)[own].T @ after
         if not moved:
             break
     return own
@@ -174,16 +205,15 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
 
 @dataclass
 class Units:
-    """Frequent words, sorted by hash, with their counts; all other words are units by their ending."""
+    """Words that are units of their own, sorted by hash; all other words are units by their ending."""
 
-    frequent: np.ndarray
-    often: np.ndarray
+    words: np.ndarray
 
     def of(self, word: np.ndarray, ending: np.ndarray) -> np.ndarray:
-        if not len(self.frequent):
+        if not len(self.words):
             return ending.astype(np.int64)
-        at = np.minimum(np.searchsorted(self.frequent, word), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == word, ENDINGS + at, ending)
+        at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
+        return np.where(self.words[at] == word, ENDINGS + at, ending)
 
     def previous(self, unit: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The unit before each token; a text begins after the end of another."""
@@ -194,7 +224,7 @@ class Units:
 
 def _bigrams(docs: DataFrame, units: Units, parts: int) -> np.ndarray:
     """Counts of unit bigrams in the training texts."""
-    size = ENDINGS + len(units.frequent)
+    size = ENDINGS + len(units.words)
     step = -(-size * size // parts)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,6 +252,100 @@ def _bigrams(docs: DataFrame, units: Units, parts: int) -> np.ndarray:
     return out.reshape(-1)[:size * size].reshape(size, size)
 
 
+def _planes(x: np.ndarray, width: int = 4) -> bytes:
+    """Counts of ``width`` bytes, all lowest bytes first: small counts leave long runs of zeros, which compress well."""
+    return x.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+
+
+def _from_planes(x: bytes, width: int = 4) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel().astype(np.int64)
+
+
+def _contexts(docs: DataFrame, units: Units, own: np.ndarray, parts: int) -> DataFrame:
+    """Classes before and after each unit in the training texts, and the class bigrams of each part's units."""
+    step = -(-len(own) // parts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            keys = np.sort(np.concatenate(waiting))
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            often, keys = np.diff(np.concatenate([first, [len(keys)]])), keys[first]
+            cuts = np.searchsorted(keys, np.arange(1, parts) * step * CONTEXTS)
+            places = [np.diff(x, prepend=i * step * CONTEXTS) for i, x in enumerate(np.split(keys, cuts))]
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array(range(parts), pa.int32()), "place": pa.array(map(_planes, places), pa.binary()),
+                "count": pa.array(map(_planes, np.split(often, cuts)), pa.binary())})
+
+        waiting, held = [], 0
+        for batch in batches:
+            for chunk in chunks(batch.column(0)):
+                word, ending, bounds = tokens(chunk)
+                unit = units.of(word, ending)
+                before = units.previous(unit, bounds)
+                waiting += [unit * CONTEXTS + own[before], before * CONTEXTS + CLASSES + own[unit],
+                            unit[unit == before] * CONTEXTS + 2 * CLASSES]
+                held += len(unit)
+                if held >= BLOCK_TOKENS:
+                    yield block()
+                    waiting, held = [], 0
+        if waiting:
+            yield block()
+
+    def add(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
+        total = np.zeros(step * CONTEXTS, np.int64)
+        for place, often in zip(table.column("place").to_pylist(), table.column("count").to_pylist(), strict=True):
+            total[np.cumsum(_from_planes(place))] += _from_planes(often)
+        here = own[part * step:(part + 1) * step]
+        after = total.reshape(step, CONTEXTS)[:len(here), CLASSES:2 * CLASSES]
+        return pa.table({"part": pa.array([part], pa.int32()), "contexts": pa.array([_planes(total, 8)], pa.binary()),
+                         "pairs": pa.array([(np.eye(CLASSES)[here].T @ after).tobytes()], pa.binary())})
+
+    return stored(docs.mapInArrow(count, "part int, place binary, count binary").groupBy("part")
+                  .applyInArrow(add, "part int, contexts binary, pairs binary"), "word-contexts")
+
+
+def _moved(contexts: DataFrame, pairs: np.ndarray, own: np.ndarray, parts: int, turn: int) -> np.ndarray:
+    """The best class of every unit whose turn it is, all others staying."""
+    step = -(-len(own) // parts)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                new = own[part * step:(part + 1) * step].copy()
+                total = _from_planes(counts, 8).reshape(step, CONTEXTS)[:len(new)]
+                turns = (np.arange(len(new)) + part * step - turn) % TURNS
+                able = np.flatnonzero(total.any(1) & ((turns == 0) | (turn == 0)))
+                for at in np.split(able, range(256, len(able), 256)):
+                    gain = gains(pairs, new[at], total[at, CLASSES:2 * CLASSES], total[at, :CLASSES], total[at, -1])
+                    best = gain.argmax(1)
+                    rise = gain[np.arange(len(at)), best] - gain[np.arange(len(at)), new[at]]
+                    new[at] = np.where(rise > 1e-6, best, new[at])
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "own": pa.array([new.tobytes()], pa.binary())})
+
+    out = own.copy()
+    for row in contexts.select("part", "contexts").mapInArrow(choose, "part int, own binary").collect():
+        out[row.part * step:(row.part + 1) * step] = np.frombuffer(row.own, np.uint8)
+    return out
+
+
+def cluster(docs: DataFrame, units: Units, own: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Move all units between classes, starting from ``own``; returns their classes and the class bigrams."""
+    best = None
+    for turn in range(SWEEPS + 1):
+        contexts = _contexts(docs, units, own, parts)
+        pairs = sum((np.frombuffer(row.pairs).reshape(CLASSES, CLASSES) for row in contexts.select("pairs").collect()),
+                    np.zeros((CLASSES, CLASSES)))
+        likelihood = _f(pairs).sum() - _f(pairs.sum(0)).sum() - _f(pairs.sum(1)).sum()
+        rise = np.inf if best is None else likelihood - best[0]
+        if rise > 0:
+            best = likelihood, own, pairs
+        if rise <= LEAST_RISE * pairs.sum() or turn == SWEEPS:
+            break
+        own = _moved(contexts, pairs, own, parts, turn)
+    return best[1:]
+
+
 def score_texts(docs: DataFrame, train: Column, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Logarithms (base 10) of every text's probability, learning from the rows where ``train`` holds.
 
@@ -239,24 +363,23 @@ def score_texts(docs: DataFrame, train: Column, *, key: str = "doc_id", text: st
     base = answers.where("block is not null").groupBy("block").applyInArrow(
         _add_up, "doc long, text_key long, train boolean, n_tokens long, n_known long, logs double")
 
-    # Totals and the most frequent words, from a fixed number of words of each part.
+    # Totals and the words to cluster.
     read = lambda rows, name, kind: np.concatenate([np.zeros(0, kind), *(np.frombuffer(row[name], kind) for row in rows)])
     tops = answers.where("block is null").select("frequent", "often", "frequent_ending", "kinds", "total").collect()
     word, often, ending = read(tops, "frequent", np.uint64), read(tops, "often", np.int64), read(tops, "frequent_ending", np.uint16)
     total = sum(row.total for row in tops)
     kinds = read(tops, "kinds", np.int64).reshape(-1, ENDINGS).sum(0)
     distinct = int(kinds.sum())
-    top = np.lexsort((word, -often))[:FREQUENT_WORDS]
-    np.subtract.at(kinds, ending[top], 1)
-    top = top[np.argsort(word[top])]
-    units = Units(word[top], often[top])
-
-    bigrams = _bigrams(source.where("train").select("text"), units, parts)
-    own = exchange(bigrams, CLASSES)
-    one = np.eye(CLASSES)[own]
-    pairs, tokens_of = one.T @ bigrams @ one, bigrams.sum(0)
-    in_class = tokens_of @ one
-    kinds_of = np.concatenate([kinds, np.ones(len(top))]) @ one
+    top = _clustered(word, often)
+    kinds -= np.bincount(ending[top], minlength=ENDINGS)
+    first, top = Units(np.sort(word[top[:FREQUENT_WORDS]])), top[np.argsort(word[top])]
+    units = Units(word[top])
+
+    training = source.where("train").select("text")
+    start = exchange(_bigrams(training, first, parts), CLASSES).astype(np.uint8)
+    own, pairs = cluster(training, units, np.concatenate([start[:ENDINGS], start[first.of(word[top], ending[top])]]), parts)
+    in_class = pairs.sum(0)
+    kinds_of = np.bincount(own, np.concatenate([kinds, np.ones(len(top))]), CLASSES)
     share = (in_class + 1) / (in_class.sum() + CLASSES)
     step = np.log10((pairs + 5 * share) / (pairs.sum(1, keepdims=True) + 5))
     # An ending may be all that an unseen word has, so each class keeps half a count for it.
