@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tutorlake.llm.language import fit_languages, identify_languages
 from tutorlake.llm.quality import fit_quality, score_quality
+from tutorlake.llm.samples import fit_on_sample
 from tutorlake.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -35,3 +37,13 @@ def test_odd_texts_and_no_labels(docs):
     found = {r.doc_id: r.lang_pred for r in identify_languages(docs, fit_languages(docs, names)).collect()}
     assert [found[i] for i in range(5)] == ["und", "und", "und", "xx", "xx"]
     assert score_toxicity(docs.limit(0), fit_toxicity(docs.limit(0), labels.limit(0))).count() == 0
+
+
+def test_oversized_texts_alone_leave_the_sample(spark):
+    docs = spark.createDataFrame([(i, "x" * (500 if i < 10 else 5)) for i in range(20)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", F.lit(1).alias("toxic"))
+    size = lambda some: fit_on_sample(lambda texts, _: len(texts), some, labels, "toxic", size=100)
+    assert size(docs) == 10
+    assert size(docs.limit(0)) == 0
+    with pytest.raises(ValueError, match="no labelled text"):
+        size(docs.where("doc_id < 10"))

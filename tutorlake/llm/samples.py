@@ -24,14 +24,16 @@ def fit_on_sample(fit: Callable[[pa.Array, np.ndarray], Model], docs: DataFrame,
 
     A task fits it, so the driver holds the model only.  Rows of ``labels`` are taken in
     the order of a hash of their key, so the sample spreads over all of them; rows without
-    a key or label are left out.  The sample has fewer texts than ``rows`` when some have
-    no document or ``size`` bytes are reached.
+    a key or label are left out, and so are single texts of ``size`` bytes or more.  The
+    sample has fewer texts than ``rows`` when some have no document or ``size`` bytes are
+    reached.  Labels and documents that give no sample at all are an error.
     """
     order = F.xxhash64(F.col(key).cast("string"))
     chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
               .select(F.col(key).alias("_key"), F.col(label).alias("_label"), order.alias("_order"))
               .orderBy("_order", "_key", "_label").limit(rows))
     texts = (docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+             .where(F.octet_length("_text") < size)
              .join(F.broadcast(chosen), "_key").orderBy("_order", "_label", "_text").limit(rows))
     so_far = F.sum(F.octet_length("_text") + 1).over(
         Window.orderBy("_order", "_label", "_text").rowsBetween(Window.unboundedPreceding, 0))
@@ -46,4 +48,8 @@ def fit_on_sample(fit: Callable[[pa.Array, np.ndarray], Model], docs: DataFrame,
 
     # The running total over all of the sample has put it into one partition.
     fitted = sample.mapInArrow(run, "model binary").collect()
-    return pickle.loads(fitted[0].model) if fitted else fit(pa.array([], pa.string()), np.array([]))
+    if fitted:
+        return pickle.loads(fitted[0].model)
+    if not chosen.isEmpty() and not docs.isEmpty():
+        raise ValueError(f"no labelled text to learn {label} from: no document has a label's {key}, or all are too long")
+    return fit(pa.array([], pa.string()), np.array([]))
