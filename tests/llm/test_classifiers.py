@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tutorlake.llm.language import fit_languages, identify_languages
 from tutorlake.llm.quality import fit_quality, score_quality
 from tutorlake.llm.samples import fit_on_sample
-from tutorlake.llm.toxicity import fit_toxicity, score_toxicity
+from tutorlake.llm.textarrays import chunks
+from tutorlake.llm.toxicity import fit, fit_toxicity, score_toxicity
 
 
 def _accuracy(scored, label):
@@ -47,3 +52,14 @@ def test_oversized_texts_alone_leave_the_sample(spark):
     assert size(docs.limit(0)) == 0
     with pytest.raises(ValueError, match="no labelled text"):
         size(docs.where("doc_id < 10"))
+
+
+def test_toxic_expressions_within_unspaced_text():
+    # Made-up text of random characters; the "toxic" expression is an invented one.
+    draw = random.Random(4)
+    some = lambda: "".join(chr(draw.randrange(0x4E00, 0x4E80)) for _ in range(30))
+    toxic = np.arange(600) % 2 == 1
+    texts = pa.array([some() + ("\u5000\u5001\u5002" if bad else "") + some() for bad in toxic])
+    model = fit(texts[:400], toxic[:400])
+    scores = np.concatenate([model.scores(chunk) for chunk in chunks(texts[400:])])
+    assert ((scores >= 0.5) == toxic[400:]).mean() > 0.95

@@ -5,7 +5,8 @@ A word is reached through its beginnings (its first 2, 3, ... bytes): at each st
 class uses its own discounted counts and hands the discounted mass to the counts that
 both classes share.  An expression that is rare in a class thus gets the shared
 probability and speaks for neither, while inflected or joined forms of one stem
-support each other.
+support each other.  A run of letters longer than the longest beginning, as in scripts
+without spaces, is read from each of its characters on.
 
 A text's score compares the two log-likelihoods, divided by its number of words.
 Only words count that are clearly likelier in toxic texts, since ordinary words do
@@ -52,7 +53,7 @@ class ToxicityModel:
 
     def evidence(self, chunk: Chunk) -> np.ndarray:
         """Mean over a text's words of the clear differences; 0 without words."""
-        found = words(chunk, lower=True, kind=LETTERS)
+        found = _expressions(chunk)
         _, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         values = self.differences(found, first)
         total = np.concatenate([[0.0], np.cumsum(np.where(values > CLEAR, values, 0.0)[which])])
@@ -63,6 +64,22 @@ class ToxicityModel:
         return _logistic(self.slope * self.evidence(chunk) + self.shift)
 
 
+def _expressions(chunk: Chunk) -> Words:
+    """Words of a chunk; long runs of letters give an overlapping piece from each character on."""
+    found = words(chunk, lower=True, kind=LETTERS)
+    sizes = found.ends - found.starts
+    long = sizes > PREFIXES[-1]
+    if not long.any():
+        return found
+    sizes = sizes[long]
+    inner = np.arange(sizes.sum()) + np.repeat(found.starts[long] - np.cumsum(sizes) + sizes, sizes)
+    inner = inner[chunk.data[inner] & 0xC0 != 0x80]  # not within a character
+    starts = np.union1d(found.starts, inner)
+    ends = found.ends[np.searchsorted(found.starts, starts, "right") - 1]
+    ends = np.minimum(starts + PREFIXES[-1], ends)
+    return Words(found.spans(starts, ends), starts, ends, np.searchsorted(starts, chunk.offsets), found.sums)
+
+
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -72,7 +89,7 @@ def _counts(texts: pa.Array, toxic: np.ndarray) -> tuple[list[np.ndarray], np.nd
     none = np.zeros(0, np.uint64)
     keys, counts, heads, known = [none], [np.zeros((0, 2))], [[none] for _ in PREFIXES], none
     for chunk in chunks(texts):
-        found = words(chunk, lower=True, kind=LETTERS)
+        found = _expressions(chunk)
         label = np.repeat(toxic[chunk.first:chunk.first + len(chunk.offsets) - 1], np.diff(found.rows))
         distinct, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         keys.append(distinct)
