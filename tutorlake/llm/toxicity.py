@@ -1,4 +1,4 @@
-"""Toxicity by class-conditional Kneser-Ney models of expressions.
+"""Toxicity by class-conditional models of expressions with absolute discounting.
 
 Two models, one of toxic and one of ordinary texts, give each word a probability.
 A word is reached through its beginnings (its first 2, 3, ... bytes): at each step a
