@@ -18,6 +18,7 @@ from tutorlake.llm.decontaminate import contamination, is_contaminated
 from tutorlake.llm.host_rules import judge_by_host
 from tutorlake.llm.language import fit_languages, identify_languages
 from tutorlake.llm.packing import pack_documents
+from tutorlake.llm.periodic import find_periodic_runs
 from tutorlake.llm.quality import fit_quality, score_quality
 from tutorlake.llm.similar import similar_documents
 from tutorlake.llm.token_counts import count_tokens
@@ -114,3 +115,14 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     found = contamination(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in every document, its longest run, and digests of all runs and of the collapsed text."""
+    found = find_periodic_runs(docs, keep=["doc_id"])
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.less")).alias("length"), "longest.period",
+                    F.expr("1000 * -longest.less div longest.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
