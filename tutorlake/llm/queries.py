@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tutorlake.llm.class_lm import score_texts
 from tutorlake.llm.decontaminate import contamination, is_contaminated
 from tutorlake.llm.host_rules import judge_by_host
 from tutorlake.llm.language import fit_languages, identify_languages
+from tutorlake.llm.mixing import mix_sources
 from tutorlake.llm.packing import pack_documents
 from tutorlake.llm.periodic import find_periodic_runs
 from tutorlake.llm.quality import fit_quality, score_quality
@@ -126,3 +127,18 @@ def document_runs(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.less")).alias("length"), "longest.period",
                     F.expr("1000 * -longest.less div longest.period").alias("exponent_milli"),
                     F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+#: Output files of the mix, and the weights of its sources in code-point order, repeating.
+MIX_SHARDS = 64
+MIX_WEIGHTS = [3, 1, 2]
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document the mix of all sources takes."""
+    docs = _table(spark, root, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = docs.select("source").distinct().withColumn(
+        "weight", F.element_at(F.array(*map(F.lit, MIX_WEIGHTS)), place % len(MIX_WEIGHTS) + 1))
+    mixed = mix_sources(docs, weights, shards=MIX_SHARDS, keep=["doc_id"])
+    return mixed.select("doc_id", "size", "source_size", "target", F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + d["words"]).alias("taken"))
