@@ -49,6 +49,14 @@ def merge_day(stored: DataFrame, day_versions: DataFrame, day_start: str) -> Dat
                        end.alias("end_time"), "dn")
 
 
+def version_on(history: DataFrame, day_start: str) -> DataFrame:
+    """The version of each member that is valid on a day (``yyyy-MM-dd``), if there is one.
+
+    Totals are cumulative, so later payments don't change it.
+    """
+    return history.where((F.col("start_time") <= day_start) & (F.col("end_time") > day_start))
+
+
 def backfill(daily_versions: DataFrame) -> DataFrame:
     """History built from every day's versions at once (equal to merging day by day)."""
     w = Window.partitionBy("uid", "dn").orderBy("start_time")

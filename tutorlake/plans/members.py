@@ -15,8 +15,8 @@ are independent, every aggregate over the product follows from the sides:
 * the first row under the order (reg_createtime, vip_id, remaining columns),
   NULLs last, takes each side's first row under that side's part of the order.
 
-All three inputs are partitioned once by (uid, dn); the small ad, website and
-level tables are broadcast after a row-count check.
+All three inputs are partitioned once by (uid, dn); the ad, website and level tables
+are joined plainly, and Spark sends small ones to the rows.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from tutorlake import DEFAULT_DAY
 from tutorlake.functions.numeric import format_business_day
-from tutorlake.operators.history import OPEN_END, append_versions, backfill, merge_day
+from tutorlake.operators.history import OPEN_END, append_versions, backfill, merge_day, version_on
 from tutorlake.operators.ordering import first_row, last_row, picked
 from tutorlake.operators.ranking import row_number_top_k
+from tutorlake.plans.warehouse import Warehouse
 from tutorlake.sources.ingest import clean_table
+from tutorlake.sources.tables import replace_slice
 
 KEY = ["uid", "dn"]
 
@@ -212,6 +214,14 @@ def daily_payment_versions(payments: DataFrame, levels: DataFrame, by_day: bool
                       F.lit(OPEN_END).alias("end_time"), "dn")
 
 
+def profile_with_history(profile: DataFrame, history: DataFrame, day: str) -> DataFrame:
+    """Profiles of a day with the payment history version valid on it; columns are null without one."""
+    version = version_on(history, f"{day[:4]}-{day[4:6]}-{day[6:]}").select(
+        *KEY, F.col("start_time").alias("history_start_time"), F.col("paymoney").alias("history_paymoney"), F.col("vip_level").alias("history_vip_level"))
+    own = [c for c in profile.columns if c not in ("dt", "dn")]
+    return profile.join(version, KEY, "left").select(*own, "history_start_time", "history_paymoney", "history_vip_level", "dt", "dn")
+
+
 # --------------------------------------------------------------------------- runnable jobs
 
 def member_enriched(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -259,6 +269,14 @@ def member_history_append(spark: SparkSession, root: str, day: str = DEFAULT_DAY
     return append_versions(stored, daily_payment_versions(payments.where(F.col("dt") == day), levels))
 
 
+def member_profile_history_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, warehouse: str | None = None) -> DataFrame:
+    """Profiles of a day with their history version, stored by day and site for dashboards; returns what was stored."""
+    rows = profile_with_history(member_profile(spark, root, day), member_history_backfill(spark, root), day)
+    path = Warehouse(spark, warehouse, root).path("dws_member_history_day")
+    replace_slice(rows, path, fixed={"dt": day})
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("dt") == day).select(*rows.columns)
+
+
 def members_by_url(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     return count_by(member_profile(spark, root, day), "appregurl")
 

@@ -1,380 +1,4 @@
 -- paper_bottom_rank for business day 20260304.
-WITH q_chapter AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.chapterid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.chapterid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.chapterid')) AS INTEGER) END AS INTEGER) AS chapterid,
-    CAST(CASE WHEN json_extract_string(j, '$.chapterlistid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.chapterlistid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.chapterlistid')) AS INTEGER) END AS INTEGER) AS chapterlistid,
-    CAST(CASE WHEN json_type(j, '$.chaptername') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"chaptername"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.chaptername') END AS VARCHAR) AS chaptername,
-    CAST(CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.showstatus') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"showstatus"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.showstatus') END AS VARCHAR) AS showstatus,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_extract_string(j, '$.courseid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.courseid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.courseid')) AS INTEGER) END AS INTEGER) AS courseid,
-    CAST(CASE WHEN json_extract_string(j, '$.chapternum') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.chapternum'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.chapternum')) AS INTEGER) END AS INTEGER) AS chapternum,
-    CAST(CASE WHEN json_extract_string(j, '$.outchapterid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.outchapterid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.outchapterid')) AS INTEGER) END AS INTEGER) AS outchapterid,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzChapter.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_chapter_list AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.chapterlistid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.chapterlistid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.chapterlistid')) AS INTEGER) END AS INTEGER) AS chapterlistid,
-    CAST(CASE WHEN json_type(j, '$.chapterlistname') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"chapterlistname"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.chapterlistname') END AS VARCHAR) AS chapterlistname,
-    CAST(CASE WHEN json_extract_string(j, '$.courseid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.courseid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.courseid')) AS INTEGER) END AS INTEGER) AS courseid,
-    CAST(CASE WHEN json_extract_string(j, '$.chapterallnum') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.chapterallnum'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.chapterallnum')) AS INTEGER) END AS INTEGER) AS chapterallnum,
-    CAST(CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzChapterList.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_point AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.pointid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.pointid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.pointid')) AS INTEGER) END AS INTEGER) AS pointid,
-    CAST(CASE WHEN json_extract_string(j, '$.courseid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.courseid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.courseid')) AS INTEGER) END AS INTEGER) AS courseid,
-    CAST(CASE WHEN json_type(j, '$.pointname') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"pointname"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.pointname') END AS VARCHAR) AS pointname,
-    CAST(CASE WHEN json_type(j, '$.pointyear') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"pointyear"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.pointyear') END AS VARCHAR) AS pointyear,
-    CAST(CASE WHEN json_type(j, '$.chapter') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"chapter"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.chapter') END AS VARCHAR) AS chapter,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_type(j, '$.modifystatus') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"modifystatus"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.modifystatus') END AS VARCHAR) AS modifystatus,
-    CAST(CASE WHEN json_extract_string(j, '$.excisenum') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.excisenum'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.excisenum')) AS INTEGER) END AS INTEGER) AS excisenum,
-    CAST(CASE WHEN json_extract_string(j, '$.pointlistid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.pointlistid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.pointlistid')) AS INTEGER) END AS INTEGER) AS pointlistid,
-    CAST(CASE WHEN json_extract_string(j, '$.chapterid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.chapterid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.chapterid')) AS INTEGER) END AS INTEGER) AS chapterid,
-    CAST(CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.pointdescribe') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"pointdescribe"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.pointdescribe') END AS VARCHAR) AS pointdescribe,
-    CAST(CASE WHEN json_type(j, '$.pointlevel') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"pointlevel"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.pointlevel') END AS VARCHAR) AS pointlevel,
-    CAST(CASE WHEN json_type(j, '$.typelist') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"typelist"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.typelist') END AS VARCHAR) AS typelist,
-    CAST(TRY_CAST(json_extract_string(j, '$.score') AS DECIMAL(4,1)) AS DECIMAL(4,1)) AS score,
-    CAST(CASE WHEN json_type(j, '$.thought') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"thought"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.thought') END AS VARCHAR) AS thought,
-    CAST(CASE WHEN json_type(j, '$.remid') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"remid"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.remid') END AS VARCHAR) AS remid,
-    CAST(CASE WHEN json_type(j, '$.pointnamelist') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"pointnamelist"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.pointnamelist') END AS VARCHAR) AS pointnamelist,
-    CAST(CASE WHEN json_type(j, '$.typelistids') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"typelistids"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.typelistids') END AS VARCHAR) AS typelistids,
-    CAST(CASE WHEN json_type(j, '$.pointlist') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"pointlist"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.pointlist') END AS VARCHAR) AS pointlist,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzPoint.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_point_question AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.pointid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.pointid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.pointid')) AS INTEGER) END AS INTEGER) AS pointid,
-    CAST(CASE WHEN json_extract_string(j, '$.questionid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.questionid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.questionid')) AS INTEGER) END AS INTEGER) AS questionid,
-    CAST(CASE WHEN coalesce(json_extract_string(j, '$.questtype'), json_extract_string(j, '$.questype')) IS NULL THEN 0 WHEN regexp_full_match(coalesce(json_extract_string(j, '$.questtype'), json_extract_string(j, '$.questype')), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(coalesce(json_extract_string(j, '$.questtype'), json_extract_string(j, '$.questype'))) AS INTEGER) END AS INTEGER) AS questype,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzPointQuestion.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_site_course AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.sitecourseid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.sitecourseid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.sitecourseid')) AS INTEGER) END AS INTEGER) AS sitecourseid,
-    CAST(CASE WHEN json_extract_string(j, '$.siteid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.siteid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.siteid')) AS INTEGER) END AS INTEGER) AS siteid,
-    CAST(CASE WHEN json_extract_string(j, '$.courseid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.courseid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.courseid')) AS INTEGER) END AS INTEGER) AS courseid,
-    CAST(CASE WHEN json_type(j, '$.sitecoursename') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sitecoursename"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sitecoursename') END AS VARCHAR) AS sitecoursename,
-    CAST(CASE WHEN json_type(j, '$.coursechapter') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"coursechapter"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.coursechapter') END AS VARCHAR) AS coursechapter,
-    CAST(CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.helppaperstatus') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"helppaperstatus"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.helppaperstatus') END AS VARCHAR) AS helppaperstatus,
-    CAST(CASE WHEN json_type(j, '$.servertype') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"servertype"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.servertype') END AS VARCHAR) AS servertype,
-    CAST(CASE WHEN json_extract_string(j, '$.boardid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.boardid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.boardid')) AS INTEGER) END AS INTEGER) AS boardid,
-    CAST(CASE WHEN json_type(j, '$.showstatus') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"showstatus"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.showstatus') END AS VARCHAR) AS showstatus,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzSiteCourse.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_course AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.courseid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.courseid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.courseid')) AS INTEGER) END AS INTEGER) AS courseid,
-    CAST(CASE WHEN json_extract_string(j, '$.majorid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.majorid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.majorid')) AS INTEGER) END AS INTEGER) AS majorid,
-    CAST(CASE WHEN json_type(j, '$.coursename') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"coursename"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.coursename') END AS VARCHAR) AS coursename,
-    CAST(CASE WHEN json_type(j, '$.coursechapter') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"coursechapter"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.coursechapter') END AS VARCHAR) AS coursechapter,
-    CAST(coalesce(CASE WHEN json_type(j, '$.sequnece') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequnece"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequnece') END, CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END) AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.isadvc') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"isadvc"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.isadvc') END AS VARCHAR) AS isadvc,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_extract_string(j, '$.chapterlistid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.chapterlistid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.chapterlistid')) AS INTEGER) END AS INTEGER) AS chapterlistid,
-    CAST(CASE WHEN json_extract_string(j, '$.pointlistid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.pointlistid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.pointlistid')) AS INTEGER) END AS INTEGER) AS pointlistid,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzCourse.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_course_subject AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.courseeduid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.courseeduid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.courseeduid')) AS INTEGER) END AS INTEGER) AS courseeduid,
-    CAST(CASE WHEN json_extract_string(j, '$.edusubjectid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.edusubjectid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.edusubjectid')) AS INTEGER) END AS INTEGER) AS edusubjectid,
-    CAST(CASE WHEN json_extract_string(j, '$.courseid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.courseid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.courseid')) AS INTEGER) END AS INTEGER) AS courseid,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_extract_string(j, '$.majorid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.majorid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.majorid')) AS INTEGER) END AS INTEGER) AS majorid,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzCourseEduSubject.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_major AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.majorid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.majorid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.majorid')) AS INTEGER) END AS INTEGER) AS majorid,
-    CAST(CASE WHEN json_extract_string(j, '$.businessid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.businessid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.businessid')) AS INTEGER) END AS INTEGER) AS businessid,
-    CAST(CASE WHEN json_extract_string(j, '$.siteid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.siteid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.siteid')) AS INTEGER) END AS INTEGER) AS siteid,
-    CAST(CASE WHEN json_type(j, '$.majorname') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"majorname"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.majorname') END AS VARCHAR) AS majorname,
-    CAST(CASE WHEN json_type(j, '$.shortname') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"shortname"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.shortname') END AS VARCHAR) AS shortname,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.columm_sitetype') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"columm_sitetype"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.columm_sitetype') END AS VARCHAR) AS columm_sitetype,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzMajor.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_quiz_website AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.siteid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.siteid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.siteid')) AS INTEGER) END AS INTEGER) AS siteid,
-    CAST(CASE WHEN json_type(j, '$.sitename') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sitename"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sitename') END AS VARCHAR) AS sitename,
-    CAST(CASE WHEN json_type(j, '$.domain') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"domain"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.domain') END AS VARCHAR) AS domain,
-    CAST(CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.multicastserver') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"multicastserver"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.multicastserver') END AS VARCHAR) AS multicastserver,
-    CAST(CASE WHEN json_type(j, '$.templateserver') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"templateserver"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.templateserver') END AS VARCHAR) AS templateserver,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.multicastgateway') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"multicastgateway"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.multicastgateway') END AS VARCHAR) AS multicastgateway,
-    CAST(CASE WHEN json_type(j, '$.multicastport') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"multicastport"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.multicastport') END AS VARCHAR) AS multicastport,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzWebsite.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_business AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.businessid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.businessid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.businessid')) AS INTEGER) END AS INTEGER) AS businessid,
-    CAST(CASE WHEN json_type(j, '$.businessname') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"businessname"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.businessname') END AS VARCHAR) AS businessname,
-    CAST(CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_extract_string(j, '$.siteid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.siteid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.siteid')) AS INTEGER) END AS INTEGER) AS siteid,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzBusiness.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_paper_view AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.paperviewid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.paperviewid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.paperviewid')) AS INTEGER) END AS INTEGER) AS paperviewid,
-    CAST(CASE WHEN json_extract_string(j, '$.paperid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.paperid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.paperid')) AS INTEGER) END AS INTEGER) AS paperid,
-    CAST(CASE WHEN json_type(j, '$.paperviewname') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"paperviewname"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.paperviewname') END AS VARCHAR) AS paperviewname,
-    CAST(CASE WHEN json_type(j, '$.paperparam') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"paperparam"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.paperparam') END AS VARCHAR) AS paperparam,
-    CAST(CASE WHEN json_type(j, '$.openstatus') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"openstatus"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.openstatus') END AS VARCHAR) AS openstatus,
-    CAST(CASE WHEN json_type(j, '$.explainurl') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"explainurl"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.explainurl') END AS VARCHAR) AS explainurl,
-    CAST(CASE WHEN json_type(j, '$.iscontest') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"iscontest"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.iscontest') END AS VARCHAR) AS iscontest,
-    CAST(CASE WHEN json_type(j, '$.contesttime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"contesttime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.contesttime') END AS VARCHAR) AS contesttime,
-    CAST(CASE WHEN json_type(j, '$.conteststarttime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"conteststarttime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.conteststarttime') END AS VARCHAR) AS conteststarttime,
-    CAST(CASE WHEN json_type(j, '$.contestendtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"contestendtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.contestendtime') END AS VARCHAR) AS contestendtime,
-    CAST(CASE WHEN json_type(j, '$.contesttimelimit') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"contesttimelimit"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.contesttimelimit') END AS VARCHAR) AS contesttimelimit,
-    CAST(CASE WHEN json_extract_string(j, '$.dayiid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.dayiid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.dayiid')) AS INTEGER) END AS INTEGER) AS dayiid,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_extract_string(j, '$.paperviewcatid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.paperviewcatid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.paperviewcatid')) AS INTEGER) END AS INTEGER) AS paperviewcatid,
-    CAST(CASE WHEN json_type(j, '$.modifystatus') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"modifystatus"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.modifystatus') END AS VARCHAR) AS modifystatus,
-    CAST(CASE WHEN json_type(j, '$.description') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"description"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.description') END AS VARCHAR) AS description,
-    CAST(CASE WHEN json_type(j, '$.papertype') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"papertype"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.papertype') END AS VARCHAR) AS papertype,
-    CAST(CASE WHEN json_type(j, '$.downurl') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"downurl"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.downurl') END AS VARCHAR) AS downurl,
-    CAST(CASE WHEN json_type(j, '$.paperuse') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"paperuse"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.paperuse') END AS VARCHAR) AS paperuse,
-    CAST(CASE WHEN json_type(j, '$.paperdifficult') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"paperdifficult"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.paperdifficult') END AS VARCHAR) AS paperdifficult,
-    CAST(CASE WHEN json_type(j, '$.testreport') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"testreport"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.testreport') END AS VARCHAR) AS testreport,
-    CAST(CASE WHEN json_type(j, '$.paperuseshow') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"paperuseshow"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.paperuseshow') END AS VARCHAR) AS paperuseshow,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzPaperView.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_center_paper AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.paperviewid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.paperviewid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.paperviewid')) AS INTEGER) END AS INTEGER) AS paperviewid,
-    CAST(CASE WHEN json_extract_string(j, '$.centerid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.centerid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.centerid')) AS INTEGER) END AS INTEGER) AS centerid,
-    CAST(CASE WHEN json_type(j, '$.openstatus') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"openstatus"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.openstatus') END AS VARCHAR) AS openstatus,
-    CAST(CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzCenterPaper.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_center AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.centerid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.centerid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.centerid')) AS INTEGER) END AS INTEGER) AS centerid,
-    CAST(CASE WHEN json_type(j, '$.centername') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"centername"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.centername') END AS VARCHAR) AS centername,
-    CAST(CASE WHEN json_type(j, '$.centeryear') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"centeryear"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.centeryear') END AS VARCHAR) AS centeryear,
-    CAST(CASE WHEN json_type(j, '$.centertype') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"centertype"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.centertype') END AS VARCHAR) AS centertype,
-    CAST(CASE WHEN json_type(j, '$.openstatus') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"openstatus"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.openstatus') END AS VARCHAR) AS openstatus,
-    CAST(CASE WHEN json_type(j, '$.centerparam') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"centerparam"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.centerparam') END AS VARCHAR) AS centerparam,
-    CAST(CASE WHEN json_type(j, '$.description') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"description"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.description') END AS VARCHAR) AS description,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.provideuser') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"provideuser"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.provideuser') END AS VARCHAR) AS provideuser,
-    CAST(CASE WHEN json_type(j, '$.centerviewtype') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"centerviewtype"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.centerviewtype') END AS VARCHAR) AS centerviewtype,
-    CAST(CASE WHEN json_type(j, '$.stage') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"stage"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.stage') END AS VARCHAR) AS stage,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzCenter.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_paper AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.paperid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.paperid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.paperid')) AS INTEGER) END AS INTEGER) AS paperid,
-    CAST(CASE WHEN json_extract_string(j, '$.papercatid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.papercatid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.papercatid')) AS INTEGER) END AS INTEGER) AS papercatid,
-    CAST(CASE WHEN json_extract_string(j, '$.courseid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.courseid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.courseid')) AS INTEGER) END AS INTEGER) AS courseid,
-    CAST(CASE WHEN json_type(j, '$.paperyear') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"paperyear"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.paperyear') END AS VARCHAR) AS paperyear,
-    CAST(CASE WHEN json_type(j, '$.chapter') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"chapter"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.chapter') END AS VARCHAR) AS chapter,
-    CAST(CASE WHEN json_type(j, '$.suitnum') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"suitnum"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.suitnum') END AS VARCHAR) AS suitnum,
-    CAST(CASE WHEN json_type(j, '$.papername') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"papername"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.papername') END AS VARCHAR) AS papername,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(TRY_CAST(json_extract_string(j, '$.totalscore') AS DECIMAL(4,1)) AS DECIMAL(4,1)) AS totalscore,
-    CAST(CASE WHEN json_extract_string(j, '$.chapterid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.chapterid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.chapterid')) AS INTEGER) END AS INTEGER) AS chapterid,
-    CAST(CASE WHEN json_extract_string(j, '$.chapterlistid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.chapterlistid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.chapterlistid')) AS INTEGER) END AS INTEGER) AS chapterlistid,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzPaper.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_question AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.questionid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.questionid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.questionid')) AS INTEGER) END AS INTEGER) AS questionid,
-    CAST(CASE WHEN json_extract_string(j, '$.parentid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.parentid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.parentid')) AS INTEGER) END AS INTEGER) AS parentid,
-    CAST(CASE WHEN json_extract_string(j, '$.questypeid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.questypeid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.questypeid')) AS INTEGER) END AS INTEGER) AS questypeid,
-    CAST(CASE WHEN json_extract_string(j, '$.quesviewtype') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.quesviewtype'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.quesviewtype')) AS INTEGER) END AS INTEGER) AS quesviewtype,
-    CAST(CASE WHEN json_type(j, '$.content') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"content"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.content') END AS VARCHAR) AS content,
-    CAST(CASE WHEN json_type(j, '$.answer') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"answer"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.answer') END AS VARCHAR) AS answer,
-    CAST(CASE WHEN json_type(j, '$.analysis') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"analysis"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.analysis') END AS VARCHAR) AS analysis,
-    CAST(CASE WHEN json_type(j, '$.limitminute') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"limitminute"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.limitminute') END AS VARCHAR) AS limitminute,
-    CAST(CASE WHEN json_extract_string(j, '$.score') IS NULL THEN CAST(0 AS DECIMAL(4,1)) ELSE TRY_CAST(json_extract_string(j, '$.score') AS DECIMAL(4,1)) END AS DECIMAL(4,1)) AS score,
-    CAST(CASE WHEN json_extract_string(j, '$.splitscore') IS NULL THEN CAST(0 AS DECIMAL(4,1)) ELSE TRY_CAST(json_extract_string(j, '$.splitscore') AS DECIMAL(4,1)) END AS DECIMAL(4,1)) AS splitscore,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_extract_string(j, '$.optnum') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.optnum'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.optnum')) AS INTEGER) END AS INTEGER) AS optnum,
-    CAST(CASE WHEN json_type(j, '$.lecture') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"lecture"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.lecture') END AS VARCHAR) AS lecture,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.modifystatus') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"modifystatus"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.modifystatus') END AS VARCHAR) AS modifystatus,
-    CAST(CASE WHEN json_type(j, '$.attanswer') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"attanswer"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.attanswer') END AS VARCHAR) AS attanswer,
-    CAST(CASE WHEN json_type(j, '$.questag') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"questag"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.questag') END AS VARCHAR) AS questag,
-    CAST(CASE WHEN json_type(j, '$.vanalysisaddr') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"vanalysisaddr"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.vanalysisaddr') END AS VARCHAR) AS vanalysisaddr,
-    CAST(CASE WHEN json_type(j, '$.difficulty') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"difficulty"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.difficulty') END AS VARCHAR) AS difficulty,
-    CAST(CASE WHEN json_type(j, '$.quesskill') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"quesskill"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.quesskill') END AS VARCHAR) AS quesskill,
-    CAST(CASE WHEN json_type(j, '$.vdeoaddr') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"vdeoaddr"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.vdeoaddr') END AS VARCHAR) AS vdeoaddr,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzQuestion.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_question_type AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.quesviewtype') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.quesviewtype'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.quesviewtype')) AS INTEGER) END AS INTEGER) AS quesviewtype,
-    CAST(CASE WHEN json_type(j, '$.viewtypename') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"viewtypename"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.viewtypename') END AS VARCHAR) AS viewtypename,
-    CAST(CASE WHEN json_extract_string(j, '$.questypeid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.questypeid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.questypeid')) AS INTEGER) END AS INTEGER) AS questypeid,
-    CAST(CASE WHEN json_type(j, '$.description') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"description"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.description') END AS VARCHAR) AS description,
-    CAST(CASE WHEN json_type(j, '$.status') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"status"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.status') END AS VARCHAR) AS status,
-    CAST(CASE WHEN json_type(j, '$.creator') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"creator"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.creator') END AS VARCHAR) AS creator,
-    CAST(CASE WHEN json_type(j, '$.createtime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"createtime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.createtime') END AS VARCHAR) AS createtime,
-    CAST(CASE WHEN json_type(j, '$.papertypename') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"papertypename"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.papertypename') END AS VARCHAR) AS papertypename,
-    CAST(CASE WHEN json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"sequence"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.sequence') END AS VARCHAR) AS sequence,
-    CAST(CASE WHEN json_type(j, '$.remark') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"remark"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.remark') END AS VARCHAR) AS remark,
-    CAST(CASE WHEN json_type(j, '$.splitscoretype') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"splitscoretype"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.splitscoretype') END AS VARCHAR) AS splitscoretype,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM dimension_log WHERE log = 'QzQuestionType.log') WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-q_answer AS (
-SELECT * FROM (SELECT
-    CAST(CASE WHEN json_extract_string(j, '$.userid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.userid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.userid')) AS BIGINT) END AS BIGINT) AS userid,
-    CAST(CASE WHEN json_extract_string(j, '$.paperviewid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.paperviewid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.paperviewid')) AS INTEGER) END AS INTEGER) AS paperviewid,
-    CAST(CASE WHEN json_extract_string(j, '$.chapterid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.chapterid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.chapterid')) AS INTEGER) END AS INTEGER) AS chapterid,
-    CAST(CASE WHEN json_extract_string(j, '$.sitecourseid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.sitecourseid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.sitecourseid')) AS INTEGER) END AS INTEGER) AS sitecourseid,
-    CAST(CASE WHEN json_extract_string(j, '$.questionid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.questionid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.questionid')) AS INTEGER) END AS INTEGER) AS questionid,
-    CAST(CASE WHEN json_extract_string(j, '$.majorid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.majorid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.majorid')) AS INTEGER) END AS INTEGER) AS majorid,
-    CAST(CASE WHEN json_type(j, '$.useranswer') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"useranswer"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.useranswer') END AS VARCHAR) AS useranswer,
-    CAST(CASE WHEN json_type(j, '$.istrue') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"istrue"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.istrue') END AS VARCHAR) AS istrue,
-    CAST(CASE WHEN json_type(j, '$.lasttime') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"lasttime"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.lasttime') END AS VARCHAR) AS lasttime,
-    CAST(CASE WHEN json_type(j, '$.opertype') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"opertype"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.opertype') END AS VARCHAR) AS opertype,
-    CAST(CASE WHEN json_extract_string(j, '$.paperid') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.paperid'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.paperid')) AS INTEGER) END AS INTEGER) AS paperid,
-    CAST(CASE WHEN json_extract_string(j, '$.spendtime') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.spendtime'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.spendtime')) AS INTEGER) END AS INTEGER) AS spendtime,
-    CAST(TRY_CAST(json_extract_string(j, '$.score') AS DECIMAL(4,1)) AS DECIMAL(4,1)) AS score,
-    CAST(CASE WHEN json_extract_string(j, '$.question_answer') IS NULL THEN 0 WHEN regexp_full_match(json_extract_string(j, '$.question_answer'), '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(json_extract_string(j, '$.question_answer')) AS INTEGER) END AS INTEGER) AS question_answer,
-    CAST(CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dt"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dt') END AS VARCHAR) AS dt,
-    CAST(CASE WHEN json_type(j, '$.dn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN regexp_extract(line, '[{,]\s*"dn"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1) ELSE json_extract_string(j, '$.dn') END AS VARCHAR) AS dn
-  FROM (SELECT line, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
-        FROM (SELECT line_id, line FROM answer_log) WHERE json_valid(line) AND regexp_matches(line, '^\s*\{'))) WHERE dt = '20260304'
-),
-dim_chapter AS (
-SELECT c.chapterid, c.chapterlistid, c.chaptername, c.sequence, c.showstatus, c.showstatus AS status,
-  c.creator AS chapter_creator, c.createtime AS chapter_createtime, c.courseid AS chapter_courseid, c.chapternum,
-  cl.chapterallnum, c.outchapterid, cl.chapterlistname, p.pointid, pq.questionid, pq.questype, p.pointname,
-  p.pointyear, p.chapter, p.excisenum, p.pointlistid, p.pointdescribe, p.pointlevel, p.typelist,
-  p.score AS point_score, p.thought, p.remid, p.pointnamelist, p.typelistids, p.pointlist, c.dt, c.dn
-FROM q_chapter c JOIN q_chapter_list cl ON c.chapterlistid = cl.chapterlistid AND c.dn = cl.dn
-JOIN q_point p ON c.chapterid = p.chapterid AND c.dn = p.dn
-JOIN q_point_question pq ON p.pointid = pq.pointid AND p.dn = pq.dn
-),
-dim_course AS (
-SELECT s.sitecourseid, s.siteid, s.courseid, s.sitecoursename, s.coursechapter, s.sequence, s.status,
-  s.creator AS sitecourse_creator, s.createtime AS sitecourse_createtime, s.helppaperstatus, s.servertype,
-  s.boardid, s.showstatus, c.majorid, c.coursename, c.isadvc, c.chapterlistid, c.pointlistid, e.courseeduid,
-  e.edusubjectid, s.dt, s.dn
-FROM q_site_course s JOIN q_course c ON s.courseid = c.courseid AND s.dn = c.dn
-JOIN q_course_subject e ON s.courseid = e.courseid AND s.dn = e.dn
-),
-dim_major AS (
-SELECT m.majorid, m.businessid, m.siteid, m.majorname, m.shortname, m.status, m.sequence,
-  m.creator AS major_creator, m.createtime AS major_createtime, b.businessname, w.sitename, w.domain,
-  w.multicastserver, w.templateserver, w.multicastgateway, w.multicastport, m.dt, m.dn
-FROM q_major m JOIN q_quiz_website w ON m.siteid = w.siteid AND m.dn = w.dn
-JOIN q_business b ON m.businessid = b.businessid AND m.dn = b.dn
-),
-dim_paper AS (
-SELECT v.paperviewid, v.paperid, v.paperviewname, v.paperparam, v.openstatus, v.explainurl, v.iscontest,
-  v.contesttime, v.conteststarttime, v.contestendtime, v.contesttimelimit, v.dayiid, v.status,
-  v.creator AS paper_view_creator, v.createtime AS paper_view_createtime, v.paperviewcatid, v.modifystatus,
-  v.description, v.paperuse, v.paperdifficult, v.testreport, v.paperuseshow, cp.centerid, cp.sequence,
-  ce.centername, ce.centeryear, ce.centertype, ce.provideuser, ce.centerviewtype, ce.stage, p.papercatid,
-  p.courseid, p.paperyear, p.suitnum, p.papername, p.totalscore, p.chapterid, p.chapterlistid, v.dt, v.dn
-FROM q_paper_view v LEFT JOIN q_center_paper cp ON v.paperviewid = cp.paperviewid AND v.dn = cp.dn
-LEFT JOIN q_center ce ON cp.centerid = ce.centerid AND v.dn = ce.dn
-JOIN q_paper p ON v.paperid = p.paperid AND v.dn = p.dn
-),
-dim_question AS (
-SELECT q.questionid, q.parentid, q.questypeid, q.quesviewtype, q.content, q.answer, q.analysis,
-  q.limitminute, q.score, q.splitscore, q.status, q.optnum, q.lecture, q.creator, q.createtime, q.modifystatus,
-  q.attanswer, q.questag, q.vanalysisaddr, q.difficulty, q.quesskill, q.vdeoaddr, t.viewtypename,
-  t.papertypename, t.remark, t.splitscoretype, t.description, q.dt, q.dn
-FROM q_question q JOIN q_question_type t ON q.questypeid = t.questypeid AND q.dn = t.dn
-),
-detail AS (
-SELECT a.userid AS userid, co.courseid AS courseid, a.questionid AS questionid, a.useranswer AS useranswer, a.istrue AS istrue, a.lasttime AS lasttime, a.opertype AS opertype, pa.paperid AS paperid, a.spendtime AS spendtime, a.chapterid AS chapterid, ch.chaptername AS chaptername, ch.chapternum AS chapternum, ch.chapterallnum AS chapterallnum, ch.outchapterid AS outchapterid, ch.chapterlistname AS chapterlistname, ch.pointid AS pointid, ch.questype AS questype, ch.pointyear AS pointyear, ch.chapter AS chapter, ch.pointname AS pointname, ch.excisenum AS excisenum, ch.pointdescribe AS pointdescribe, ch.pointlevel AS pointlevel, ch.typelist AS typelist, ch.point_score AS point_score, ch.thought AS thought, ch.remid AS remid, ch.pointnamelist AS pointnamelist, ch.typelistids AS typelistids, ch.pointlist AS pointlist, a.sitecourseid AS sitecourseid, co.siteid AS siteid, co.sitecoursename AS sitecoursename, co.coursechapter AS coursechapter, co.sequence AS course_sequence, co.status AS course_status, co.sitecourse_creator AS course_creator, co.sitecourse_createtime AS course_createtime, co.servertype AS servertype, co.helppaperstatus AS helppaperstatus, co.boardid AS boardid, co.showstatus AS showstatus, a.majorid AS majorid, co.coursename AS coursename, co.isadvc AS isadvc, ch.chapterlistid AS chapterlistid, ch.pointlistid AS pointlistid, co.courseeduid AS courseeduid, co.edusubjectid AS edusubjectid, ma.businessid AS businessid, ma.majorname AS majorname, ma.shortname AS shortname, ma.status AS major_status, ma.sequence AS major_sequence, ma.major_creator AS major_creator, ma.major_createtime AS major_createtime, ma.businessname AS businessname, ma.sitename AS sitename, ma.domain AS domain, ma.multicastserver AS multicastserver, ma.templateserver AS templateserver, ma.multicastgateway AS multicastgateway, ma.multicastport AS multicastport, a.paperviewid AS paperviewid, pa.paperviewname AS paperviewname, pa.paperparam AS paperparam, pa.openstatus AS openstatus, pa.explainurl AS explainurl, pa.iscontest AS iscontest, pa.contesttime AS contesttime, pa.conteststarttime AS conteststarttime, pa.contestendtime AS contestendtime, pa.contesttimelimit AS contesttimelimit, pa.dayiid AS dayiid, pa.status AS paper_status, pa.paper_view_creator AS paper_view_creator, pa.paper_view_createtime AS paper_view_createtime, pa.paperviewcatid AS paperviewcatid, pa.modifystatus AS modifystatus, pa.description AS description, pa.paperuse AS paperuse, pa.testreport AS testreport, pa.centerid AS centerid, pa.sequence AS paper_sequence, pa.centername AS centername, pa.centeryear AS centeryear, pa.centertype AS centertype, pa.provideuser AS provideuser, pa.centerviewtype AS centerviewtype, pa.stage AS paper_stage, pa.papercatid AS papercatid, pa.paperyear AS paperyear, pa.suitnum AS suitnum, pa.papername AS papername, pa.totalscore AS totalscore, qu.parentid AS question_parentid, qu.questypeid AS questypeid, qu.quesviewtype AS quesviewtype, qu.content AS question_content, qu.answer AS question_answer, qu.analysis AS question_analysis, qu.limitminute AS question_limitminute, a.score AS score, qu.splitscore AS splitscore, qu.lecture AS lecture, qu.creator AS question_creator, qu.createtime AS question_createtime, qu.modifystatus AS question_modifystatus, qu.attanswer AS question_attanswer, qu.questag AS question_questag, qu.vanalysisaddr AS question_vanalysisaddr, qu.difficulty AS question_difficulty, qu.quesskill AS quesskill, qu.vdeoaddr AS vdeoaddr, qu.description AS question_description, qu.splitscoretype AS question_splitscoretype, a.question_answer AS user_question_answer, a.dt AS dt, a.dn AS dn
-FROM q_answer a JOIN dim_course co ON a.sitecourseid = co.sitecourseid AND a.dn = co.dn
-JOIN dim_chapter ch ON a.chapterid = ch.chapterid AND a.dn = ch.dn
-JOIN dim_major ma ON a.majorid = ma.majorid AND a.dn = ma.dn
-JOIN dim_paper pa ON a.paperviewid = pa.paperviewid AND a.dn = pa.dn
-JOIN dim_question qu ON a.questionid = qu.questionid AND a.dn = qu.dn
-)
+WITH detail AS ({answer_detail})
 SELECT userid, paperviewid, paperviewname, chaptername, pointname, sitecoursename, coursename, majorname, shortname, papername, score, dt, dn, CAST(rk AS INTEGER) AS rk FROM (
   SELECT *, rank() OVER (PARTITION BY paperviewid ORDER BY score ASC NULLS FIRST) AS rk FROM detail) WHERE rk <= 3

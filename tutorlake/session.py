@@ -42,12 +42,8 @@ def build_session(master: str | None = None, app_name: str = "tutorlake",
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint directory.
-
-    Uses ``spark.checkpoint.dir`` when the session names one, else the
-    session's warehouse directory; both are shared storage on a cluster.
-    """
+    """A folder under ``spark.checkpoint.dir``, which the driver and all executors share."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tutorlake_state"
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return "/".join([base.rstrip("/"), *parts])

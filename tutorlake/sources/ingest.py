@@ -56,10 +56,9 @@ def _parsed_objects(lines: DataFrame) -> DataFrame:
             .where((F.col(_SPLIT) >= 0) & is_json_object(line, F.col(_PARSED))))
 
 
-def clean_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
-    """Cleaned rows of a log: one per line that is a JSON object, in spec column order."""
-    objects = _parsed_objects(lines)
-    out = objects.selectExpr(*[field_sql(f) for f in spec.fields])
+def _cleaned(parsed: DataFrame, spec: LogSpec, *more: str) -> DataFrame:
+    """The columns of ``spec`` (and ``more``) of parsed lines."""
+    out = parsed.selectExpr(*[field_sql(f) for f in spec.fields], *more)
     if spec.mask:
         out = out.withColumns({
             "fullname": mask_fullname(F.col("fullname")),
@@ -68,7 +67,22 @@ def clean_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
         })
     if spec.decode_source:
         out = out.withColumn("regsourcename", decode_reg_source(F.col("regsource")))
-    return out.select(*spec.columns)
+    return out.select(*spec.columns, *more)
+
+
+def clean_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
+    """Cleaned rows of a log: one per line that is a JSON object, in spec column order."""
+    return _cleaned(_parsed_objects(lines), spec)
+
+
+def checked_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
+    """Every line, parsed once: ``kept`` tells rows of the table from rejects.
+
+    A line that is a JSON object has its cleaned columns, any other its text in ``rejected``.
+    """
+    line, parsed = F.col("line"), F.col(_PARSED)
+    checked = lines.select(line, parse_line(line).alias(_PARSED)).withColumn("kept", F.coalesce(is_json_object(line, parsed), F.lit(False)))
+    return _cleaned(checked.withColumn("rejected", F.when(~F.col("kept"), line)), spec, "kept", "rejected")
 
 
 def reject_lines(lines: DataFrame, source: Column | str) -> DataFrame:

@@ -53,6 +53,16 @@ class LogSpec:
             cols.insert(cols.index("regsource") + 1, "regsourcename")
         return cols
 
+    @property
+    def schema(self) -> str:
+        kinds = {f.name: KIND_TYPES[f.kind] for f in self.fields}
+        return ", ".join(f"`{c}` {kinds.get(c, 'string')}" for c in self.columns)
+
+    @property
+    def source(self) -> str:
+        """Name of the raw log: its file in the shared dimension table, or its own line table."""
+        return self.log_file or self.source_table
+
 
 def _fields(spec: str, default_int: str = "int") -> tuple[Field, ...]:
     """Parse ``"name:kind name<-key1|key2 ..."``; kind defaults to text."""
