@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import same_rows
+from tutorlake.operators.ranking import top_k_rows
 from tutorlake.plans import quizzes as Q
 
 DETAIL_SCHEMA = ("userid bigint, paperviewid int, paperviewname string, questionid int, chaptername string, "
@@ -59,17 +60,21 @@ def test_question_error_rate(detail):
     assert got == {100: Decimal("0.33"), 101: Decimal("0.50"), 102: Decimal("1.00"), 103: Decimal("0.00")}
 
 
+def _ranked(detail, method, best):
+    return top_k_rows(detail, ["paperviewid"], "score", 3, method=method, ascending=not best, nulls_first=not best).select(*Q.RANK_COLUMNS)
+
+
 def _ranks(df):
     return sorted((r.paperviewid, r.userid, str(r.score), r.rk) for r in df.collect())
 
 
 def test_rank_reports(detail):
-    top = _ranks(Q.paper_rank_report(detail, "rank", best=True))
+    top = _ranks(_ranked(detail, "rank", best=True))
     assert [(u, rk) for p, u, s, rk in top if p == 10] == [(1, 1), (2, 1), (3, 3)]
     assert [(s, rk) for p, u, s, rk in top if p == 11] == [("90.0", 1), ("None", 2)]
-    dense = _ranks(Q.paper_rank_report(detail, "dense_rank", best=True))
+    dense = _ranks(_ranked(detail, "dense_rank", best=True))
     assert [(u, rk) for p, u, s, rk in dense if p == 10] == [(1, 1), (2, 1), (3, 2), (4, 3)]
-    low = _ranks(Q.paper_rank_report(detail, "rank", best=False))
+    low = _ranks(_ranked(detail, "rank", best=False))
     assert [(u, rk) for p, u, s, rk in low if p == 10] == [(4, 3), (5, 2), (6, 1)]
     assert [(s, rk) for p, u, s, rk in low if p == 11] == [("90.0", 2), ("None", 1)]
 
@@ -88,11 +93,11 @@ def test_ranking_matches_window_functions(spark, method, best):
     fn = F.rank() if method == "rank" else F.dense_rank()
     brute = (detail.withColumn("rk", fn.over(Window.partitionBy("paperviewid").orderBy(order)))
              .where("rk <= 3").select(*Q.RANK_COLUMNS))
-    assert same_rows(Q.paper_rank_report(detail, method, best), brute)
+    assert same_rows(_ranked(detail, method, best), brute)
 
 
 def test_rank_is_computed_on_distinct_scores(detail, capsys):
     # The window runs over (paper view, score) aggregates, and rows are joined back on both keys.
-    Q.paper_rank_report(detail, "dense_rank", best=True).explain()
+    _ranked(detail, "dense_rank", best=True).explain()
     plan = capsys.readouterr().out
     assert "Window" in plan and "HashAggregate" in plan and "paperviewid" in plan

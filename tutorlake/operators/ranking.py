@@ -25,14 +25,15 @@ def _order(col: str, ascending: bool, nulls_first: bool):
 
 
 def value_ranks(df: DataFrame, group_cols: list[str], value_col: str, k: int, method: str = "rank",
-                ascending: bool = False, nulls_first: bool = False, rank_col: str = "rk") -> DataFrame:
+                ascending: bool = False, nulls_first: bool = False, rank_col: str = "rk", copies: str | None = None) -> DataFrame:
     """(group, value, rank) for each distinct value whose rank is at most ``k``.
 
     ``method='rank'``: 1 + rows of the group ordered strictly before the value
     (ties share a rank, the next rank skips).  ``method='dense_rank'``: number of
-    distinct values (NULL counts as one) at or before the value.
+    distinct values (NULL counts as one) at or before the value.  A row counts as
+    often as its column ``copies`` says, if one is named.
     """
-    levels = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias(_N))
+    levels = df.groupBy(*group_cols, value_col).agg((F.sum(copies) if copies else F.count(F.lit(1))).alias(_N))
     w = Window.partitionBy(*group_cols).orderBy(_order(value_col, ascending, nulls_first))
     if method == "dense_rank":
         rank = F.row_number().over(w)
@@ -46,13 +47,15 @@ def value_ranks(df: DataFrame, group_cols: list[str], value_col: str, k: int, me
 
 
 def top_k_rows(df: DataFrame, group_cols: list[str], value_col: str, k: int, method: str = "rank",
-               ascending: bool = False, nulls_first: bool = False, rank_col: str = "rk") -> DataFrame:
+               ascending: bool = False, nulls_first: bool = False, rank_col: str = "rk",
+               among: DataFrame | None = None, copies: str | None = None) -> DataFrame:
     """Rows of ``df`` whose value ranks at most ``k`` in its group, with the rank.
 
+    ``among`` has the rows that are ranked, ``df`` if None; ``copies`` as in ``value_ranks``.
     The kept values (at most ``k`` per group) are joined back to the rows on (group,
     value): where they are few, Spark sends them to the rows instead of shuffling those.
     """
-    ranks = value_ranks(df, group_cols, value_col, k, method, ascending, nulls_first, rank_col)
+    ranks = value_ranks(df if among is None else among, group_cols, value_col, k, method, ascending, nulls_first, rank_col, copies)
     r = ranks.alias("r")
     d = df.alias("d")
     cond = [F.col(f"d.{c}") == F.col(f"r.{c}") for c in group_cols]

@@ -137,13 +137,13 @@ def run_member_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
 
 
 QUIZ_REPORTS = {
-    "paper_averages": Q.paper_averages_report,
-    "paper_score_range": Q.paper_score_range_report,
-    "paper_segment_users": Q.paper_segment_users_report,
-    "paper_pass_rate": Q.paper_pass_rate_report,
-    "question_error_rate": Q.question_error_rate_report,
-    "paper_top_dense_rank": lambda d: Q.paper_rank_report(d, "dense_rank", best=True),
-    "paper_bottom_dense_rank": lambda d: Q.paper_rank_report(d, "dense_rank", best=False),
+    "paper_averages": lambda day: Q.paper_averages_report(day.counted()),
+    "paper_score_range": lambda day: Q.paper_score_range_report(day.counted()),
+    "paper_segment_users": lambda day: Q.paper_segment_users_report(day.counted()),
+    "paper_pass_rate": lambda day: Q.paper_pass_rate_report(day.counted()),
+    "question_error_rate": lambda day: Q.question_error_rate_report(day.counted()),
+    "paper_top_dense_rank": lambda day: day.ranked("dense_rank", best=True),
+    "paper_bottom_dense_rank": lambda day: day.ranked("dense_rank", best=False),
 }
 
 #: Order of the rows in the files of ordered reports: columns, and whether they ascend.
@@ -159,19 +159,11 @@ def run_quiz_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
     """Quiz warehouse for ``day``: 17 logs, five dimensions, the answer table, seven reports."""
     run = DayRun(spark, Warehouse(spark, warehouse, root), day)
     t = {name: run.load_log(name, root, day_only=True) for name in QUIZ_LOGS}
-    dims = {
-        "dim_chapter": Q.build_dim_chapter(t["chapter"], t["chapter_list"], t["point"], t["point_question"]),
-        "dim_course": Q.build_dim_course(t["site_course"], t["course"], t["course_subject"]),
-        "dim_major": Q.build_dim_major(t["major"], t["quiz_website"], t["business"]),
-        "dim_paper": Q.build_dim_paper(t["paper_view"], t["center_paper"], t["center"], t["paper"]),
-        "dim_question": Q.build_dim_question(t["question"], t["question_type"]),
-    }
-    written = {name: run.write(df, f"dws_{name}", name) for name, df in dims.items()}
-    detail = run.write(Q.build_answer_detail(t["answer"], written["dim_course"], written["dim_chapter"],
-                                             written["dim_major"], written["dim_paper"], written["dim_question"]),
-                       "dws_user_paper_detail", "answer_detail")
+    stored = Q.QuizDay(t["answer"], *[run.write(build(*[t[table] for table in tables]), f"dws_{name}", name)
+                                      for name, (build, tables) in Q.DIMENSIONS.items()])
+    run.write(stored.detail(), "dws_user_paper_detail", "answer_detail")
     for name, report in QUIZ_REPORTS.items():
-        run.write(report(detail), f"ads_{name}", name, order_by=REPORT_ORDER.get(name))
+        run.write(report(stored), f"ads_{name}", name, order_by=REPORT_ORDER.get(name))
     return run.summary()
 
 

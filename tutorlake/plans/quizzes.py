@@ -14,16 +14,19 @@ the answer join runs and sends small ones to the answers, which then stay in pla
 
 from __future__ import annotations
 
+from dataclasses import dataclass, fields, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorlake import DEFAULT_DAY
 from tutorlake.functions.codes import score_segment
-from tutorlake.functions.numeric import join_id_list, rounded_mean, share_ratio
+from tutorlake.functions.numeric import rounded_mean, share_ratio
 from tutorlake.operators.ranking import top_k_rows
+from tutorlake.plans.warehouse import Warehouse
 from tutorlake.sources.ingest import clean_table
+from tutorlake.sources.logspecs import SPECS
 
 
 def _day(spark: SparkSession, root: str, name: str, day: str) -> DataFrame:
@@ -109,28 +112,39 @@ def build_dim_question(question: DataFrame, question_type: DataFrame) -> DataFra
     )
 
 
+#: How each dimension is built, and from which cleaned tables.
+DIMENSIONS = {
+    "dim_course": (build_dim_course, ("site_course", "course", "course_subject")),
+    "dim_chapter": (build_dim_chapter, ("chapter", "chapter_list", "point", "point_question")),
+    "dim_major": (build_dim_major, ("major", "quiz_website", "business")),
+    "dim_paper": (build_dim_paper, ("paper_view", "center_paper", "center", "paper")),
+    "dim_question": (build_dim_question, ("question", "question_type")),
+}
+
+
+def _dimension(spark: SparkSession, root: str, name: str, day: str) -> DataFrame:
+    build, tables = DIMENSIONS[name]
+    return build(*[_day(spark, root, table, day) for table in tables])
+
+
 def dim_chapter(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return build_dim_chapter(_day(spark, root, "chapter", day), _day(spark, root, "chapter_list", day),
-                             _day(spark, root, "point", day), _day(spark, root, "point_question", day))
+    return _dimension(spark, root, "dim_chapter", day)
 
 
 def dim_course(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return build_dim_course(_day(spark, root, "site_course", day), _day(spark, root, "course", day),
-                            _day(spark, root, "course_subject", day))
+    return _dimension(spark, root, "dim_course", day)
 
 
 def dim_major(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return build_dim_major(_day(spark, root, "major", day), _day(spark, root, "quiz_website", day),
-                           _day(spark, root, "business", day))
+    return _dimension(spark, root, "dim_major", day)
 
 
 def dim_paper(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return build_dim_paper(_day(spark, root, "paper_view", day), _day(spark, root, "center_paper", day),
-                           _day(spark, root, "center", day), _day(spark, root, "paper", day))
+    return _dimension(spark, root, "dim_paper", day)
 
 
 def dim_question(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return build_dim_question(_day(spark, root, "question", day), _day(spark, root, "question_type", day))
+    return _dimension(spark, root, "dim_question", day)
 
 
 # --------------------------------------------------------------------------- wide answer table
@@ -174,13 +188,14 @@ ANSWER_DETAIL_COLUMNS = [
 
 
 def build_answer_detail(answers: DataFrame, course: DataFrame, chapter: DataFrame, major: DataFrame,
-                        paper: DataFrame, question: DataFrame, match_question: bool = False) -> DataFrame:
+                        paper: DataFrame, question: DataFrame, match_question: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
     """Answers INNER JOIN the five dimensions, each on its id and dn.
 
     ``score`` is the answer's, ``paperid`` the paper dimension's, ``courseid``
     the course dimension's.  One answer gives one row per matching row of every
     dimension (the chapter dimension fans out per point question unless
-    ``match_question`` also joins on the question id).
+    ``match_question`` also joins on the question id).  ``more`` names further columns of
+    the answers to keep.
     """
     a = answers.alias("a")
 
@@ -196,14 +211,61 @@ def build_answer_detail(answers: DataFrame, course: DataFrame, chapter: DataFram
               .join(paper.alias("pa"), on("pa", "paperviewid"))
               .join(question.alias("qu"), on("qu", "questionid")))
     cols = [f"{item[0]}.{item[1]} AS {item[2] if len(item) > 2 else item[1]}" for item in ANSWER_DETAIL_COLUMNS]
-    return joined.selectExpr(*cols)
+    return joined.selectExpr(*cols, *[f"a.{c}" for c in more])
+
+
+@dataclass
+class QuizDay:
+    """A day's cleaned answers and its five dimensions."""
+
+    answers: DataFrame
+    dim_course: DataFrame
+    dim_chapter: DataFrame
+    dim_major: DataFrame
+    dim_paper: DataFrame
+    dim_question: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str, day: str, warehouse: str | None = None) -> QuizDay:
+        """From the logs landed under ``root``, or from what a daily run stored in ``warehouse``."""
+        if warehouse is None:
+            return cls(_day(spark, root, "answer", day), *[_dimension(spark, root, name, day) for name in DIMENSIONS])
+        store = Warehouse(spark, warehouse)
+        empty = {name: spark.createDataFrame([], spec.schema) for name, spec in SPECS.items()}
+        stored = {"dwd_answer": empty["answer"]} | {f"dws_{name}": build(*[empty[t] for t in tables]) for name, (build, tables) in DIMENSIONS.items()}
+        return cls(*[store.read_day(table, frame.schema, day) for table, frame in stored.items()])
+
+    def detail(self, match_question: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
+        """The wide answer table."""
+        return build_answer_detail(*[getattr(self, f.name) for f in fields(self)], match_question=match_question, more=more)
+
+    def counted(self) -> DataFrame:
+        """Answers with ``copies``, the number of rows that each has in the wide table.
+
+        An answer has a row here for each name of its paper view, and none if a dimension lacks it.
+        """
+        out, copies = self.answers.withColumnRenamed("question_answer", "user_question_answer"), F.lit(1).cast("bigint")
+        for name, column in DIMENSION_IDS.items():
+            more = ["paperviewname"] if name == "dim_paper" else []
+            matches = getattr(self, name).groupBy(column, "dn", *more).agg(F.count("*").alias(f"in_{name}"))
+            out, copies = out.join(matches, [column, "dn"]), copies * F.col(f"in_{name}")
+        return out.withColumn("copies", copies)
+
+    def ranked(self, method: str, best: bool, k: int = 3) -> DataFrame:
+        """Rows of the wide table per paper view whose score ranks within ``k``.
+
+        ``best=True`` orders scores descending with NULL last; ``best=False`` ascending with
+        NULL first.  Ranking is per ``paperviewid`` across sites.  Only the answers that are
+        kept meet the dimensions' columns.
+        """
+        kept = top_k_rows(self.answers, ["paperviewid"], "score", k, method=method, ascending=not best, nulls_first=not best,
+                          among=self.counted(), copies="copies")
+        return replace(self, answers=kept).detail(more=("rk",)).select(*RANK_COLUMNS)
 
 
 def answer_detail(spark: SparkSession, root: str, day: str = DEFAULT_DAY, match_question: bool = False) -> DataFrame:
     """The day's wide answer table built from the landed logs under ``root``."""
-    return build_answer_detail(_day(spark, root, "answer", day), dim_course(spark, root, day),
-                               dim_chapter(spark, root, day), dim_major(spark, root, day),
-                               dim_paper(spark, root, day), dim_question(spark, root, day), match_question)
+    return QuizDay.load(spark, root, day).detail(match_question)
 
 
 #: The id by which answers find their row of each dimension.
@@ -229,10 +291,8 @@ def missing_dimensions(answers: DataFrame, dimensions: dict[str, DataFrame]) ->
 
 def answer_missing_dimensions(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     """The dimension ids whose absence makes the wide answer table lose answers of the day."""
-    return missing_dimensions(_day(spark, root, "answer", day), {
-        "dim_course": dim_course(spark, root, day), "dim_chapter": dim_chapter(spark, root, day),
-        "dim_major": dim_major(spark, root, day), "dim_paper": dim_paper(spark, root, day),
-        "dim_question": dim_question(spark, root, day)})
+    tables = QuizDay.load(spark, root, day)
+    return missing_dimensions(tables.answers, {name: getattr(tables, name) for name in DIMENSION_IDS})
 
 
 # --------------------------------------------------------------------------- reports
@@ -242,11 +302,22 @@ RANK_COLUMNS = ["userid", "paperviewid", "paperviewname", "chaptername", "pointn
                 "coursename", "majorname", "shortname", "papername", "score", "dt", "dn", "rk"]
 
 
-def paper_averages_report(detail: DataFrame) -> DataFrame:
+def _copies(rows: DataFrame) -> Column:
+    return F.col("copies") if "copies" in rows.columns else F.lit(1).cast("bigint")
+
+
+def _count(condition: Column, rows: DataFrame) -> Column:
+    return F.sum(F.when(condition, _copies(rows)).otherwise(0))
+
+
+# Reports take rows of the wide answer table, or counted answers, whose ``copies`` say how many of those they stand for.
+
+def paper_averages_report(rows: DataFrame) -> DataFrame:
     """Mean score and mean time spent per paper, half-up to one decimal, best first."""
-    agg = detail.groupBy(*PAPER).agg(
-        F.sum((F.col("score") * 10).cast("bigint")).alias("_s"), F.count("score").alias("_ns"),
-        F.sum(F.col("spendtime").cast("bigint")).alias("_t"), F.count("spendtime").alias("_nt"))
+    copies = _copies(rows)
+    agg = rows.groupBy(*PAPER).agg(
+        F.sum((F.col("score") * 10).cast("bigint") * copies).alias("_s"), _count(F.col("score").isNotNull(), rows).alias("_ns"),
+        F.sum(F.col("spendtime").cast("bigint") * copies).alias("_t"), _count(F.col("spendtime").isNotNull(), rows).alias("_nt"))
     return (agg.select("paperviewid", "paperviewname",
                        rounded_mean(F.col("_s"), F.col("_ns"), 10, "decimal(4,1)").alias("avgscore"),
                        rounded_mean(F.col("_t"), F.col("_nt"), 1, "decimal(10,1)").alias("avgspendtime"),
@@ -254,55 +325,59 @@ def paper_averages_report(detail: DataFrame) -> DataFrame:
             .orderBy(F.col("avgscore").desc(), F.col("avgspendtime").desc()))
 
 
-def paper_score_range_report(detail: DataFrame) -> DataFrame:
+def paper_score_range_report(rows: DataFrame) -> DataFrame:
     """Highest and lowest score per paper."""
-    return detail.groupBy(*PAPER).agg(F.max("score").alias("maxscore"), F.min("score").alias("minscore")) \
+    return rows.groupBy(*PAPER).agg(F.max("score").alias("maxscore"), F.min("score").alias("minscore")) \
         .select("paperviewid", "paperviewname", "maxscore", "minscore", "dt", "dn")
 
 
-def paper_segment_users_report(detail: DataFrame) -> DataFrame:
+#: Width of the ranges of user ids that are listed apart.
+ID_RANGE = 1 << 16
+
+
+def paper_segment_users_report(rows: DataFrame) -> DataFrame:
     """User ids per paper and score band, ascending with repeats, comma-joined.
 
-    Rows are first counted per (paper, band, user) with map-side combining, so
-    a group's list is built from one entry per distinct user, not per answer.
+    Rows are first counted per user.  Ranges of ids are listed apart and their lists joined
+    in order, so what a task holds of a band is text, and only once.
     """
-    banded = detail.select(*PAPER, score_segment(F.col("score")).alias("score_segment"), "userid")
-    per_user = banded.groupBy(*PAPER, "score_segment", "userid").agg(F.count(F.lit(1)).alias("_n"))
-    lists = per_user.groupBy(*PAPER, "score_segment").agg(
-        F.sort_array(F.collect_list(F.struct("userid", "_n"))).alias("_u"))
-    expanded = F.flatten(F.transform(F.col("_u"), lambda x: F.array_repeat(x["userid"], x["_n"].cast("int"))))
-    return lists.select("paperviewid", "paperviewname", "score_segment",
-                        join_id_list(expanded).alias("userids"), "dt", "dn")
+    band, in_order = [*PAPER, "score_segment"], lambda parts: F.array_join(F.transform(F.sort_array(parts), lambda part: part["text"]), ",")
+    per_user = rows.withColumn("score_segment", score_segment(F.col("score"))).groupBy(*band, "userid").agg(F.sum(_copies(rows)).alias("n"))
+    text = F.expr("trim(trailing ',' from repeat(concat(userid, ','), int(n)))")
+    ranges = (per_user.select(*band, "userid", text.alias("text")).groupBy(*band, F.floor(F.col("userid") / ID_RANGE).alias("range"))
+              .agg(F.nullif(in_order(F.collect_list(F.struct("userid", "text"))), F.lit("")).alias("text")))
+    return (ranges.groupBy(*band).agg(in_order(F.collect_list(F.struct("range", "text"))).alias("userids"))
+            .select("paperviewid", "paperviewname", "score_segment", "userids", "dt", "dn"))
 
 
-def paper_pass_rate_report(detail: DataFrame, pass_mark: int = 60) -> DataFrame:
+def paper_pass_rate_report(rows: DataFrame, pass_mark: int = 60) -> DataFrame:
     """Failing (< mark) and passing (>= mark) rows and pass rate per paper."""
-    agg = detail.groupBy(*PAPER).agg(
-        F.count_if(F.col("score") < pass_mark).alias("unpasscount"),
-        F.count_if(F.col("score") >= pass_mark).alias("passcount"))
+    agg = rows.groupBy(*PAPER).agg(
+        _count(F.col("score") < pass_mark, rows).alias("unpasscount"),
+        _count(F.col("score") >= pass_mark, rows).alias("passcount"))
     return agg.select("paperviewid", "paperviewname", "unpasscount", "passcount",
                       share_ratio(F.col("passcount"), F.col("unpasscount")).alias("rate"), "dt", "dn")
 
 
-def paper_pass_rate_strict_report(detail: DataFrame, pass_mark: int = 60) -> DataFrame:
+def paper_pass_rate_strict_report(rows: DataFrame, pass_mark: int = 60) -> DataFrame:
     """Older rule: 0..mark fails, above mark passes; only papers with both."""
-    agg = detail.groupBy(*PAPER).agg(
-        F.count_if(F.col("score").between(0, pass_mark)).alias("unpasscount"),
-        F.count_if(F.col("score") > pass_mark).alias("passcount"))
+    agg = rows.groupBy(*PAPER).agg(
+        _count(F.col("score").between(0, pass_mark), rows).alias("unpasscount"),
+        _count(F.col("score") > pass_mark, rows).alias("passcount"))
     return (agg.where((F.col("unpasscount") > 0) & (F.col("passcount") > 0))
             .select("paperviewid", "paperviewname", "unpasscount", "passcount",
                     share_ratio(F.col("passcount"), F.col("unpasscount")).alias("rate"), "dt", "dn"))
 
 
-def question_error_rate_report(detail: DataFrame, keep_one_sided: bool = False) -> DataFrame:
+def question_error_rate_report(rows: DataFrame, keep_one_sided: bool = False) -> DataFrame:
     """Wrong and right rows and error rate per question, most errors first.
 
     By default only questions answered both ways appear; ``keep_one_sided``
     keeps every question with at least one right or wrong row.
     """
     flag = F.col("user_question_answer")
-    agg = detail.groupBy("questionid", "dt", "dn").agg(
-        F.count_if(flag == 0).alias("errcount"), F.count_if(flag == 1).alias("rightcount"))
+    agg = rows.groupBy("questionid", "dt", "dn").agg(
+        _count(flag == 0, rows).alias("errcount"), _count(flag == 1, rows).alias("rightcount"))
     if keep_one_sided:
         agg = agg.where(F.col("errcount") + F.col("rightcount") > 0)
     else:
@@ -312,18 +387,6 @@ def question_error_rate_report(detail: DataFrame, keep_one_sided: bool = False)
             .orderBy(F.col("errcount").desc()))
 
 
-def paper_rank_report(detail: DataFrame, method: str, best: bool, k: int = 3) -> DataFrame:
-    """Rows per paper view whose score ranks within ``k``.
-
-    ``best=True`` orders scores descending with NULL last; ``best=False``
-    ascending with NULL first.  Ranking is per ``paperviewid`` across sites.
-    """
-    rows = detail.select(*[c for c in RANK_COLUMNS if c != "rk"])
-    ranked = top_k_rows(rows, ["paperviewid"], "score", k, method=method,
-                        ascending=not best, nulls_first=not best)
-    return ranked.select(*RANK_COLUMNS)
-
-
 def distinct_users_estimate(answers: DataFrame, lg_k: int = 12) -> DataFrame:
     """Estimated distinct users per (paperviewid, dt, dn) from mergeable HLL sketches.
 
@@ -347,48 +410,50 @@ def score_quantiles_estimate(answers: DataFrame, accuracy: int = 10000) -> DataF
 
 # --------------------------------------------------------------------------- runnable jobs
 
-def paper_averages(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return paper_averages_report(answer_detail(spark, root, day))
+# ``warehouse`` names stored tables to read instead of the raw logs.
+
+def paper_averages(spark: SparkSession, root: str, day: str = DEFAULT_DAY, warehouse: str | None = None) -> DataFrame:
+    return paper_averages_report(QuizDay.load(spark, root, day, warehouse).counted())
 
 
-def paper_score_range(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return paper_score_range_report(answer_detail(spark, root, day))
+def paper_score_range(spark: SparkSession, root: str, day: str = DEFAULT_DAY, warehouse: str | None = None) -> DataFrame:
+    return paper_score_range_report(QuizDay.load(spark, root, day, warehouse).counted())
 
 
-def paper_segment_users(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return paper_segment_users_report(answer_detail(spark, root, day))
+def paper_segment_users(spark: SparkSession, root: str, day: str = DEFAULT_DAY, warehouse: str | None = None) -> DataFrame:
+    return paper_segment_users_report(QuizDay.load(spark, root, day, warehouse).counted())
 
 
-def paper_pass_rate(spark: SparkSession, root: str, day: str = DEFAULT_DAY, pass_mark: int = 60) -> DataFrame:
-    return paper_pass_rate_report(answer_detail(spark, root, day), pass_mark)
+def paper_pass_rate(spark: SparkSession, root: str, day: str = DEFAULT_DAY, pass_mark: int = 60, warehouse: str | None = None) -> DataFrame:
+    return paper_pass_rate_report(QuizDay.load(spark, root, day, warehouse).counted(), pass_mark)
 
 
-def paper_pass_rate_strict(spark: SparkSession, root: str, day: str = DEFAULT_DAY, pass_mark: int = 60) -> DataFrame:
-    return paper_pass_rate_strict_report(answer_detail(spark, root, day), pass_mark)
+def paper_pass_rate_strict(spark: SparkSession, root: str, day: str = DEFAULT_DAY, pass_mark: int = 60, warehouse: str | None = None) -> DataFrame:
+    return paper_pass_rate_strict_report(QuizDay.load(spark, root, day, warehouse).counted(), pass_mark)
 
 
-def question_error_rate(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return question_error_rate_report(answer_detail(spark, root, day))
+def question_error_rate(spark: SparkSession, root: str, day: str = DEFAULT_DAY, warehouse: str | None = None) -> DataFrame:
+    return question_error_rate_report(QuizDay.load(spark, root, day, warehouse).counted())
 
 
-def question_error_rate_all(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return question_error_rate_report(answer_detail(spark, root, day), keep_one_sided=True)
+def question_error_rate_all(spark: SparkSession, root: str, day: str = DEFAULT_DAY, warehouse: str | None = None) -> DataFrame:
+    return question_error_rate_report(QuizDay.load(spark, root, day, warehouse).counted(), keep_one_sided=True)
 
 
-def paper_top_rank(spark: SparkSession, root: str, day: str = DEFAULT_DAY, k: int = 3) -> DataFrame:
-    return paper_rank_report(answer_detail(spark, root, day), "rank", best=True, k=k)
+def paper_top_rank(spark: SparkSession, root: str, day: str = DEFAULT_DAY, k: int = 3, warehouse: str | None = None) -> DataFrame:
+    return QuizDay.load(spark, root, day, warehouse).ranked("rank", best=True, k=k)
 
 
-def paper_bottom_rank(spark: SparkSession, root: str, day: str = DEFAULT_DAY, k: int = 3) -> DataFrame:
-    return paper_rank_report(answer_detail(spark, root, day), "rank", best=False, k=k)
+def paper_bottom_rank(spark: SparkSession, root: str, day: str = DEFAULT_DAY, k: int = 3, warehouse: str | None = None) -> DataFrame:
+    return QuizDay.load(spark, root, day, warehouse).ranked("rank", best=False, k=k)
 
 
-def paper_top_dense_rank(spark: SparkSession, root: str, day: str = DEFAULT_DAY, k: int = 3) -> DataFrame:
-    return paper_rank_report(answer_detail(spark, root, day), "dense_rank", best=True, k=k)
+def paper_top_dense_rank(spark: SparkSession, root: str, day: str = DEFAULT_DAY, k: int = 3, warehouse: str | None = None) -> DataFrame:
+    return QuizDay.load(spark, root, day, warehouse).ranked("dense_rank", best=True, k=k)
 
 
-def paper_bottom_dense_rank(spark: SparkSession, root: str, day: str = DEFAULT_DAY, k: int = 3) -> DataFrame:
-    return paper_rank_report(answer_detail(spark, root, day), "dense_rank", best=False, k=k)
+def paper_bottom_dense_rank(spark: SparkSession, root: str, day: str = DEFAULT_DAY, k: int = 3, warehouse: str | None = None) -> DataFrame:
+    return QuizDay.load(spark, root, day, warehouse).ranked("dense_rank", best=False, k=k)
 
 
 def paper_distinct_users_approx(spark: SparkSession, root: str) -> DataFrame:

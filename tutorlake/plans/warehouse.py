@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def default_warehouse(spark: SparkSession, source_root: str | None = None) -> str:
@@ -33,3 +35,9 @@ class Warehouse:
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
+
+    def read_day(self, table: str, schema: StructType, day: str) -> DataFrame:
+        """Rows of one day of a table partitioned by ``dt`` first; no other day is listed or read."""
+        columns = StructType([field for field in schema if field.name != "dt"])
+        rows = self.spark.read.schema(columns).parquet(f"{self.path(table)}/dt={day}")
+        return rows.withColumn("dt", F.lit(day)).select(*schema.names)
