@@ -1,8 +1,11 @@
 """A blocked Bloom filter made of DataFrame functions.
 
-Each key sets four bits of one 64-bit block, so a test reads a single number.  The blocks
-are an array literal in the plan, at most ``MOST_BLOCKS`` of them (512 kB); with more keys
-than that serves, more other values pass, never fewer keys.
+Each key sets four bits of one 64-bit block, so a test reads a single number.  There are two
+forms.  ``possible_members`` joins rows with a table of blocks, as many as the keys need;
+Spark sends the table to the rows while it is small.  ``possible_member`` is a test for use
+inside other expressions: its blocks are an array literal in the plan, at most
+``MOST_BLOCKS`` of them (512 kB).  With more keys than that serves, more other values pass,
+never fewer keys.
 """
 
 from __future__ import annotations
@@ -43,3 +46,11 @@ def possible_member(keys: DataFrame, key: str) -> Callable[[Column], Column]:
         return F.get(table, _block(value, blocks)).bitwiseAND(_bits(value)) == _bits(value)
 
     return test
+
+
+def possible_members(rows: DataFrame, value: Column, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose 64-bit hash ``value`` may be among those in column ``key``; about 1 in 400 others pass."""
+    keys = keys.select(F.col(key).alias("key")).where("key is not null")
+    blocks = 1 << max(BITS_A_KEY * keys.count() // 64, 1).bit_length()
+    table = keys.groupBy(_block(F.col("key"), blocks).alias("filter_block")).agg(F.bit_or(_bits(F.col("key"))).alias("filter_bits"))
+    return rows.join(table, (_block(value, blocks) == F.col("filter_block")) & (F.col("filter_bits").bitwiseAND(_bits(value)) == _bits(value)), "left_semi")

@@ -356,7 +356,8 @@ def score_texts(docs: DataFrame, train: Column, *, key: str = "doc_id", text: st
     ``10 ** (-score / n_tokens)``.  A null ``train`` counts as false.
     """
     parts = 1 << max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1, 1).bit_length()
-    source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("doc"), F.xxhash64(text).alias("text_key"),
+    source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("doc"),
+                         F.xxhash64(F.col(text), F.col(key).isNull()).alias("text_key"), F.col(key).isNotNull().alias("has_key"),
                          F.coalesce(train, F.lit(False)).alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     answers = stored(source.select("doc", "text_key", "train", "text").mapInArrow(lambda b: _blocks(b, parts), _BLOCK)
                      .groupBy("part").applyInArrow(_answer, _ANSWER), "word-counts")
@@ -392,13 +393,13 @@ def score_texts(docs: DataFrame, train: Column, *, key: str = "doc_id", text: st
                 unit = units.of(word, ending)
                 value = step[own[units.previous(unit, bounds)], own[unit]] - within[own[unit]]
                 rows = slice(chunk.first, chunk.first + len(bounds) - 1)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], batch.column(1)[rows], pa.array(np.add.reduceat(value, bounds[:-1]))],
-                                                 names=["doc", "text_key", "steps"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(i)[rows] for i in (0, 1, 3)), pa.array(np.add.reduceat(value, bounds[:-1]))],
+                                                 names=["doc", "text_key", "has_key", "steps"])
 
-    steps = source.select("doc", "text_key", "text").mapInArrow(follow, "doc long, text_key long, steps double")
-    summed = steps.groupBy("doc", "text_key").agg(F.first("steps").alias("steps"))
+    steps = source.select("doc", "text_key", "text", "has_key").mapInArrow(follow, "doc long, text_key long, has_key boolean, steps double")
+    summed = steps.groupBy("doc", "text_key", "has_key").agg(F.first("steps").alias("steps"))
     none = float(np.log10(total + 0.5 * (distinct + 1)))
     return (base.join(summed, ["doc", "text_key"])
-            .select(F.when(F.col("doc") != -1, F.col("doc")).alias("doc_id"), "train", "n_tokens", "n_known",
+            .select(F.when(F.col("has_key"), F.col("doc")).alias("doc_id"), "train", "n_tokens", "n_known",
                     F.lit(total).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * none).alias("base_score"),
                     (F.col("logs") + F.col("steps")).alias("score")))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tutorlake.llm.bloom import possible_member
+from tutorlake.llm.scoring import free_name
 from tutorlake.llm.storage import stored
 
 WINDOW = 13
@@ -107,26 +108,32 @@ def contamination(docs: DataFrame, items: DataFrame, *, text: str = "text", item
     """Add to each document ``n_words``, ``n_hit`` (words hit by any item) and ``items`` found.
 
     The text isn't returned.  ``items`` holds the item keys as sorted strings without
-    repeats, and is empty if none was found.  Columns of these names are replaced.
+    repeats, and is empty if none was found; an item without a key counts in ``n_hit`` but
+    isn't listed.  Columns of these names are replaced.
     """
-    docs = docs.drop("n_words", "n_hit", "items")
-    documents, passages = find_passages(docs, items, text=text, item_key=item_key, item_text=item_text, window=window)
+    own = [c for c in docs.columns if c != text and c.lower() not in ("n_words", "n_hit", "items")]
+    texts = docs.select(F.struct(F.lit(0).alias(free_name(own, "_")), *[docs[f"`{c}`"] for c in own]).alias("row"), F.col(text).alias("text"))
+    documents, passages = find_passages(texts, items, item_key=item_key, item_text=item_text, window=window)
     passages = stored(passages, "passages")
     found = passages.groupBy("_text_key").agg(F.sort_array(F.collect_set(F.col(item_key).cast("string"))).alias("items"))
     hit = (passages.select("_text_key", F.explode(F.sequence("first", "last")).alias("word")).distinct()
            .groupBy("_text_key").agg(F.count("*").alias("n_hit")))
-    return (documents.join(found.join(hit, "_text_key"), "_text_key", "left").drop("_text_key")
-            .withColumns({"n_words": F.col("_words").cast("long"), "n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"),
-                          "items": F.coalesce("items", F.array().cast("array<string>"))}).drop("_words"))
+    return (documents.join(found.join(hit, "_text_key"), "_text_key", "left")
+            .select(*[F.col("row").getField(c).alias(c) for c in own], F.col("_words").cast("long").alias("n_words"),
+                    F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, *, percent: int = 5, text: str = "text", item_key: str = "item_id",
                          item_text: str = "text", window: int = WINDOW) -> DataFrame:
-    """Leave out the documents of whose words at least ``percent`` in a hundred belong to items."""
-    marked = docs.select(F.xxhash64(text).alias("_text_hash"), text)
-    found = contamination(marked, items, text=text, item_key=item_key, item_text=item_text, window=window)
-    bad = found.where(is_contaminated(percent)).select("_text_hash").distinct()
-    return (docs.withColumn("_text_hash", F.xxhash64(text)).join(bad, "_text_hash", "left_anti")
+    """Leave out the documents of whose words at least ``percent`` in a hundred belong to items.
+
+    Equal texts share their fate; null and empty texts stay.
+    """
+    marked = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    found = contamination(marked, items, item_key=item_key, item_text=item_text, window=window)
+    own = free_name(docs.columns, "text_hash")
+    bad = found.where(is_contaminated(percent)).select(F.col("text_hash").alias(own)).distinct()
+    return (docs.withColumn(own, F.xxhash64(text)).join(bad, own, "left_anti")
             .select(*[f"`{c}`" for c in docs.columns]))
 
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tutorlake.llm.scoring import with_text_columns
+from tutorlake.llm.scoring import free_name, with_text_columns
 from tutorlake.llm.storage import stored
 from tutorlake.llm.textarrays import Chunk, mix, ngram_hashes, words
 
@@ -119,8 +119,9 @@ def judge_by_host(docs: DataFrame, rule: Column, *, host: str = "source", text:
     are judged as one host.
     """
     names = [c for c in (docs.columns if keep is None else keep) if c.lower() not in (failed.lower(), kept.lower())]
-    source = docs.withColumn("_host", F.col(host))
-    judged = stored(text_statistics(source, text=text, keep=[*names, "_host"]).withColumn(failed, rule), "host-rules")
-    shares = host_shares(judged, "_host", failed).select(F.col("_host").alias("_key"), (F.col("share") > bad_share).alias("_bad"))
-    return (judged.join(shares, F.col("_host").eqNullSafe(F.col("_key")), "left")
-            .withColumn(kept, ~F.col(failed) & ~F.coalesce("_bad", F.lit(False))).drop("_host", "_key", "_bad"))
+    own = free_name([*docs.columns, *STATISTICS], "host")
+    judged = stored(text_statistics(docs.withColumn(own, F.col(host)), text=text, keep=[*names, own]).withColumn(failed, rule), "host-rules")
+    key, bad = free_name(judged.columns, "key"), free_name(judged.columns, "bad")
+    shares = host_shares(judged, own, failed).select(F.col(own).alias(key), (F.col("share") > bad_share).alias(bad))
+    return (judged.join(shares, F.col(own).eqNullSafe(F.col(key)), "left")
+            .withColumn(kept, ~F.col(failed) & ~F.coalesce(bad, F.lit(False))).drop(own, key, bad))

@@ -24,20 +24,23 @@ def fit_on_sample(fit: Callable[[pa.Array, np.ndarray], Model], docs: DataFrame,
 
     A task fits it, so the driver holds the model only.  Rows of ``labels`` are taken in
     the order of a hash of their key, so the sample spreads over all of them; rows without
-    a key or label are left out, and so are single texts of ``size`` bytes or more.  The
-    sample has fewer texts than ``rows`` when some have no document or ``size`` bytes are
-    reached.  Labels and documents that give no sample at all are an error.
+    a key or label are left out, and so are single texts of ``size`` bytes or more.  Texts are
+    chosen by their size before they are fetched, so no task ever gets more than ``size``
+    bytes of them.  The sample has fewer texts than ``rows`` when some have no document or
+    ``size`` bytes are reached; rows that repeat count once.  Labels and documents that give no
+    sample at all are an error.
     """
     order = F.xxhash64(F.col(key).cast("string"))
     chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
               .select(F.col(key).alias("_key"), F.col(label).alias("_label"), order.alias("_order"))
               .orderBy("_order", "_key", "_label").limit(rows))
-    texts = (docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-             .where(F.octet_length("_text") < size)
-             .join(F.broadcast(chosen), "_key").orderBy("_order", "_label", "_text").limit(rows))
-    so_far = F.sum(F.octet_length("_text") + 1).over(
-        Window.orderBy("_order", "_label", "_text").rowsBetween(Window.unboundedPreceding, 0))
-    sample = texts.withColumn("_size", so_far).where(F.col("_size") <= size).select("_text", "_label")
+    source = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    sizes = (source.join(F.broadcast(chosen), "_key").select("_key", "_label", "_order", F.xxhash64("_text").alias("_hash"), F.octet_length("_text").alias("_size"))
+             .where(F.col("_size") < size).distinct().orderBy("_order", "_label", "_hash").limit(rows))
+    so_far = F.sum(F.col("_size") + 1).over(Window.orderBy("_order", "_label", "_hash").rowsBetween(Window.unboundedPreceding, 0))
+    fitting = sizes.withColumn("_so_far", so_far).where(F.col("_so_far") <= size).select("_key", "_label", "_order", "_hash")
+    sample = (source.join(F.broadcast(fitting), "_key").where(F.xxhash64("_text") == F.col("_hash")).dropDuplicates(["_key", "_label", "_hash"])
+              .repartition(1).sortWithinPartitions("_order", "_label", "_hash").select("_text", "_label"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)
@@ -46,7 +49,6 @@ def fit_on_sample(fit: Callable[[pa.Array, np.ndarray], Model], docs: DataFrame,
             model = fit(table.column("_text").combine_chunks(), np.array(table.column("_label").to_pylist()))
             yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-    # The running total over all of the sample has put it into one partition.
     fitted = sample.mapInArrow(run, "model binary").collect()
     if fitted:
         return pickle.loads(fitted[0].model)

@@ -12,6 +12,14 @@ from pyspark.sql import types as T
 from tutorlake.llm.textarrays import Chunk, chunks
 
 
+def free_name(taken: list[str], name: str) -> str:
+    """``name``, with underscores added until no column has it."""
+    lower = {column.lower() for column in taken}
+    while name.lower() in lower:
+        name += "_"
+    return name
+
+
 def with_text_columns(docs: DataFrame, added: dict[str, str], compute: Callable[[Chunk], dict[str, np.ndarray]],
                       *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add columns that ``compute`` makes from chunks of whole texts.
@@ -25,7 +33,7 @@ def with_text_columns(docs: DataFrame, added: dict[str, str], compute: Callable[
     schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(n, T._parse_datatype_string(t)) for n, t in added.items()])
     columns = [docs[f"`{c}`"] for c in keep]
     at = keep.index(text) if text in keep else len(keep)
-    source = docs.select(*columns, *([] if text in keep else [docs[f"`{text}`"].alias("__text")]))
+    source = docs.select(*columns, *([] if text in keep else [docs[f"`{text}`"].alias(free_name(keep, "text"))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,8 +17,9 @@ import numpy as np
 
 #: A batch for the tokenizer holds about so many characters, whatever its number of segments.
 BATCH_CHARACTERS = 1 << 18
-#: Segments remembered by a Python worker; beyond it starts afresh.
+#: Segments remembered by a Python worker, which starts afresh beyond that, and the characters of one at most.
 REMEMBERED = 1_000_000
+REMEMBERED_CHARACTERS = 48
 #: New words of letters that are encoded as one line.
 LINE_WORDS = 100
 
@@ -71,6 +72,7 @@ class SegmentEncoder:
         if len(new) + len(self.known) > REMEMBERED:
             self.known = {}
             new = list(set().union(*parts))
+        long = [segment for segment in new if len(segment) > REMEMBERED_CHARACTERS]
         if not self.spaces_count:
             plain = [segment for segment in new if segment.isalpha()]
             new = [segment for segment in new if not segment.isalpha()]
@@ -84,7 +86,10 @@ class SegmentEncoder:
                 batch = new[first:last]
                 self.known.update(zip(batch, map(self.value, self._ids(batch)), strict=True))
                 first, size = last, 0
-        return [list(map(self.known.__getitem__, part)) for part in parts]
+        out = [list(map(self.known.__getitem__, part)) for part in parts]
+        for segment in long:
+            del self.known[segment]
+        return out
 
 
 @lru_cache(4)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tutorlake.llm.bloom import possible_member
 from tutorlake.llm.components import components, roots
+from tutorlake.llm.scoring import free_name
 from tutorlake.llm.storage import stored
 from tutorlake.llm.textarrays import Chunk, chunks, mix, ngram_hashes, words
 
@@ -310,10 +311,11 @@ def one_of_each(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shi
     linked = linked.unionByName(linked.select("component_id", F.col("component_id").alias("row"))).distinct()
     named = linked.join(rows.select("row", "key"), "row")
     first = named.groupBy("component_id").agg(F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first"))
-    others = named.join(first, "component_id").where("row != first.row").select(F.col("row").alias("_row"))
-    repeated = rows.where("rows > 1").select(F.col("row").alias("_row"))
-    kept = docs.withColumn("_row", row).join(others, "_row", "left_anti")
+    own = free_name(docs.columns, "row")
+    others = named.join(first, "component_id").where("row != first.row").select(F.col("row").alias(own))
+    repeated = rows.where("rows > 1").select(F.col("row").alias(own))
+    kept = docs.withColumn(own, row).join(others, own, "left_anti")
     if not repeated.isEmpty():
-        once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
+        once = kept.join(repeated, own, "left_semi").dropDuplicates([own])
+        kept = kept.join(repeated, own, "left_anti").unionByName(once)
     return kept.select(*[f"`{c}`" for c in docs.columns])

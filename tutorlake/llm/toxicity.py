@@ -1,11 +1,11 @@
-"""Toxicity by class-conditional models of expressions with absolute discounting.
+"""Toxicity by class-conditional Kneser-Ney models of expressions.
 
 Two models, one of toxic and one of ordinary texts, give each word a probability.
 A word is reached through its beginnings (its first 2, 3, ... bytes): at each step a
-class uses its own discounted counts and hands the discounted mass to the counts that
-both classes share.  An expression that is rare in a class thus gets the shared
-probability and speaks for neither, while inflected or joined forms of one stem
-support each other.  A run of letters longer than the longest beginning, as in scripts
+class uses its own discounted counts and hands the discounted mass to a distribution that
+both classes share: how many different words continue a beginning, however often they
+occur.  An expression that is rare in a class thus gets the shared probability and speaks
+for neither, while inflected or joined forms of one stem support each other.  A run of letters longer than the longest beginning, as in scripts
 without spaces, is read from each of its characters on.
 
 A text's score compares the two log-likelihoods, divided by its number of words.
@@ -108,20 +108,23 @@ def _tables(heads: list[np.ndarray], counts: np.ndarray) -> list[tuple[np.ndarra
     """Differences of log-probability for every beginning that occurs twice or more."""
     tables = []
     parent, above, difference = np.zeros(len(counts), np.int64), counts.sum(0, keepdims=True), np.zeros(1)
+    above_forms = np.array([len(counts)])
     for head in heads:
         keys, first, which = np.unique(head, return_index=True, return_inverse=True)
         up = parent[first]
         own = np.stack([np.bincount(which, counts[:, c], len(keys)) for c in (0, 1)], 1)
-        shared = own.sum(1) / np.maximum(above.sum(1)[up], 1)
+        forms = np.bincount(which, minlength=len(keys))
+        shared = forms / np.maximum(above_forms[up], 1)
         chance = []
         for c in (0, 1):
-            kinds, total = np.bincount(up, own[:, c] > 0, len(above))[up], above[up, c]
-            seen = np.maximum(own[:, c] - DISCOUNT, 0) + np.minimum(DISCOUNT * kinds, total) * shared
+            total = above[up, c]
+            handed = np.bincount(up, np.minimum(own[:, c], DISCOUNT), len(above))[up]
+            seen = np.maximum(own[:, c] - DISCOUNT, 0) + handed * shared
             chance.append(np.where(total > 0, seen / np.maximum(total, 1), shared))
         difference = difference[up] + np.log(np.maximum(chance[1], 1e-12) / np.maximum(chance[0], 1e-12))
         often = own.sum(1) >= 2
         tables.append((keys[often], difference[often].astype(np.float32)))
-        parent, above = which, own
+        parent, above, above_forms = which, own, forms
     return tables
 
 

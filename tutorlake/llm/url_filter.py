@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tutorlake.llm.bloom import possible_member
+from tutorlake.llm.bloom import possible_members
 
 BLOCK, ALLOW = "block", "allow"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -55,12 +55,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, *, url: str = "url", unliste
               .agg(F.max(F.struct("priority", "verdict")).alias("_found")).withColumn("_key", F.xxhash64("entry")))
     size = listed.agg(F.max(F.size(F.split(F.substring_index("entry", "/", 1), r"\."))).alias("labels"),
                       F.max(F.size(F.split("entry", "/"))).alias("depth")).first()
-    may_be_listed = possible_member(listed, "_key")
 
     pages = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))}).drop("entry", "verdict")
     forms = (pages.where("host != ''").select("host", "path").distinct()
-             .withColumn("entry", F.explode(_forms(F.col("host"), F.col("path"), size.labels or 1, size.depth or 1)))
-             .where(may_be_listed(F.xxhash64("entry"))))
+             .withColumn("entry", F.explode(_forms(F.col("host"), F.col("path"), size.labels or 1, size.depth or 1))))
+    forms = possible_members(forms, F.xxhash64("entry"), listed, "_key")
     decided = (forms.join(listed.drop("_key"), "entry").groupBy("host", "path")
                .agg(F.max(F.struct(F.col("_found.priority"), F.length("entry").alias("size"), F.col("_found.verdict"), "entry"))
                     .alias("_best")))
