@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tutorlake.llm.decontaminate import without_contaminated
 from tutorlake.llm.packing import pack_documents
 from tutorlake.llm.quality import fit_quality, score_quality
+from tutorlake.llm.scoring import free_name
 from tutorlake.llm.similar import one_of_each
 from tutorlake.llm.storage import stored
 from tutorlake.llm.toxicity import fit_toxicity, score_toxicity
@@ -22,29 +24,46 @@ SEQUENCE_TOKENS = 2048
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Null and empty texts are judged like any other, and equal texts alike.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return score_quality(docs, model, score="_score").where("_score >= 0.5").drop("_score")
+    score = free_name(docs.columns, "score")
+    return score_quality(docs, model, score=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are likelier toxic than not."""
+    """Drop documents that are likelier toxic than not.
+
+    Null and empty texts hold no evidence and stay; equal texts are judged alike.
+    """
     model = fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return score_toxicity(docs, model, score="_score").where("_score < 0.5").drop("_score")
+    score = free_name(docs.columns, "score")
+    return score_toxicity(docs, model, score=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Texts without words are nobody's duplicates; rows that repeat id and text stay once.
+    """
     return one_of_each(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents of whose words a twentieth or more are benchmark passages.
+
+    Null and empty texts stay, and equal texts share their fate.
+    """
     return without_contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack the documents into training sequences."""
+    """Pack the documents into training sequences, a row for each piece of a document.
+
+    Null and empty texts take the one token that ends a document; repeated rows are packed again.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS)
 
 
