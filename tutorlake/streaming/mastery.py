@@ -17,7 +17,7 @@ from tutorlake.sources.ingest import clean_lines, clean_table
 from tutorlake.sources.logspecs import SPECS
 from tutorlake.sources.raw import table_path
 from tutorlake.streaming.newest import NewestByKey
-from tutorlake.streaming.registrations import RegistrationStreams, StreamRun, start_query
+from tutorlake.streaming.registrations import BATCH_INTERVAL, RegistrationStreams, StreamRun, start_query
 from tutorlake.streaming.topics import LedgerStore, LineTopic
 
 GROUP = "qz_point_group"
@@ -71,7 +71,8 @@ class PointMastery:
             self.table.write(batch.where("topic is null"), F.lit(batch_id))
             self.ledger.move(self.group, batch.where("topic is not null"))
             batch.unpersist()
-        return start_query(mastery_changes(self.topic.records("mastery"), self.links), "mastery", self.run, "update", handle, self.available_now)
+        trigger = {"availableNow": True} if self.available_now else {"processingTime": BATCH_INTERVAL}
+        return start_query(mastery_changes(self.topic.records("mastery"), self.links), "mastery", self.run, "update", handle, trigger)
 
     def current(self) -> DataFrame:
         """``questions`` of each point that a member has met, how many were ``answered``, and ``correct`` at least once."""
