@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tutorlake.llm import segments
 from tutorlake.llm.class_lm import score_texts
 from tutorlake.llm.decontaminate import contamination, without_contaminated
 from tutorlake.llm.host_rules import judge_by_host
 from tutorlake.llm.packing import pack_documents
-from tutorlake.llm.segments import SegmentEncoder
 from tutorlake.llm.similar import one_of_each, similar_documents
 from tutorlake.llm.toxicity import fit_toxicity, score_toxicity
 from tutorlake.llm.url_filter import judge_urls
@@ -55,13 +55,14 @@ def test_no_rows(spark, clashing):
                                 score_texts(none, F.lit(True)), judge_urls(pages, listed))] == [0] * 6
 
 
-def test_long_texts_without_spaces_are_not_remembered(spark):
+def test_remembered_segments_are_bounded_by_characters(monkeypatch):
+    monkeypatch.setattr(segments, "REMEMBERED_CHARACTERS", 10_000)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    own, encoder = Tokenizer.from_file(path), SegmentEncoder(path, len)
-    texts = [chr(0x4e00 + i) * 400 + "\u3002" + chr(0x5e00 + i) * 300 + " end" for i in range(200)]
-    counts = [sum(values) for values in encoder.encode(texts)]
-    assert counts == [len(own.encode(t, add_special_tokens=False).ids) for t in texts]
-    assert sum(map(len, encoder.known)) < 100
+    own, encoder = Tokenizer.from_file(path), segments.SegmentEncoder(path, len)
+    for i in range(100):  # long texts without spaces, each a segment of its own
+        text = chr(0x4e00 + i) * 400 + "\u3002" + chr(0x5e00 + i) * 300 + " end"
+        assert sum(encoder.encode([text])[0]) == len(own.encode(text, add_special_tokens=False).ids)
+        assert sum(map(len, encoder.known)) <= 10_000
 
 
 def test_a_very_long_text_is_packed_whole(spark):

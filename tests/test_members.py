@@ -9,6 +9,7 @@ from tests.helpers import same_rows
 from tutorlake.operators.history import backfill, merge_day
 from tutorlake.operators.ordering import first_row, picked
 from tutorlake.plans import members as M
+from tutorlake.sources.logspecs import SPECS
 
 DAY = "20260304"
 
@@ -74,6 +75,47 @@ def test_top_payers(profile):
         assert len(rows) <= 3
 
 
+def test_who_paid_most(spark):
+    """Ties go to the smaller id, and members who paid nothing come last."""
+    paid = {1: 5, 2: 50, 3: 50, 4: None, 5: 7, 6: 1}
+    rows = [(u, "gold", None if p is None else Decimal(p), "webA") for u, p in paid.items()] + [(7, "gold", None, "webB"), (8, None, Decimal(1), "webA")]
+    profile = spark.createDataFrame(rows, "uid bigint, memberlevel string, paymoney decimal(20,4), dn string")
+    for column in M.TOP_PAYER_COLUMNS:
+        if column not in (*profile.columns, "rownum"):
+            profile = profile.withColumn(column, F.lit(column))
+    got = sorted((r.dn, str(r.memberlevel), r.rownum, r.uid) for r in M.top_payers(profile).collect())
+    assert got == [("webA", "None", 1, 8), ("webA", "gold", 1, 2), ("webA", "gold", 2, 3), ("webA", "gold", 3, 5), ("webB", "gold", 1, 7)]
+
+
+def test_zero_filled_differences(spark):
+    """Ids that match no site or level survive; times come from the last joined row, the next level from the first."""
+    def table(log, *rows):
+        return spark.createDataFrame([tuple(row.get(c) for c in SPECS[log].columns) for row in rows], SPECS[log].schema)
+
+    own = {"uid": 1, "dn": "webA"}
+    level = {"dn": "webA", "vip_level": "v"}
+    made = M.MemberInputs(
+        table("member", own | {"dt": DAY}, {"uid": 2, "dn": "webA", "dt": DAY}),
+        table("registration", own | {"websiteid": 77, "createtime": "2026"}),
+        table("member_payment", own | {"vip_id": 1, "paymoney": "3"}, own | {"vip_id": 2, "paymoney": "4"}, own | {"vip_id": 9, "paymoney": "1"}),
+        table("ad"), table("website"),
+        table("vip_level", level | {"vip_id": 1, "last_modify_time": "z", "next_level": "a"}, level | {"vip_id": 2, "last_modify_time": "b", "next_level": "z"}))
+    columns = ("uid", "paymoney", "siteid", "vip_id", "vip_last_modify_time", "vip_next_level")
+    got = {tuple(r) for r in M.member_profile_zero_filled_table(made).select(*columns).collect()}
+    assert got == {(1, Decimal("8.0000"), 77, 1, None, "a"), (2, Decimal("0.0000"), None, None, None, None)}
+    got = {tuple(r) for r in M.member_profile_table(made).select(*columns).collect()}
+    assert got == {(1, Decimal("8.0000"), None, 1, "z", "z"), (2, None, None, None, None, None)}
+
+
+def test_version_on_a_day(spark):
+    """The version that covers the day, whatever was paid later."""
+    history = backfill(_day(spark, [(1, "10", "2026-03-02"), (1, "5", "2026-03-04"), (1, "7", "2026-03-05"), (2, "1", "2026-03-05")]))
+    profile = spark.createDataFrame([(1, "20260304", "webA"), (2, "20260304", "webA"), (None, "20260304", "webA")], "uid bigint, dt string, dn string")
+    for day, expected in (("20260303", ("2026-03-02", "10.0000")), ("20260304", ("2026-03-04", "15.0000"))):
+        got = {r.uid: (r.history_start_time, str(r.history_paymoney)) for r in M.profile_with_history(profile, history, day).collect()}
+        assert got == {1: expected, 2: (None, "None"), None: (None, "None")}
+
+
 HIST = "uid bigint, paymoney decimal(20,4), vip_level string, start_time string, end_time string, dn string"
 
 

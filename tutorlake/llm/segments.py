@@ -17,9 +17,9 @@ import numpy as np
 
 #: A batch for the tokenizer holds about so many characters, whatever its number of segments.
 BATCH_CHARACTERS = 1 << 18
-#: Segments remembered by a Python worker, which starts afresh beyond that, and the characters of one at most.
+#: Segments, and characters in them, remembered by a Python worker; beyond either it starts afresh.
 REMEMBERED = 1_000_000
-REMEMBERED_CHARACTERS = 48
+REMEMBERED_CHARACTERS = 1 << 24
 #: New words of letters that are encoded as one line.
 LINE_WORDS = 100
 
@@ -48,6 +48,7 @@ class SegmentEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.value, self.known = Tokenizer.from_file(path), value, {}
+        self.characters = 0
         self.spaces_count = bool(self._ids(["a b"])[0].size != 2 or self._ids([" \n"])[0].size)
         # Tokens that end a word tell the words of a line apart.
         vocabulary = self.tokenizer.get_vocab()
@@ -69,10 +70,11 @@ class SegmentEncoder:
         """For each text, the values of its segments in order."""
         parts = [segments(text, self.spaces_count) for text in texts]
         new = list(set().union(*parts).difference(self.known))
-        if len(new) + len(self.known) > REMEMBERED:
+        self.characters += sum(map(len, new))
+        if len(new) + len(self.known) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             self.known = {}
             new = list(set().union(*parts))
-        long = [segment for segment in new if len(segment) > REMEMBERED_CHARACTERS]
+            self.characters = sum(map(len, new))
         if not self.spaces_count:
             plain = [segment for segment in new if segment.isalpha()]
             new = [segment for segment in new if not segment.isalpha()]
@@ -86,10 +88,7 @@ class SegmentEncoder:
                 batch = new[first:last]
                 self.known.update(zip(batch, map(self.value, self._ids(batch)), strict=True))
                 first, size = last, 0
-        out = [list(map(self.known.__getitem__, part)) for part in parts]
-        for segment in long:
-            del self.known[segment]
-        return out
+        return [list(map(self.known.__getitem__, part)) for part in parts]
 
 
 @lru_cache(4)
