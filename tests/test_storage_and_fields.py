@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tests.helpers import lines_frame, rows_of
 from tutorlake.functions import format_business_day
 from tutorlake.functions.json_fields import json_text, json_timestamp
+from tutorlake.sources.ingest import clean_lines
+from tutorlake.sources.logspecs import SPECS
 from tutorlake.operators.joins import broadcast_within
 from tutorlake.operators.ranking import value_ranks
 from tutorlake.plans.quizzes import distinct_users_estimate
@@ -23,6 +25,14 @@ def test_text_field_ignores_numbers_of_nested_objects(spark):
     assert _field(spark, '{"x":{"orderid":5},"orderid":12.50}', text) == "12.50"
 
 
+def test_text_of_equal_numbers_in_nested_objects(spark):
+    """The literal is the line's own, whatever nested objects, lists and quoted braces hold."""
+    lines = ['{"x":{"orderid":5.0},"orderid":5}', '{"x":[{"y":{"orderid":5.0}},{"orderid":"a\\"}"}],"t":"{\\"orderid\\":5.0","orderid":5}',
+             '{"orderid":5.00,"x":{"orderid":5}}', '{"orderid":5e0}', '{"orderid":"{[5.0"}', '{"x":{"orderid":5}}']
+    got = clean_lines(lines_frame(spark, lines).repartition(1), SPECS["course_payment"]).select("orderid").collect()
+    assert sorted(str(r.orderid) for r in got) == sorted(["5", "5", "5.00", "5e0", "{[5.0", "None"])
+
+
 def test_timestamps_need_a_full_date(spark):
     time = json_timestamp("p", "t").cast("string")
     assert _field(spark, '{"t":"12:30:00"}', time) is None

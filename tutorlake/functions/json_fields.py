@@ -40,6 +40,23 @@ def is_json_object(line: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & F.coalesce(line.rlike(r"^\s*\{"), F.lit(False))
 
 
+# A string that is no key, a whole object or list inside another one, and the sign that there is one.
+_STRING = r'("[^"\\]*"\s*:)|"(?:[^"\\]|\\.)*"'
+_INNER = r"[\[{][^\[\]{}]*[\]}]"
+_NESTED = r"[\[{:,]\s*[\[{]"
+
+
+def top_level(line: Column) -> Column:
+    """The line without what stands inside nested objects and lists, for ``text_sql``.
+
+    Lines with nesting, which are rare, lose their text values as well.
+    """
+    body = F.regexp_replace(F.regexp_replace(line, r"^\s*\{", ""), _STRING, "$1")
+    levels = F.sequence(F.lit(0), F.regexp_count(body, F.lit(r"[\[{]")))
+    flat = F.aggregate(levels, body, lambda text, _: F.regexp_replace(text, _INNER, ""))
+    return F.when(line.rlike(_NESTED), F.concat(F.lit("{"), flat)).otherwise(line)
+
+
 def _get(parsed: str, key: str, type_name: str = "string") -> str:
     return f"try_variant_get({parsed}, '$.{key}', '{type_name}')"
 
@@ -54,8 +71,8 @@ def _number_text(parsed: str, line: str, key: str) -> str:
     """The literal text of an unquoted number stored under the top-level ``key``.
 
     A key can only be preceded by ``{`` or ``,`` (and blanks) outside a string,
-    so a look-alike inside a quoted value never matches.  Nested objects may use
-    the same key, so the literal must have the value that the line's own key has.
+    so a look-alike inside a quoted value never matches.  ``line`` is the ``top_level`` of a
+    line, as nested objects may use the same key.
     """
     pattern = r'[{,]\\s*"' + key + r'"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)'
     own = f"try_variant_get({parsed}, '$.{key}', 'variant')"

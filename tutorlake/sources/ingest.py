@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from tutorlake.functions.codes import decode_reg_source
 from tutorlake.functions.json_fields import (
-    int_sql, is_json_object, money_sql, parse_line, score_sql, text_sql, timestamp_sql,
+    int_sql, is_json_object, money_sql, parse_line, score_sql, text_sql, timestamp_sql, top_level,
 )
 from tutorlake.functions.masking import mask_fullname, mask_password, mask_phone
 from tutorlake.sources.logspecs import KIND_TYPES, LINE_TABLES, SPECS, Field, LogSpec
 from tutorlake.sources.raw import DIMENSION_LINE_SCHEMA, LINE_SCHEMA, read_lines, spread, table_path
 
 _PARSED = "__parsed"
+_TOP = "__top"
 
 
-def field_sql(f: Field, parsed: str = _PARSED, line: str = "line") -> str:
+def field_sql(f: Field, parsed: str = _PARSED, line: str = _TOP) -> str:
     """SQL expression of one cleaned column, aliased to its name."""
     if f.kind in ("int", "long", "sint"):
         expr = int_sql(parsed, f.keys, KIND_TYPES[f.kind], missing_as_zero=f.kind != "sint")
@@ -52,7 +53,7 @@ def _parsed_objects(lines: DataFrame) -> DataFrame:
     were spread over the cluster, not inside the scan that feeds the spread.
     """
     line = F.col("line")
-    return (lines.select("line_id", line, parse_line(line).alias(_PARSED), F.spark_partition_id().alias(_SPLIT))
+    return (lines.select("line_id", line, parse_line(line).alias(_PARSED), top_level(line).alias(_TOP), F.spark_partition_id().alias(_SPLIT))
             .where((F.col(_SPLIT) >= 0) & is_json_object(line, F.col(_PARSED))))
 
 
@@ -81,7 +82,7 @@ def checked_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
     A line that is a JSON object has its cleaned columns, any other its text in ``rejected``.
     """
     line, parsed = F.col("line"), F.col(_PARSED)
-    checked = lines.select(line, parse_line(line).alias(_PARSED)).withColumn("kept", F.coalesce(is_json_object(line, parsed), F.lit(False)))
+    checked = lines.select(line, parse_line(line).alias(_PARSED), top_level(line).alias(_TOP)).withColumn("kept", F.coalesce(is_json_object(line, parsed), F.lit(False)))
     return _cleaned(checked.withColumn("rejected", F.when(~F.col("kept"), line)), spec, "kept", "rejected")
 
 
