@@ -1,5 +1,7 @@
 """The four sales-detail strategies give the same rows; plans avoid the shuffles they promise to."""
 
+import glob
+import os
 from decimal import Decimal
 
 import pytest
@@ -8,6 +10,7 @@ from tests.helpers import same_rows
 from tutorlake.plans import sales as S
 from tutorlake.plans.warehouse import Warehouse
 from tutorlake.sources.ingest import clean_table
+from tutorlake.sources.tables import update_bucketed
 
 DAY = "20260304"
 
@@ -26,8 +29,8 @@ def test_strategies_agree(spark, medium, inputs, scratch):
     with pytest.raises(ValueError, match="too large"):
         S.sales_detail_broadcast(*inputs, most_bytes=0)
     wh = Warehouse(spark, f"{scratch}/sales_wh")
-    cart_b = S.save_bucketed(spark, clean_table(spark, medium, "cart"), S.CART_BUCKETED, wh, 8)
-    pay_b = S.save_bucketed(spark, clean_table(spark, medium, "course_payment"), S.PAYMENT_BUCKETED, wh, 8)
+    cart_b = S.ingest_cart_bucketed(spark, medium, wh.root, 8)
+    pay_b = S.ingest_course_payment_bucketed(spark, medium, wh.root, 8)
     assert same_rows(plain, S.sales_detail_from_buckets(cart_b, pay_b, inputs[1], DAY))
 
 
@@ -58,10 +61,28 @@ def test_plans(spark, medium, inputs, scratch, capsys):
     S.sales_detail_broadcast(*inputs).explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
     wh = Warehouse(spark, f"{scratch}/sales_plan")
-    cart_b = S.save_bucketed(spark, clean_table(spark, medium, "cart"), S.CART_BUCKETED, wh, 8)
-    pay_b = S.save_bucketed(spark, clean_table(spark, medium, "course_payment"), S.PAYMENT_BUCKETED, wh, 8)
+    cart_b = S.ingest_cart_bucketed(spark, medium, wh.root, 8)
+    pay_b = S.ingest_course_payment_bucketed(spark, medium, wh.root, 8)
     S.sales_detail_from_buckets(cart_b, pay_b, inputs[1], DAY).explain()
     plan = capsys.readouterr().out
     join_part = plan[plan.index("SortMergeJoin"):]
     assert "Bucketed: true" in join_part
     assert "Exchange hashpartitioning" not in join_part.split("BroadcastExchange")[0]
+
+
+def test_bucketed_tables_write_changed_days_only(spark, scratch):
+    path = f"{scratch}/changed_days"
+    files = lambda: {os.path.relpath(f, path) for f in glob.glob(f"{path}/**/*.parquet", recursive=True)}
+    rows = [(f"O{i}", i, day) for i in range(20) for day in ("20260302", "20260303", None)]
+    frame = lambda rows: spark.createDataFrame(rows, "orderid string, n int, dt string")
+    assert update_bucketed(frame(rows), "changed_days", path, "orderid", 4)
+    first = files()
+    assert not update_bucketed(frame(rows[::-1]), "changed_days", path, "orderid", 4)
+    assert files() == first
+
+    rows += [("O99", 1, "20260303"), ("O99", 1, "20260304")]  # a late row and a new day
+    assert update_bucketed(frame(rows), "changed_days", path, "orderid", 4)
+    assert {f for f in files() if "dt=20260303" not in f and "dt=20260304" not in f} == {f for f in first if "dt=20260303" not in f}
+    assert same_rows(spark.table("changed_days").select("orderid", "n", "dt"), frame(rows))
+    assert update_bucketed(frame(rows[:3]), "changed_days", path, "orderid", 4)
+    assert same_rows(spark.table("changed_days").select("orderid", "n", "dt"), frame(rows[:3]))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,9 @@ from tutorlake.plans import members as M
 from tutorlake.plans import quizzes as Q
 from tutorlake.plans import sales as S
 from tutorlake.plans.warehouse import Warehouse
-from tutorlake.sources.ingest import ingest_log
+from tutorlake.sources.ingest import checked_lines
 from tutorlake.sources.logspecs import MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS, SPECS
+from tutorlake.sources.raw import read_lines
 from tutorlake.sources.tables import partition_row_counts, replace_slice
 
 INGEST_QUERY = {name: f"ingest_{name}" for name in SPECS}
@@ -57,16 +59,19 @@ class DayRun:
         return written
 
     def load_log(self, name: str, root: str, day_only: bool) -> DataFrame:
-        """Clean one log, quarantine its rejects, write its table; return what was written."""
+        """Clean one log, quarantine its rejects, write its table; return what was written.
+
+        The lines are parsed once; rows and rejects are both written from that.
+        """
         spec = SPECS[name]
-        ingested = ingest_log(self.spark, root, name)
-        clean = ingested.clean
-        has_day = "dt" in spec.partition_cols
-        if day_only and has_day:
-            clean = clean.where(F.col("dt") == self.day)
-        replace_slice(ingested.rejects, self.wh.path("rejects"), ("source",), {"source": spec.log_file or spec.source_table})
-        return self.write(clean, f"dwd_{name}", INGEST_QUERY[name], spec.partition_cols,
-                          day_only=day_only and has_day)
+        day_only = day_only and "dt" in spec.partition_cols
+        lines = read_lines(self.spark, root, spec.source_table, spec.log_file)
+        checked = checked_lines(lines, spec, self.day if day_only else None).persist(StorageLevel.DISK_ONLY)
+        rejects = checked.where("not kept").select(F.lit(spec.source).alias("source"), "line_id", F.col("rejected").alias("line"))
+        replace_slice(rejects, self.wh.path("rejects"), ("source",), {"source": spec.source})
+        written = self.write(checked.where("kept").select(*spec.columns), f"dwd_{name}", INGEST_QUERY[name], spec.partition_cols, day_only=day_only)
+        checked.unpersist()
+        return written
 
     def summary(self) -> DataFrame:
         return _union(self.counts).select("table_name", "dt", "dn", F.col("rows").cast("bigint"))
@@ -168,7 +173,7 @@ def run_quiz_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
 
 
 def run_sales_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, strategy: str = "plain",
-                  warehouse: str | None = None, buckets: int = S.DEFAULT_BUCKETS) -> DataFrame:
+                  warehouse: str | None = None, buckets: int | None = None) -> DataFrame:
     """Course sales for ``day``: three logs, then the sales detail by ``strategy``."""
     if strategy not in S.STRATEGIES:
         raise ValueError(f"strategy must be one of {S.STRATEGIES}")
@@ -177,10 +182,8 @@ def run_sales_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, strate
     t = {name: run.load_log(name, root, day_only=True) for name in SALES_LOGS}
     query = "sales_detail" if strategy == "plain" else f"sales_detail_{strategy}"
     if strategy == "bucketed":
-        cart_all = ingest_log(spark, root, "cart").clean
-        pay_all = ingest_log(spark, root, "course_payment").clean
-        cart_b = S.save_bucketed(spark, cart_all, S.CART_BUCKETED, wh, buckets)
-        pay_b = S.save_bucketed(spark, pay_all, S.PAYMENT_BUCKETED, wh, buckets)
+        cart_b = S.ingest_cart_bucketed(spark, root, wh.root, buckets)
+        pay_b = S.ingest_course_payment_bucketed(spark, root, wh.root, buckets)
         run.counts.append(partition_row_counts(cart_b, "ingest_cart_bucketed"))
         run.counts.append(partition_row_counts(pay_b, "ingest_course_payment_bucketed"))
         detail = S.sales_detail_from_buckets(cart_b, pay_b, t["sale_course"], day)

@@ -76,14 +76,20 @@ def clean_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
     return _cleaned(_parsed_objects(lines), spec)
 
 
-def checked_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
+def checked_lines(lines: DataFrame, spec: LogSpec, day: str | None = None) -> DataFrame:
     """Every line, parsed once: ``kept`` tells rows of the table from rejects.
 
     A line that is a JSON object has its cleaned columns, any other its text in ``rejected``.
+    With a ``day``, rows of other days are left out, but no rejects.  Other columns of
+    ``lines`` stay.
     """
-    line, parsed = F.col("line"), F.col(_PARSED)
-    checked = lines.select(line, parse_line(line).alias(_PARSED), top_level(line).alias(_TOP)).withColumn("kept", F.coalesce(is_json_object(line, parsed), F.lit(False)))
-    return _cleaned(checked.withColumn("rejected", F.when(~F.col("kept"), line)), spec, "kept", "rejected")
+    line, parsed, others = F.col("line"), F.col(_PARSED), [c for c in lines.columns if c != "line"]
+    checked = lines.select(*others, line, parse_line(line).alias(_PARSED), top_level(line).alias(_TOP), F.spark_partition_id().alias(_SPLIT))
+    checked = checked.withColumn("kept", F.coalesce(is_json_object(line, parsed), F.lit(False)))
+    out = _cleaned(checked.withColumn("rejected", F.when(~F.col("kept"), line)), spec, "kept", "rejected", _SPLIT, *others)
+    if day is not None:
+        out = out.where((F.col(_SPLIT) >= 0) & (~F.col("kept") | (F.col("dt") == day)))  # see _parsed_objects
+    return out.drop(_SPLIT)
 
 
 def reject_lines(lines: DataFrame, source: Column | str) -> DataFrame:

@@ -55,15 +55,3 @@ def read_topic(spark: SparkSession, root: str, name: str = "register_topic") ->
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """A consumer-offset ledger (groupid, topic, partition, untilOffset)."""
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-
-
-def read_text_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """A raw log file (or folder) as ``line_id``, ``line``.
-
-    ``line_id`` is unique and increasing within a file split, not the line's
-    position.  ``min_partitions`` asks for at least that many input splits.
-    """
-    df = spark.read.text(path)
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
-    return df.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))

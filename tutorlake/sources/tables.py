@@ -9,29 +9,10 @@ without forcing a whole partition (``webA`` holds most rows) into one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CODECS = ("snappy", "gzip", "lz4", "zstd", "none")
-
-
-def write_partitioned(df: DataFrame, path: str, partition_cols=("dt", "dn"), mode: str = "overwrite",
-                      compression: str = "snappy", max_records_per_file: int | None = None) -> None:
-    """Write ``df`` under ``path`` partitioned by ``partition_cols``.
-
-    ``mode='overwrite'`` replaces only the partitions present in ``df``;
-    ``mode='append'`` adds files, as a plain daily append would.
-    """
-    if compression not in CODECS:
-        raise ValueError(f"unsupported codec {compression!r}; choose one of {CODECS}")
-    writer = (df.hint("rebalance", *partition_cols).write.mode(mode)
-              .option("partitionOverwriteMode", "dynamic")
-              .option("compression", compression))
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.partitionBy(*partition_cols).parquet(path)
-
-
 def replace_slice(df: DataFrame, path: str, partition_cols=("dt", "dn"), fixed: dict[str, str] | None = None,
                   order_by: dict[str, bool] | None = None) -> None:
     """Replace the part of the table where the leading partition columns have the ``fixed`` values.
@@ -51,24 +32,46 @@ def replace_slice(df: DataFrame, path: str, partition_cols=("dt", "dn"), fixed:
     (writer.partitionBy(*rest) if rest else writer).parquet(folder)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a partitioned table; pass the schema so ``dt`` stays text."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """The Parquet table at ``path``; without rows when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _days(rows: DataFrame) -> dict[str | None, tuple]:
+    """Number of rows of each day, and a sum of hashes that changes with them."""
+    row = F.xxhash64(*[F.col(c) for c in sorted(rows.columns)]).cast("decimal(38,0)")
+    return {day.dt: (day.rows, day.hashes) for day in rows.groupBy("dt").agg(F.count("*").alias("rows"), F.sum(row).alias("hashes")).collect()}
 
 
-def write_bucketed(df: DataFrame, table: str, path: str, bucket_col: str, buckets: int,
-                   compression: str = "snappy") -> None:
-    """Overwrite a catalog table bucketed and sorted by ``bucket_col``.
+def update_bucketed(df: DataFrame, table: str, path: str, bucket_col: str, buckets: int, compression: str = "snappy") -> bool:
+    """Bring a catalog table up to date with ``df``; True if anything had to be written.
 
-    Two tables bucketed on the join key with the same bucket count join
-    without a shuffle.
+    The table is partitioned by ``dt``, and each day is bucketed and sorted by ``bucket_col``:
+    tables with equal buckets join on that column without a shuffle.  Only days whose rows
+    changed are written; if a day has gone, the whole table is.  Files of another number of
+    buckets lie in a folder of their own.
     """
-    (df.write.mode("overwrite").option("compression", compression)
-     .bucketBy(buckets, bucket_col).sortBy(bucket_col)
-     .option("path", path).saveAsTable(table))
+    spark, folder = df.sparkSession, f"{path}/buckets-{buckets}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    old, new = _days(read_if_written(spark, columns, folder).select(*df.columns)), _days(df)
+    mode = "dynamic" if new.keys() >= old.keys() else "static"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")  # the files stay
+    spark.sql(f"""CREATE TABLE {table} ({columns}) USING parquet OPTIONS (partitionOverwriteMode '{mode}', compression '{compression}')
+                  PARTITIONED BY (dt) CLUSTERED BY ({bucket_col}) SORTED BY ({bucket_col}) INTO {buckets} BUCKETS LOCATION '{folder}'""")
+    if old:
+        spark.catalog.recoverPartitions(table)
+    changed = [day for day in old | new if old.get(day) != new.get(day)]
+    if not changed:
+        return False
+    is_changed = F.col("dt").isin([day for day in changed if day is not None])
+    rows = df if mode == "static" else df.where(is_changed | F.col("dt").isNull() if None in changed else is_changed)
+    rows.select(*spark.table(table).columns).repartition(buckets, bucket_col).write.mode("overwrite").insertInto(table)
+    return True
 
 
 def partition_row_counts(df: DataFrame, table_name: str, partition_cols=("dt", "dn")) -> DataFrame:
@@ -77,8 +80,3 @@ def partition_row_counts(df: DataFrame, table_name: str, partition_cols=("dt", "
     return (df.groupBy(dt.alias("dt"), F.col("dn"))
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(table_name).alias("table_name"), "dt", "dn", "rows"))
-
-
-def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
-    """First ``n`` rows of a report in its order (a bounded top-n, not a collect)."""
-    return df.orderBy(*order_by).limit(n)
