@@ -11,8 +11,9 @@ all units move in sweeps over the texts: tasks add up which classes stand before
 each unit, and choose its class given the bigrams of all classes.
 
 Word counts cover the whole corpus and are too many for one machine.  Each block of texts
-sends its distinct words, and where they occur, to the tasks that own them; those know the
-corpus counts and answer with one sum of logarithms for each document.  The driver and every
+sends its distinct words, each once, to the tasks that own them; those add up the corpus
+counts and answer with them, and the block, which has kept where its words occur, adds up
+their logarithms for each document.  The driver and every
 task hold the hash and class of each clustered word, nine bytes for each.
 """
 
@@ -60,9 +61,9 @@ def tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             found.rows + np.arange(len(found.rows)))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Distinct words of blocks of texts, dealt out by their leading bits."""
-    bits, task, number = parts.bit_length() - 1, TaskContext.get().partitionId(), 0
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts, a row each: their distinct words in order, and in which documents each occurs."""
+    task, number = TaskContext.get().partitionId(), 0
 
     def block(texts: list[tuple]) -> pa.RecordBatch:
         size = np.concatenate([np.diff(bounds) for *_, bounds in texts])
@@ -72,18 +73,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
         order = np.argsort(word, kind="stable")
         word, ending, owner = word[order], ending[order], owner[order]
         first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-        count = np.diff(np.concatenate([first, [len(word)]]))
+        count = np.diff(np.concatenate([first, [len(word)]])).astype(np.uint32)
         learnt = np.add.reduceat(train[owner], first, dtype=np.uint32)
-        limits = np.arange(1, parts, dtype=np.uint64) << np.uint64(64 - bits)
-        cuts = np.searchsorted(word[first], limits)
-        deal = lambda x, at: pa.array([y.tobytes() for y in np.split(x, at)], pa.binary())
-        once = lambda x: pa.array([x.tobytes(), *[b""] * (parts - 1)], pa.binary())
-        return pa.RecordBatch.from_pydict({
-            "part": pa.array(range(parts), pa.int32()), "block": pa.array([task << 32 | number] * parts, pa.int64()),
-            "docs": pa.array([len(size)] * parts, pa.int32()),
-            "word": deal(word[first], cuts), "learnt": deal(learnt, cuts), "count": deal(count.astype(np.uint32), cuts),
-            "ending": deal(ending[first], cuts), "owner": deal(owner, np.searchsorted(word, limits)),
-            "doc": once(doc), "key": once(key), "train": once(train), "size": once(size.astype(np.int64))})
+        values = {"word": word[first], "learnt": learnt, "ending": ending[first], "count": count, "owner": owner,
+                  "doc": doc, "key": key, "train": train, "size": size.astype(np.int64)}
+        return pa.RecordBatch.from_pydict({"block": pa.array([task << 32 | number], pa.int64())}
+                                          | {name: pa.array([x.tobytes()], pa.binary()) for name, x in values.items()})
 
     waiting, held, rows = [], 0, 0
     for batch in batches:
@@ -99,10 +94,23 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
         yield block(waiting)
 
 
-_BLOCK = ("part int, block long, docs int, word binary, learnt binary, count binary, ending binary, owner binary, "
-          "doc binary, key binary, train binary, size binary")
-_ANSWER = ("block long, logs binary, known binary, doc binary, key binary, train binary, size binary, "
-           "frequent binary, often binary, frequent_ending binary, kinds binary, total long")
+_BLOCK = ("block long, word binary, learnt binary, ending binary, count binary, owner binary, doc binary, key binary, "
+          "train binary, size binary")
+_QUESTION = "part int, block long, word binary, learnt binary, ending binary"
+_ANSWER = "part int, block long, often binary, frequent binary, frequent_ending binary, kinds binary, total long"
+_KINDS = {"word": np.uint64, "learnt": np.uint32, "ending": np.uint16}
+
+
+def _ask(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct words, once, dealt out by their leading bits."""
+    limits = np.arange(1, parts, dtype=np.uint64) << np.uint64(65 - parts.bit_length())
+    for batch in batches:
+        for row in batch.to_pylist():
+            each = {name: np.frombuffer(row[name], kind) for name, kind in _KINDS.items()}
+            cuts = np.searchsorted(each["word"], limits)
+            yield pa.RecordBatch.from_pydict(
+                {"part": pa.array(range(parts), pa.int32()), "block": pa.array([row["block"]] * parts, pa.int64())}
+                | {name: pa.array([y.tobytes() for y in np.split(x, cuts)], pa.binary()) for name, x in each.items()})
 
 
 def _clustered(word: np.ndarray, often: np.ndarray) -> np.ndarray:
@@ -113,37 +121,32 @@ def _clustered(word: np.ndarray, often: np.ndarray) -> np.ndarray:
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Corpus counts of the words of one part, as sums for each block's documents; the words to cluster."""
-    each = {name: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)] for name, kind in
-            (("word", np.uint64), ("learnt", np.uint32), ("count", np.uint32), ("ending", np.uint16), ("owner", np.uint16))}
+    """Corpus counts of the words of one part, for each block that asked; the words to cluster."""
+    each = {name: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)] for name, kind in _KINDS.items()}
     distinct, first, which = np.unique(np.concatenate(each["word"]), return_index=True, return_inverse=True)
     learnt = np.bincount(which, np.concatenate(each["learnt"]), len(distinct)).astype(np.int64)
     ending = np.concatenate(each["ending"])[first]
-    value, known = np.log10(learnt + 0.5), learnt > 0
-    logs, seen, at = [], [], 0
-    for docs, word, count, owner in zip(table.column("docs").to_pylist(), each["word"], each["count"], each["owner"], strict=True):
-        own = which[at:at + len(word)]
-        logs.append(np.bincount(owner, np.repeat(value[own], count), docs).tobytes())
-        seen.append(np.bincount(owner, np.repeat(known[own], count), docs).astype(np.int32).tobytes())
-        at += len(word)
-    top = _clustered(distinct, learnt)
-    nothing = [b""] * len(logs)
-    out = {"block": [*table.column("block").to_pylist(), None], "logs": [*logs, b""], "known": [*seen, b""]}
-    out |= {name: [*table.column(name).to_pylist(), b""] for name in ("doc", "key", "train", "size")}
-    out |= {"frequent": [*nothing, distinct[top].tobytes()], "often": [*nothing, learnt[top].tobytes()],
-            "frequent_ending": [*nothing, ending[top].tobytes()],
-            "kinds": [*nothing, np.bincount(ending[known], minlength=ENDINGS).tobytes()], "total": [*[0] * len(logs), int(learnt.sum())]}
-    kinds = {"block": pa.int64(), "total": pa.int64()}
-    return pa.table({name: pa.array(values, kinds.get(name, pa.binary())) for name, values in out.items()})
-
-
-def _add_up(table: pa.Table) -> pa.Table:
-    """The documents of a block with the sums of all parts."""
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    rows = table.num_rows
-    return pa.table({"doc": read("doc", np.int64), "text_key": read("key", np.int64), "train": read("train", bool),
-                     "n_tokens": read("size", np.int64), "n_known": read("known", np.int32).reshape(rows, -1).sum(0, dtype=np.int64),
-                     "logs": read("logs", np.float64).reshape(rows, -1).sum(0)})
+    often = [_planes(x, 8) for x in np.split(learnt[which], np.cumsum([len(x) for x in each["word"]])[:-1])]
+    top, none = _clustered(distinct, learnt), [b""] * len(often)
+    binary = {"often": [*often, learnt[top].tobytes()], "frequent": [*none, distinct[top].tobytes()], "frequent_ending": [*none, ending[top].tobytes()],
+              "kinds": [*none, np.bincount(ending[learnt > 0], minlength=ENDINGS).tobytes()]}
+    return pa.table({"part": pa.array([*table.column("part").to_pylist(), None], pa.int32()),
+                     "block": pa.array([*table.column("block").to_pylist(), None], pa.int64())}
+                    | {name: pa.array(values, pa.binary()) for name, values in binary.items()}
+                    | {"total": pa.array([*[0] * len(often), int(learnt.sum())], pa.int64())})
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of blocks with the logarithms of their words' counts added up."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            often = np.concatenate([_from_planes(answer["often"], 8) for answer in row["answers"]])
+            count, owner, size = (np.frombuffer(row[name], kind) for name, kind in (("count", np.uint32), ("owner", np.uint16), ("size", np.int64)))
+            add = lambda values: np.bincount(owner, np.repeat(values, count), len(size))
+            yield pa.RecordBatch.from_pydict({
+                "doc": pa.array(np.frombuffer(row["doc"], np.int64)), "text_key": pa.array(np.frombuffer(row["key"], np.int64)),
+                "train": pa.array(np.frombuffer(row["train"], bool)), "n_tokens": pa.array(size), "n_known": pa.array(add(often > 0).astype(np.int64)),
+                "logs": pa.array(add(np.log10(often + 0.5)))})
 
 
 def _f(x: np.ndarray) -> np.ndarray:
@@ -359,10 +362,13 @@ def score_texts(docs: DataFrame, train: Column, *, key: str = "doc_id", text: st
     source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("doc"),
                          F.xxhash64(F.col(text), F.col(key).isNull()).alias("text_key"), F.col(key).isNotNull().alias("has_key"),
                          F.coalesce(train, F.lit(False)).alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    answers = stored(source.select("doc", "text_key", "train", "text").mapInArrow(lambda b: _blocks(b, parts), _BLOCK)
+    blocks = stored(source.select("doc", "text_key", "train", "text").mapInArrow(_blocks, _BLOCK), "word-blocks")
+    answers = stored(blocks.select("block", "word", "learnt", "ending").mapInArrow(lambda b: _ask(b, parts), _QUESTION)
                      .groupBy("part").applyInArrow(_answer, _ANSWER), "word-counts")
-    base = answers.where("block is not null").groupBy("block").applyInArrow(
-        _add_up, "doc long, text_key long, train boolean, n_tokens long, n_known long, logs double")
+    for_block = (answers.where("block is not null").groupBy("block")
+                 .agg(F.sort_array(F.collect_list(F.struct("part", "often"))).alias("answers")))
+    base = (blocks.select("block", "count", "owner", "doc", "key", "train", "size").join(for_block, "block")
+            .mapInArrow(_add_up, "doc long, text_key long, train boolean, n_tokens long, n_known long, logs double"))
 
     # Totals and the words to cluster.
     read = lambda rows, name, kind: np.concatenate([np.zeros(0, kind), *(np.frombuffer(row[name], kind) for row in rows)])

@@ -38,6 +38,8 @@ BLOCK = 2000
 ORDER_BITS = 24
 #: Shingles that occur less often count as equally rare.
 FREQUENT = 4
+#: Shingles whose counts are added up before they are sent.
+BLOCK_SHINGLES = 4_000_000
 _TOKEN_BITS = 52
 _LOW = np.uint64((1 << 46) - 1)
 
@@ -91,23 +93,34 @@ def _rarity(docs: DataFrame, text: str, size: int, parts: int) -> np.ndarray:
     bits = parts.bit_length() - 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Distinct shingles of blocks of texts with their counts, so that a frequent one is sent once a block."""
+        def block() -> pa.RecordBatch:
+            own, times = np.unique(np.concatenate(waiting), return_counts=True)
+            cuts = np.searchsorted(own, np.arange(1, parts, dtype=np.uint64) << np.uint64(32 - bits))
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array(range(parts), pa.int32()), "own": pa.array([_steps(x) for x in np.split(own, cuts)], pa.binary()),
+                "times": pa.array([_planes(x) for x in np.split(times.astype(np.uint32), cuts)], pa.binary())})
+
+        waiting, held = [], 0
         for batch in batches:
             for chunk in chunks(batch.column(0)):
-                own = np.sort(((shingle_sets(chunk, size) >> np.uint64(20)) & np.uint64(0xFFFFFFFF)).astype(np.uint32))
-                cuts = np.searchsorted(own, np.arange(1, parts, dtype=np.uint64) << np.uint64(32 - bits))
-                yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()),
-                                                  "own": pa.array([_steps(x) for x in np.split(own, cuts)], pa.binary())})
+                waiting.append(((shingle_sets(chunk, size) >> np.uint64(20)) & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+                held += len(waiting[-1])
+                if held >= BLOCK_SHINGLES:
+                    yield block()
+                    waiting, held = [], 0
+        if waiting:
+            yield block()
 
     def count(table: pa.Table) -> pa.Table:
-        own = np.sort(np.concatenate([_summed(x, np.uint32) for x in table.column("own")]))
-        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else np.zeros(0, np.int64)
-        times = np.diff(np.concatenate([first, [len(own)]]))
-        first, often = first[times >= FREQUENT], np.log2(times[times >= FREQUENT]).astype(np.uint8)
+        own, which = np.unique(np.concatenate([_summed(x, np.uint32) for x in table.column("own")]), return_inverse=True)
+        times = np.bincount(which, np.concatenate([_whole(x, np.uint32) for x in table.column("times")]), len(own))
+        own, often = own[times >= FREQUENT], np.log2(times[times >= FREQUENT]).astype(np.uint8)
         out = np.zeros(1 << (ORDER_BITS - bits), np.uint8)
-        np.maximum.at(out, (own[first] >> np.uint32(32 - ORDER_BITS)) & np.uint32(len(out) - 1), often)
+        np.maximum.at(out, (own >> np.uint32(32 - ORDER_BITS)) & np.uint32(len(out) - 1), often)
         return pa.table({"part": table.column("part")[:1], "often": pa.array([out.tobytes()], pa.binary())})
 
-    counted = (docs.select(text).mapInArrow(deal, "part int, own binary").groupBy("part").applyInArrow(count, "part int, often binary"))
+    counted = (docs.select(text).mapInArrow(deal, "part int, own binary, times binary").groupBy("part").applyInArrow(count, "part int, often binary"))
     out = np.zeros((parts, 1 << (ORDER_BITS - bits)), np.uint8)
     for row in counted.collect():
         out[row.part] = np.frombuffer(row.often, np.uint8)
