@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tutorlake.llm.segments import encoder, text_batches
 from tutorlake.llm.storage import stored
@@ -36,10 +37,11 @@ def _id_bytes(ids: np.ndarray) -> bytes:
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, *, key: str = "doc_id",
-                     text: str = "text", separator: int = 0) -> DataFrame:
+                     text: str = "text", separator: int = 0, with_ids: bool = False) -> DataFrame:
     """A row for each piece: its document, number, start, length and the CRC-32 of its ids.
 
-    A null text is an empty one, whose only token is the separator.
+    ``with_ids`` adds the token ids themselves, as little-endian 32-bit integers.  A null text
+    is an empty one, whose only token is the separator.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(tokenizer, _id_bytes)
@@ -52,12 +54,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, *, key: str
                     whole = b"".join(values) + end
                     for piece, start in enumerate(range(0, len(whole), step)):
                         own = whole[start:start + step]
-                        rows.append((name, piece, start // 4, len(own) // 4, zlib.crc32(own)))
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)],
-                                                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                        rows.append((name, piece, start // 4, len(own) // 4, zlib.crc32(own), own)[:len(types)])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values(), strict=True)], names=list(types))
 
-    return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(run, PIECES)
+    types = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    if with_ids:
+        types["ids"] = pa.binary()
+    return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(run, PIECES + (", ids binary" if with_ids else ""))
 
 
 @dataclass
@@ -139,7 +142,7 @@ def pack(pieces: DataFrame, capacity: int, *, buckets: int | None = None) -> Dat
         buckets = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = {row.length: row.rows for row in pieces.groupBy("length").agg(F.count("*").alias("rows")).collect()}
     places = plan(counts, capacity)
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    columns = pieces.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,11 +159,12 @@ def pack(pieces: DataFrame, capacity: int, *, buckets: int | None = None) -> Dat
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(sequence), pa.array(offset)],
                                              names=[*columns, "sequence_id", "offset"])
 
-    return numbered(pieces, buckets).mapInArrow(run, f"{PIECES}, sequence_id long, offset long")
+    added = T.StructType(pieces.schema.fields).add("sequence_id", "long").add("offset", "long")
+    return numbered(pieces, buckets).mapInArrow(run, added)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, *, key: str = "doc_id", text: str = "text",
-                   separator: int = 0) -> DataFrame:
-    """Tokenize documents and pack them into sequences of at most ``capacity`` tokens."""
-    pieces = tokenized_pieces(docs, tokenizer, capacity, key=key, text=text, separator=separator)
+                   separator: int = 0, with_ids: bool = False) -> DataFrame:
+    """Tokenize documents and pack them into sequences of at most ``capacity`` tokens; see ``tokenized_pieces``."""
+    pieces = tokenized_pieces(docs, tokenizer, capacity, key=key, text=text, separator=separator, with_ids=with_ids)
     return pack(stored(pieces, "pieces"), capacity)
