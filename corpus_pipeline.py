@@ -60,11 +60,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack the documents into training sequences, a row for each piece of a document.
+    """Pack the documents into training sequences, a row with token ids for each piece of a document.
 
     Null and empty texts take the one token that ends a document; repeated rows are packed again.
     """
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS)
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [
