@@ -7,8 +7,8 @@ have a few times is a unit of its own; rarer words are grouped by their last two
 that every word, seen or not, has a class.
 
 The most frequent words and the endings are clustered first, one after another.  From there
-all units move in sweeps over the texts: tasks add up which classes stand before and after
-each unit, and choose its class given the bigrams of all classes.
+all units move in sweeps over the bigrams of blocks of texts: tasks add up which classes stand
+before and after each unit, and choose its class given the bigrams of all classes.
 
 Word counts cover the whole corpus and are too many for one machine.  Each block of texts
 sends its distinct words, each once, to the tasks that own them; those add up the corpus
@@ -36,9 +36,8 @@ CLUSTERED_FROM = 5
 FREQUENT_WORDS = 1000
 ENDINGS = 512
 CLASSES = 32
-#: Sweeps at most; they end when the log-likelihood rises by less than ``LEAST_RISE`` for each token.
-SWEEPS = 5
-LEAST_RISE = 0.002
+#: A sweep that raises the log-likelihood by less than this for each token hardly matters.
+LEAST_RISE = 0.0005
 #: Units that move at once can spoil each other's gain, so after the first sweep every third unit moves.
 TURNS = 3
 #: Counts kept for a unit: classes before it, classes after it, and itself after itself.
@@ -264,29 +263,22 @@ def _from_planes(x: bytes, width: int = 4) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel().astype(np.int64)
 
 
-def _contexts(docs: DataFrame, units: Units, own: np.ndarray, parts: int) -> DataFrame:
-    """Classes before and after each unit in the training texts, and the class bigrams of each part's units."""
-    step = -(-len(own) // parts)
-
+def _unit_bigrams(docs: DataFrame, units: Units) -> DataFrame:
+    """Blocks of training texts as the units in them and the distinct bigrams of these, each with its count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
-            keys = np.sort(np.concatenate(waiting))
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            often, keys = np.diff(np.concatenate([first, [len(keys)]])), keys[first]
-            cuts = np.searchsorted(keys, np.arange(1, parts) * step * CONTEXTS)
-            places = [np.diff(x, prepend=i * step * CONTEXTS) for i, x in enumerate(np.split(keys, cuts))]
-            return pa.RecordBatch.from_pydict({
-                "part": pa.array(range(parts), pa.int32()), "place": pa.array(map(_planes, places), pa.binary()),
-                "count": pa.array(map(_planes, np.split(often, cuts)), pa.binary())})
+            before, unit = (np.concatenate(x) for x in zip(*waiting, strict=True))
+            here = np.unique(np.concatenate([before, unit]))
+            pair, often = np.unique(np.searchsorted(here, before) * len(here) + np.searchsorted(here, unit), return_counts=True)
+            values = {"units": np.diff(here, prepend=0), "first": np.diff(pair // len(here), prepend=0), "second": pair % len(here), "often": often}
+            return pa.RecordBatch.from_pydict({name: pa.array([_planes(x)], pa.binary()) for name, x in values.items()})
 
         waiting, held = [], 0
         for batch in batches:
             for chunk in chunks(batch.column(0)):
                 word, ending, bounds = tokens(chunk)
                 unit = units.of(word, ending)
-                before = units.previous(unit, bounds)
-                waiting += [unit * CONTEXTS + own[before], before * CONTEXTS + CLASSES + own[unit],
-                            unit[unit == before] * CONTEXTS + 2 * CLASSES]
+                waiting.append((units.previous(unit, bounds), unit))
                 held += len(unit)
                 if held >= BLOCK_TOKENS:
                     yield block()
@@ -294,6 +286,31 @@ def _contexts(docs: DataFrame, units: Units, own: np.ndarray, parts: int) -> Dat
         if waiting:
             yield block()
 
+    return stored(docs.mapInArrow(count, "units binary, first binary, second binary, often binary"), "unit-bigrams")
+
+
+def _contexts(bigrams: DataFrame, own: np.ndarray, parts: int) -> DataFrame:
+    """Classes before and after each unit in the training texts, and the class bigrams of each part's units."""
+    step = -(-len(own) // parts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for columns in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                units, first, second, often = map(_from_planes, columns)
+                units, first = np.cumsum(units), np.cumsum(first)
+                classes, size = own[units].astype(np.int64), len(units) * CONTEXTS
+                total = np.bincount(second * CONTEXTS + classes[first], often, size)
+                total += np.bincount(first * CONTEXTS + CLASSES + classes[second], often, size)
+                same = first == second
+                total += np.bincount(first[same] * CONTEXTS + 2 * CLASSES, often[same], size)
+                at = np.flatnonzero(total)
+                keys, often = units[at // CONTEXTS] * CONTEXTS + at % CONTEXTS, total[at].astype(np.int64)
+                cuts = np.searchsorted(keys, np.arange(1, parts) * step * CONTEXTS)
+                places = [np.diff(x, prepend=i * step * CONTEXTS) for i, x in enumerate(np.split(keys, cuts))]
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(range(parts), pa.int32()), "place": pa.array(map(_planes, places), pa.binary()),
+                    "count": pa.array(map(_planes, np.split(often, cuts)), pa.binary())})
+
     def add(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         total = np.zeros(step * CONTEXTS, np.int64)
@@ -304,7 +321,7 @@ def _contexts(docs: DataFrame, units: Units, own: np.ndarray, parts: int) -> Dat
         return pa.table({"part": pa.array([part], pa.int32()), "contexts": pa.array([_planes(total, 8)], pa.binary()),
                          "pairs": pa.array([(np.eye(CLASSES)[here].T @ after).tobytes()], pa.binary())})
 
-    return stored(docs.mapInArrow(count, "part int, place binary, count binary").groupBy("part")
+    return stored(bigrams.mapInArrow(count, "part int, place binary, count binary").groupBy("part")
                   .applyInArrow(add, "part int, contexts binary, pairs binary"), "word-contexts")
 
 
@@ -333,20 +350,25 @@ def _moved(contexts: DataFrame, pairs: np.ndarray, own: np.ndarray, parts: int,
 
 
 def cluster(docs: DataFrame, units: Units, own: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Move all units between classes, starting from ``own``; returns their classes and the class bigrams."""
-    best = None
-    for turn in range(SWEEPS + 1):
-        contexts = _contexts(docs, units, own, parts)
+    """Move all units between classes, starting from ``own``; returns their classes and the class bigrams.
+
+    Sweeps go on until ``TURNS`` of them in a row, in which every unit has its turn, hardly
+    raise the likelihood any more.
+    """
+    bigrams, best, turn, idle = _unit_bigrams(docs, units), None, 0, 0
+    while idle < TURNS:
+        contexts = _contexts(bigrams, own, parts)
         pairs = sum((np.frombuffer(row.pairs).reshape(CLASSES, CLASSES) for row in contexts.select("pairs").collect()),
                     np.zeros((CLASSES, CLASSES)))
         likelihood = _f(pairs).sum() - _f(pairs.sum(0)).sum() - _f(pairs.sum(1)).sum()
         rise = np.inf if best is None else likelihood - best[0]
+        idle = 0 if rise > LEAST_RISE * pairs.sum() else idle + 1
         if rise > 0:
-            best = likelihood, own, pairs
-        if rise <= LEAST_RISE * pairs.sum() or turn == SWEEPS:
-            break
+            best = likelihood, own, pairs, contexts
+        _, own, pairs, contexts = best
         own = _moved(contexts, pairs, own, parts, turn)
-    return best[1:]
+        turn += 1
+    return best[1:3]
 
 
 def score_texts(docs: DataFrame, train: Column, *, key: str = "doc_id", text: str = "text") -> DataFrame:
