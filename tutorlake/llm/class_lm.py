@@ -43,7 +43,7 @@ TURNS = 3
 #: Counts kept for a unit: classes before it, classes after it, and itself after itself.
 CONTEXTS = 2 * CLASSES + 1
 #: Tokens in a block of texts.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 END = np.uint64(0xE5D)
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -298,18 +298,18 @@ def _contexts(bigrams: DataFrame, own: np.ndarray, parts: int) -> DataFrame:
             for columns in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 units, first, second, often = map(_from_planes, columns)
                 units, first = np.cumsum(units), np.cumsum(first)
-                classes, size = own[units].astype(np.int64), len(units) * CONTEXTS
-                total = np.bincount(second * CONTEXTS + classes[first], often, size)
-                total += np.bincount(first * CONTEXTS + CLASSES + classes[second], often, size)
-                same = first == second
-                total += np.bincount(first[same] * CONTEXTS + 2 * CLASSES, often[same], size)
-                at = np.flatnonzero(total)
-                keys, often = units[at // CONTEXTS] * CONTEXTS + at % CONTEXTS, total[at].astype(np.int64)
-                cuts = np.searchsorted(keys, np.arange(1, parts) * step * CONTEXTS)
-                places = [np.diff(x, prepend=i * step * CONTEXTS) for i, x in enumerate(np.split(keys, cuts))]
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array(range(parts), pa.int32()), "place": pa.array(map(_planes, places), pa.binary()),
-                    "count": pa.array(map(_planes, np.split(often, cuts)), pa.binary())})
+                classes, same = own[units].astype(np.int64), first == second
+                # One kind of context at a time: a block has many units, and most of them few contexts.
+                for start, width, unit, of, times in ((0, CLASSES, second, classes[first], often), (CLASSES, CLASSES, first, classes[second], often),
+                                                      (2 * CLASSES, 1, first[same], 0, often[same])):
+                    total = np.bincount(unit * width + of, times, len(units) * width)
+                    at = np.flatnonzero(total)
+                    keys = units[at // width] * CONTEXTS + start + at % width
+                    cuts = np.searchsorted(keys, np.arange(1, parts) * step * CONTEXTS)
+                    places = [np.diff(x, prepend=i * step * CONTEXTS) for i, x in enumerate(np.split(keys, cuts))]
+                    yield pa.RecordBatch.from_pydict({
+                        "part": pa.array(range(parts), pa.int32()), "place": pa.array(map(_planes, places), pa.binary()),
+                        "count": pa.array(map(_planes, np.split(total[at].astype(np.int64), cuts)), pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
