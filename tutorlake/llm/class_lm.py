@@ -295,8 +295,8 @@ def _contexts(bigrams: DataFrame, own: np.ndarray, parts: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for columns in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                units, first, second, often = map(_from_planes, columns)
+            for row in range(batch.num_rows):
+                units, first, second, often = (_from_planes(column[row].as_buffer()) for column in batch.columns)
                 units, first = np.cumsum(units), np.cumsum(first)
                 classes, same = own[units].astype(np.int64), first == second
                 # One kind of context at a time: a block has many units, and most of them few contexts.
@@ -318,11 +318,13 @@ def _contexts(bigrams: DataFrame, own: np.ndarray, parts: int) -> DataFrame:
             total[np.cumsum(_from_planes(place))] += _from_planes(often)
         here = own[part * step:(part + 1) * step]
         after = total.reshape(step, CONTEXTS)[:len(here), CLASSES:2 * CLASSES]
-        return pa.table({"part": pa.array([part], pa.int32()), "contexts": pa.array([_planes(total, 8)], pa.binary()),
+        at = np.flatnonzero(total)  # most units have few contexts
+        return pa.table({"part": pa.array([part], pa.int32()), "place": pa.array([_planes(np.diff(at, prepend=0))], pa.binary()),
+                         "count": pa.array([_planes(total[at], 8)], pa.binary()),
                          "pairs": pa.array([(np.eye(CLASSES)[here].T @ after).tobytes()], pa.binary())})
 
     return stored(bigrams.mapInArrow(count, "part int, place binary, count binary").groupBy("part")
-                  .applyInArrow(add, "part int, contexts binary, pairs binary"), "word-contexts")
+                  .applyInArrow(add, "part int, place binary, count binary, pairs binary"), "word-contexts")
 
 
 def _moved(contexts: DataFrame, pairs: np.ndarray, own: np.ndarray, parts: int, turn: int) -> np.ndarray:
@@ -331,9 +333,11 @@ def _moved(contexts: DataFrame, pairs: np.ndarray, own: np.ndarray, parts: int,
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                new = own[part * step:(part + 1) * step].copy()
-                total = _from_planes(counts, 8).reshape(step, CONTEXTS)[:len(new)]
+            for row, part in enumerate(batch.column(0).to_pylist()):
+                new, total = own[part * step:(part + 1) * step].copy(), np.zeros(step * CONTEXTS, np.int64)
+                place, count = (batch.column(i)[row].as_buffer() for i in (1, 2))
+                total[np.cumsum(_from_planes(place))] = _from_planes(count, 8)
+                total = total.reshape(step, CONTEXTS)[:len(new)]
                 turns = (np.arange(len(new)) + part * step - turn) % TURNS
                 able = np.flatnonzero(total.any(1) & ((turns == 0) | (turn == 0)))
                 for at in np.split(able, range(256, len(able), 256)):
@@ -344,7 +348,7 @@ def _moved(contexts: DataFrame, pairs: np.ndarray, own: np.ndarray, parts: int,
                 yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "own": pa.array([new.tobytes()], pa.binary())})
 
     out = own.copy()
-    for row in contexts.select("part", "contexts").mapInArrow(choose, "part int, own binary").collect():
+    for row in contexts.select("part", "place", "count").mapInArrow(choose, "part int, own binary").collect():
         out[row.part * step:(row.part + 1) * step] = np.frombuffer(row.own, np.uint8)
     return out
 
