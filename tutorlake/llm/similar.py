@@ -39,7 +39,7 @@ ORDER_BITS = 24
 #: Shingles that occur less often count as equally rare.
 FREQUENT = 4
 #: Shingles whose counts are added up before they are sent.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
 _TOKEN_BITS = 52
 _LOW = np.uint64((1 << 46) - 1)
 
