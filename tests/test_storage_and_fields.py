@@ -66,3 +66,17 @@ def test_ranks_and_users_with_missing_values(spark):
     assert {(r.v, r.rk) for r in ranks.collect()} == {(5, 1), (4, 3)}
     answers = spark.createDataFrame([(1, "d", "n", None), (2, "d", "n", 7)], "paperviewid int, dt string, dn string, userid bigint")
     assert rows_of(distinct_users_estimate(answers), "paperviewid", "users") == [(1, 0), (2, 1)]
+
+
+def test_a_large_site_is_written_by_several_tasks(spark, scratch):
+    """Also when one task made all of its rows."""
+    size, path = "spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{scratch}/large_site"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        replace_slice(spark.range(0, 200_000, 1, 1).withColumn("dn", F.lit("webA")), path, ("dn",))
+    finally:
+        spark.conf.set(size, before)
+    written = spark.read.parquet(path)
+    assert len(written.inputFiles()) > 1
+    assert written.count() == written.distinct().count() == 200_000
