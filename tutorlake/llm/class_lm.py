@@ -7,8 +7,9 @@ have a few times is a unit of its own; rarer words are grouped by their last two
 that every word, seen or not, has a class.
 
 The most frequent words and the endings are clustered first, one after another.  From there
-all units move in sweeps over the bigrams of blocks of texts: tasks add up which classes stand
-before and after each unit, and choose its class given the bigrams of all classes.
+all units move in sweeps.  The corpus counts of unit bigrams are added up once and dealt out by unit,
+so that a task finds which classes stand before and after its units without asking others, and chooses
+their classes given the bigrams of all classes.
 
 Word counts cover the whole corpus and are too many for one machine.  Each block of texts
 sends its distinct words, each once, to the tasks that own them; those add up the corpus
@@ -20,12 +21,13 @@ task hold the hash and class of each clustered word, nine bytes for each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorlake.llm.storage import stored
@@ -40,10 +42,10 @@ CLASSES = 32
 LEAST_RISE = 0.0005
 #: Units that move at once can spoil each other's gain, so after the first sweep every third unit moves.
 TURNS = 3
-#: Counts kept for a unit: classes before it, classes after it, and itself after itself.
-CONTEXTS = 2 * CLASSES + 1
 #: Tokens in a block of texts.
 BLOCK_TOKENS = 1 << 19
+#: Texts and stored rows that a task's Python worker gets at once.
+TEXTS_AT_ONCE, ROWS_AT_ONCE = 1000, 4
 END = np.uint64(0xE5D)
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -125,7 +127,7 @@ def _answer(table: pa.Table) -> pa.Table:
     distinct, first, which = np.unique(np.concatenate(each["word"]), return_index=True, return_inverse=True)
     learnt = np.bincount(which, np.concatenate(each["learnt"]), len(distinct)).astype(np.int64)
     ending = np.concatenate(each["ending"])[first]
-    often = [_planes(x, 8) for x in np.split(learnt[which], np.cumsum([len(x) for x in each["word"]])[:-1])]
+    often = [_planes(x) for x in np.split(learnt[which], np.cumsum([len(x) for x in each["word"]])[:-1])]
     top, none = _clustered(distinct, learnt), [b""] * len(often)
     binary = {"often": [*often, learnt[top].tobytes()], "frequent": [*none, distinct[top].tobytes()], "frequent_ending": [*none, ending[top].tobytes()],
               "kinds": [*none, np.bincount(ending[learnt > 0], minlength=ENDINGS).tobytes()]}
@@ -139,7 +141,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of blocks with the logarithms of their words' counts added up."""
     for batch in batches:
         for row in batch.to_pylist():
-            often = np.concatenate([_from_planes(answer["often"], 8) for answer in row["answers"]])
+            often = np.concatenate([_from_planes(answer["often"]) for answer in row["answers"]])
             count, owner, size = (np.frombuffer(row[name], kind) for name, kind in (("count", np.uint32), ("owner", np.uint16), ("size", np.int64)))
             add = lambda values: np.bincount(owner, np.repeat(values, count), len(size))
             yield pa.RecordBatch.from_pydict({
@@ -254,24 +256,51 @@ def _bigrams(docs: DataFrame, units: Units, parts: int) -> np.ndarray:
     return out.reshape(-1)[:size * size].reshape(size, size)
 
 
-def _planes(x: np.ndarray, width: int = 4) -> bytes:
-    """Counts of ``width`` bytes, all lowest bytes first: small counts leave long runs of zeros, which compress well."""
-    return x.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+def _planes(x: np.ndarray) -> bytes:
+    """Counts in as few bytes as the largest needs, which stand first, all lowest bytes together: long runs of zeros compress well."""
+    width = max(1, -(-int(x.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _from_planes(x: bytes, width: int = 4) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel().astype(np.int64)
+def _from_planes(x: bytes) -> np.ndarray:
+    x = np.frombuffer(x, np.uint8)
+    planes = x[1:].reshape(x[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :x[0]] = planes.T
+    return out.view("<i8").ravel()
 
 
-def _unit_bigrams(docs: DataFrame, units: Units) -> DataFrame:
-    """Blocks of training texts as the units in them and the distinct bigrams of these, each with its count."""
+@contextmanager
+def _rows_in_batch(spark: SparkSession, most: int) -> Iterator[None]:
+    """Send tasks' Python workers ``most`` rows at once: those of blocks and parts have a megabyte or more each."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _unit_bigrams(docs: DataFrame, units: Units, parts: int) -> DataFrame:
+    """The distinct bigrams of units in the training texts, each with its count, dealt out by either unit.
+
+    Unit ``u`` is number ``u // parts`` of part ``u % parts``.  Each part has a row: its units with the
+    units after them, and with those before them.  A pair is one number, stored as its distance from the last.
+    """
+    size = ENDINGS + len(units.words)
+    step = -(-size // parts)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block() -> pa.RecordBatch:
+        def block() -> Iterator[pa.RecordBatch]:
             before, unit = (np.concatenate(x) for x in zip(*waiting, strict=True))
-            here = np.unique(np.concatenate([before, unit]))
-            pair, often = np.unique(np.searchsorted(here, before) * len(here) + np.searchsorted(here, unit), return_counts=True)
-            values = {"units": np.diff(here, prepend=0), "first": np.diff(pair // len(here), prepend=0), "second": pair % len(here), "often": often}
-            return pa.RecordBatch.from_pydict({name: pa.array([_planes(x)], pa.binary()) for name, x in values.items()})
+            for after, this, other in ((True, before, unit), (False, unit, before)):
+                pair, often = np.unique((this % parts * step + this // parts) * size + other, return_counts=True)
+                cuts = np.searchsorted(pair, np.arange(1, parts) * step * size)
+                pairs = [np.diff(x, prepend=i * step * size) for i, x in enumerate(np.split(pair, cuts))]
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(range(parts), pa.int32()), "after": pa.array([after] * parts),
+                    "pair": pa.array([_planes(x) for x in pairs], pa.binary()), "often": pa.array(map(_planes, np.split(often, cuts)), pa.binary())})
 
         waiting, held = [], 0
         for batch in batches:
@@ -281,75 +310,74 @@ def _unit_bigrams(docs: DataFrame, units: Units) -> DataFrame:
                 waiting.append((units.previous(unit, bounds), unit))
                 held += len(unit)
                 if held >= BLOCK_TOKENS:
-                    yield block()
+                    yield from block()
                     waiting, held = [], 0
         if waiting:
-            yield block()
+            yield from block()
 
-    return stored(docs.mapInArrow(count, "units binary, first binary, second binary, often binary"), "unit-bigrams")
+    def add(table: pa.Table) -> pa.Table:
+        out = {"part": pa.array([table.column("part")[0].as_py()], pa.int32())}
+        after = np.asarray(table.column("after"))
+        for side, rows in (("after", np.flatnonzero(after)), ("before", np.flatnonzero(~after))):
+            pair, often = (table.column(name).take(pa.array(rows)) for name in ("pair", "often"))
+            pair = np.concatenate([np.cumsum(_from_planes(x.as_buffer())) for x in pair])
+            order = np.argsort(pair)
+            pair, often = pair[order], np.concatenate([_from_planes(x.as_buffer()) for x in often])[order]
+            first = np.flatnonzero(np.diff(pair, prepend=-1))
+            often = np.add.reduceat(often, first) if len(first) else often
+            out |= {side: pa.array([_planes(np.diff(pair[first], prepend=0))], pa.binary()), f"{side}_often": pa.array([_planes(often)], pa.binary())}
+        return pa.table(out)
 
+    return stored(docs.mapInArrow(count, "part int, after boolean, pair binary, often binary").groupBy("part")
+                  .applyInArrow(add, "part int, after binary, after_often binary, before binary, before_often binary"), "unit-bigrams")
 
-def _contexts(bigrams: DataFrame, own: np.ndarray, parts: int) -> DataFrame:
-    """Classes before and after each unit in the training texts, and the class bigrams of each part's units."""
-    step = -(-len(own) // parts)
 
+def _pairs(pair: pa.Scalar, often: pa.Scalar, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A part's units by their number, the units beside them, and how often."""
+    return *np.divmod(np.cumsum(_from_planes(pair.as_buffer())), size), _from_planes(often.as_buffer())
+
+
+def _class_bigrams(bigrams: DataFrame, own: np.ndarray, parts: int) -> np.ndarray:
+    """Counts of class bigrams in the training texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES)
         for batch in batches:
-            for row in range(batch.num_rows):
-                units, first, second, often = (_from_planes(column[row].as_buffer()) for column in batch.columns)
-                units, first = np.cumsum(units), np.cumsum(first)
-                classes, same = own[units].astype(np.int64), first == second
-                # One kind of context at a time: a block has many units, and most of them few contexts.
-                for start, width, unit, of, times in ((0, CLASSES, second, classes[first], often), (CLASSES, CLASSES, first, classes[second], often),
-                                                      (2 * CLASSES, 1, first[same], 0, often[same])):
-                    total = np.bincount(unit * width + of, times, len(units) * width)
-                    at = np.flatnonzero(total)
-                    keys = units[at // width] * CONTEXTS + start + at % width
-                    cuts = np.searchsorted(keys, np.arange(1, parts) * step * CONTEXTS)
-                    places = [np.diff(x, prepend=i * step * CONTEXTS) for i, x in enumerate(np.split(keys, cuts))]
-                    yield pa.RecordBatch.from_pydict({
-                        "part": pa.array(range(parts), pa.int32()), "place": pa.array(map(_planes, places), pa.binary()),
-                        "count": pa.array(map(_planes, np.split(total[at].astype(np.int64), cuts)), pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
-        total = np.zeros(step * CONTEXTS, np.int64)
-        for place, often in zip(table.column("place").to_pylist(), table.column("count").to_pylist(), strict=True):
-            total[np.cumsum(_from_planes(place))] += _from_planes(often)
-        here = own[part * step:(part + 1) * step]
-        after = total.reshape(step, CONTEXTS)[:len(here), CLASSES:2 * CLASSES]
-        at = np.flatnonzero(total)  # most units have few contexts
-        return pa.table({"part": pa.array([part], pa.int32()), "place": pa.array([_planes(np.diff(at, prepend=0))], pa.binary()),
-                         "count": pa.array([_planes(total[at], 8)], pa.binary()),
-                         "pairs": pa.array([(np.eye(CLASSES)[here].T @ after).tobytes()], pa.binary())})
+            for part, *row in zip(*batch.columns, strict=True):
+                unit, other, often = _pairs(*row, len(own))
+                total += np.bincount(own[part.as_py()::parts][unit].astype(np.int64) * CLASSES + own[other], often, len(total))
+        yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
 
-    return stored(bigrams.mapInArrow(count, "part int, place binary, count binary").groupBy("part")
-                  .applyInArrow(add, "part int, place binary, count binary, pairs binary"), "word-contexts")
+    rows = bigrams.select("part", "after", "after_often").mapInArrow(count, "total binary").collect()
+    return sum((np.frombuffer(row.total) for row in rows), np.zeros(CLASSES * CLASSES)).reshape(CLASSES, CLASSES)
 
 
-def _moved(contexts: DataFrame, pairs: np.ndarray, own: np.ndarray, parts: int, turn: int) -> np.ndarray:
+def _moved(bigrams: DataFrame, pairs: np.ndarray, own: np.ndarray, parts: int, turn: int) -> np.ndarray:
     """The best class of every unit whose turn it is, all others staying."""
-    step = -(-len(own) // parts)
-
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, part in enumerate(batch.column(0).to_pylist()):
-                new, total = own[part * step:(part + 1) * step].copy(), np.zeros(step * CONTEXTS, np.int64)
-                place, count = (batch.column(i)[row].as_buffer() for i in (1, 2))
-                total[np.cumsum(_from_planes(place))] = _from_planes(count, 8)
-                total = total.reshape(step, CONTEXTS)[:len(new)]
-                turns = (np.arange(len(new)) + part * step - turn) % TURNS
-                able = np.flatnonzero(total.any(1) & ((turns == 0) | (turn == 0)))
+            for part, *row in zip(*batch.columns, strict=True):
+                part = part.as_py()
+                new = own[part::parts].copy()
+
+                def classes(unit: np.ndarray, other: np.ndarray, often: np.ndarray) -> np.ndarray:
+                    return np.bincount(unit * CLASSES + own[other], often, len(new) * CLASSES).reshape(-1, CLASSES)
+
+                unit, other, often = _pairs(*row[:2], len(own))
+                same = unit * parts + part == other
+                right, itself = classes(unit, other, often), np.bincount(unit[same], often[same], len(new))
+                left = classes(*_pairs(*row[2:], len(own)))
+                turns = (np.arange(len(new)) * parts + part - turn) % TURNS
+                able = np.flatnonzero((right.any(1) | left.any(1)) & ((turns == 0) | (turn == 0)))
                 for at in np.split(able, range(256, len(able), 256)):
-                    gain = gains(pairs, new[at], total[at, CLASSES:2 * CLASSES], total[at, :CLASSES], total[at, -1])
+                    gain = gains(pairs, new[at], right[at], left[at], itself[at])
                     best = gain.argmax(1)
                     rise = gain[np.arange(len(at)), best] - gain[np.arange(len(at)), new[at]]
                     new[at] = np.where(rise > 1e-6, best, new[at])
                 yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "own": pa.array([new.tobytes()], pa.binary())})
 
     out = own.copy()
-    for row in contexts.select("part", "place", "count").mapInArrow(choose, "part int, own binary").collect():
-        out[row.part * step:(row.part + 1) * step] = np.frombuffer(row.own, np.uint8)
+    for row in bigrams.mapInArrow(choose, "part int, own binary").collect():
+        out[row.part::parts] = np.frombuffer(row.own, np.uint8)
     return out
 
 
@@ -359,20 +387,22 @@ def cluster(docs: DataFrame, units: Units, own: np.ndarray, parts: int) -> tuple
     Sweeps go on until ``TURNS`` of them in a row, in which every unit has its turn, hardly
     raise the likelihood any more.
     """
-    bigrams, best, turn, idle = _unit_bigrams(docs, units), None, 0, 0
+    spark, best, turn, idle = docs.sparkSession, None, 0, 0
+    with _rows_in_batch(spark, TEXTS_AT_ONCE):
+        bigrams = _unit_bigrams(docs, units, parts)
     while idle < TURNS:
-        contexts = _contexts(bigrams, own, parts)
-        pairs = sum((np.frombuffer(row.pairs).reshape(CLASSES, CLASSES) for row in contexts.select("pairs").collect()),
-                    np.zeros((CLASSES, CLASSES)))
+        with _rows_in_batch(spark, ROWS_AT_ONCE):
+            pairs = _class_bigrams(bigrams, own, parts)
         likelihood = _f(pairs).sum() - _f(pairs.sum(0)).sum() - _f(pairs.sum(1)).sum()
         rise = np.inf if best is None else likelihood - best[0]
         idle = 0 if rise > LEAST_RISE * pairs.sum() else idle + 1
         if rise > 0:
-            best = likelihood, own, pairs, contexts
-        _, own, pairs, contexts = best
-        own = _moved(contexts, pairs, own, parts, turn)
+            best = likelihood, own, pairs
+        _, own, pairs = best
+        with _rows_in_batch(spark, ROWS_AT_ONCE):
+            own = _moved(bigrams, pairs, own, parts, turn)
         turn += 1
-    return best[1:3]
+    return best[1:]
 
 
 def score_texts(docs: DataFrame, train: Column, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -388,13 +418,17 @@ def score_texts(docs: DataFrame, train: Column, *, key: str = "doc_id", text: st
     source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("doc"),
                          F.xxhash64(F.col(text), F.col(key).isNull()).alias("text_key"), F.col(key).isNotNull().alias("has_key"),
                          F.coalesce(train, F.lit(False)).alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    blocks = stored(source.select("doc", "text_key", "train", "text").mapInArrow(_blocks, _BLOCK), "word-blocks")
-    answers = stored(blocks.select("block", "word", "learnt", "ending").mapInArrow(lambda b: _ask(b, parts), _QUESTION)
-                     .groupBy("part").applyInArrow(_answer, _ANSWER), "word-counts")
+    spark = docs.sparkSession
+    with _rows_in_batch(spark, TEXTS_AT_ONCE):
+        blocks = stored(source.select("doc", "text_key", "train", "text").mapInArrow(_blocks, _BLOCK), "word-blocks")
+    with _rows_in_batch(spark, ROWS_AT_ONCE):
+        answers = stored(blocks.select("block", "word", "learnt", "ending").mapInArrow(lambda b: _ask(b, parts), _QUESTION)
+                         .groupBy("part").applyInArrow(_answer, _ANSWER), "word-counts")
     for_block = (answers.where("block is not null").groupBy("block")
                  .agg(F.sort_array(F.collect_list(F.struct("part", "often"))).alias("answers")))
-    base = (blocks.select("block", "count", "owner", "doc", "key", "train", "size").join(for_block, "block")
-            .mapInArrow(_add_up, "doc long, text_key long, train boolean, n_tokens long, n_known long, logs double"))
+    with _rows_in_batch(spark, ROWS_AT_ONCE):
+        base = stored(blocks.select("block", "count", "owner", "doc", "key", "train", "size").join(for_block, "block")
+                      .mapInArrow(_add_up, "doc long, text_key long, train boolean, n_tokens long, n_known long, logs double"), "word-scores")
 
     # Totals and the words to cluster.
     read = lambda rows, name, kind: np.concatenate([np.zeros(0, kind), *(np.frombuffer(row[name], kind) for row in rows)])
@@ -409,8 +443,9 @@ def score_texts(docs: DataFrame, train: Column, *, key: str = "doc_id", text: st
     units = Units(word[top])
 
     training = source.where("train").select("text")
-    start = exchange(_bigrams(training, first, parts), CLASSES).astype(np.uint8)
-    own, pairs = cluster(training, units, np.concatenate([start[:ENDINGS], start[first.of(word[top], ending[top])]]), parts)
+    with _rows_in_batch(spark, TEXTS_AT_ONCE):
+        start = exchange(_bigrams(training, first, parts), CLASSES).astype(np.uint8)
+    own, pairs = cluster(training, units, np.concatenate([start[:ENDINGS], start[first.of(word[top], ending[top])]]), 4 * parts)
     in_class = pairs.sum(0)
     kinds_of = np.bincount(own, np.concatenate([kinds, np.ones(len(top))]), CLASSES)
     share = (in_class + 1) / (in_class.sum() + CLASSES)
