@@ -5,6 +5,7 @@ Every input has one row whose values name their table and column, so a swapped c
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -128,6 +129,14 @@ def test_answer_detail_columns(quiz_day):
     assert [r.asDict() for r in got.collect()] == [_expected(ANSWER_SOURCES, quiz_day)]
 
 
+def test_joins_carry_each_dimension_as_one_column(quiz_day, capsys):
+    """Only the last step lays out the wide rows; joins before it would copy every column again."""
+    Q.QuizDay(*quiz_day.values()).detail().explain("formatted")
+    widths = [int(n) for n in re.findall(r"\) Project\nOutput \[(\d+)\]", capsys.readouterr().out)]
+    assert max(widths) == len(Q.ANSWER_DETAIL_COLUMNS)
+    assert sorted(widths)[-2] <= len(quiz_day["answer"].columns) + len(Q.DIMENSIONS)
+
+
 def test_counted_answers_stand_for_their_rows(quiz_day):
     """Repeated dimension rows and two names of a paper view multiply an answer's rows."""
     tables = dict(quiz_day)

@@ -197,19 +197,18 @@ def build_answer_detail(answers: DataFrame, course: DataFrame, chapter: DataFram
     ``match_question`` also joins on the question id).  ``more`` names further columns of
     the answers to keep.
     """
-    a = answers.alias("a")
-
-    def on(alias: str, col: str, other: str | None = None):
-        return (F.col(f"a.{col}") == F.col(f"{alias}.{other or col}")) & (F.col("a.dn") == F.col(f"{alias}.dn"))
-
-    chapter_cond = on("ch", "chapterid")
-    if match_question:
-        chapter_cond = chapter_cond & (F.col("a.questionid") == F.col("ch.questionid"))
-    joined = (a.join(course.alias("co"), on("co", "sitecourseid"))
-              .join(chapter.alias("ch"), chapter_cond)
-              .join(major.alias("ma"), on("ma", "majorid"))
-              .join(paper.alias("pa"), on("pa", "paperviewid"))
-              .join(question.alias("qu"), on("qu", "questionid")))
+    def join(joined: DataFrame, name: str, dimension: DataFrame, *ids: str) -> DataFrame:
+        """A dimension's columns stay one struct until the last step, so that later joins copy them at once."""
+        keys = [*ids, "dn"]
+        kept = F.struct(*[item[1] for item in ANSWER_DETAIL_COLUMNS if item[0] == name])
+        side = dimension.select(*[F.col(key).alias(f"{name}_{key}") for key in keys], kept.alias(name))
+        return joined.join(side, reduce(Column.__and__, [F.col(f"a.{key}") == F.col(f"{name}_{key}") for key in keys]))
+
+    joined = join(answers.alias("a"), "co", course, "sitecourseid")
+    joined = join(joined, "ch", chapter, "chapterid", *["questionid"] * match_question)
+    joined = join(joined, "ma", major, "majorid")
+    joined = join(joined, "pa", paper, "paperviewid")
+    joined = join(joined, "qu", question, "questionid")
     cols = [f"{item[0]}.{item[1]} AS {item[2] if len(item) > 2 else item[1]}" for item in ANSWER_DETAIL_COLUMNS]
     return joined.selectExpr(*cols, *[f"a.{c}" for c in more])
 
